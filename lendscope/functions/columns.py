@@ -39,14 +39,13 @@ def percent(count: Column, total: Column, digits: int = 2) -> Column:
     return F.when(total == 0, F.lit(0.0)).otherwise(F.round(F.lit(100.0) * count / total, digits))
 
 
-def band(value: Column, cuts: Sequence[tuple[float, str]], top_label: str) -> Column:
-    """Label by exclusive upper cuts; NULL and NaN values give NULL."""
-    expr = None
+def band(value: Column, cuts: Sequence[tuple[float, str]], top_label: str, fractional: bool = True) -> Column:
+    """Label by exclusive upper cuts; NULL (and, for floating point, NaN) gives NULL."""
+    missing = value.isNull() | F.isnan(value) if fractional else value.isNull()
+    expr = F.when(missing, F.lit(None).cast("string"))
     for cut, label in cuts:
-        cond = value < F.lit(cut)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    expr = expr.otherwise(F.lit(top_label))
-    return F.when(value.isNull() | F.isnan(value.cast("double")), F.lit(None).cast("string")).otherwise(expr)
+        expr = expr.when(value < F.lit(cut), F.lit(label))
+    return expr.otherwise(F.lit(top_label))
 
 
 def utc_day(ts: Column) -> Column:

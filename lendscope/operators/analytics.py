@@ -103,30 +103,84 @@ def demographic_risk_cube(df: DataFrame, label: str = "Default") -> DataFrame:
 
 
 def indicator_correlations(df: DataFrame, variables: Sequence[str] = CORRELATION_VARIABLES) -> DataFrame:
-    """Pearson correlation of every pair, over rows where both are non-NULL, in one pass.
-
-    Built from the sample covariance and standard deviations of the pair's
-    common rows, so a constant variable gives NULL instead of an error.
+    """Pearson correlation of every pair over the rows where both are non-NULL.
+
+    Rows are first reduced per NULL pattern (which variables are missing):
+    within one pattern every pair has the same common rows, so per pattern
+    it suffices to keep, for each variable, the sums of its mean-centred
+    values and squares and its min and max, and for each pair the sum of
+    products.  The handful of pattern rows are then combined per pair.  A
+    variable that is constant over a pair's rows (min = max) gives NULL,
+    as does a pair with fewer than two rows.
     """
     variables = list(variables)
-    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1 :]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xa, yb = F.when(both, x), F.when(both, y)
-        aggs += [
-            count_where(both).alias(f"_n{i}"),
-            F.covar_samp(xa, yb).alias(f"_c{i}"),
-            F.stddev_samp(xa).alias(f"_sa{i}"),
-            F.stddev_samp(yb).alias(f"_sb{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        corr = F.when(F.col(f"_n{i}") >= 2, F.try_divide(F.col(f"_c{i}"), F.col(f"_sa{i}") * F.col(f"_sb{i}")))
-        rows.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(f"_n{i}").cast("long").alias("n"), corr.alias("correlation")))
-    return stats.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    k = len(variables)
+    xs = [F.col(v).cast("double") for v in variables]
+    # global aggregate: one row
+    means = df.agg(*[F.avg(x).alias(f"_m{i}") for i, x in enumerate(xs)])
+    rows = df.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)]).crossJoin(F.broadcast(means))
+    mask = sum((F.when(F.col(f"_x{i}").isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(k)), F.lit(0))
+    centered = rows.select(
+        mask.alias("_mask"),
+        *[F.col(f"_x{i}") for i in range(k)],
+        *[(F.col(f"_x{i}") - F.col(f"_m{i}")).alias(f"_d{i}") for i in range(k)],
+    )
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i in range(k):
+        d = F.col(f"_d{i}")
+        aggs += [F.sum(d).alias(f"_s{i}"), F.sum(d * d).alias(f"_q{i}"), F.min(f"_x{i}").alias(f"_lo{i}"), F.max(f"_x{i}").alias(f"_hi{i}")]
+    aggs += [F.sum(F.col(f"_d{i}") * F.col(f"_d{j}")).alias(f"_p{i}_{j}") for i, j in pairs]
+    per_mask = centered.groupBy("_mask").agg(*aggs)
+
+    entries = []
+    for i, j in pairs:
+        entries.append(
+            F.struct(
+                F.lit(variables[i]).alias("var_a"),
+                F.lit(variables[j]).alias("var_b"),
+                ((F.col("_mask").bitwiseAND(F.lit((1 << i) | (1 << j)))) == 0).alias("both"),
+                F.col("_n").alias("n"),
+                F.col(f"_s{i}").alias("sx"),
+                F.col(f"_s{j}").alias("sy"),
+                F.col(f"_q{i}").alias("sxx"),
+                F.col(f"_q{j}").alias("syy"),
+                F.col(f"_p{i}_{j}").alias("sxy"),
+                F.col(f"_lo{i}").alias("lox"),
+                F.col(f"_hi{i}").alias("hix"),
+                F.col(f"_lo{j}").alias("loy"),
+                F.col(f"_hi{j}").alias("hiy"),
+            )
+        )
+    long = per_mask.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*").where("both")
+    tot = long.groupBy("var_a", "var_b").agg(
+        F.sum("n").alias("n"),
+        F.sum("sx").alias("sx"),
+        F.sum("sy").alias("sy"),
+        F.sum("sxx").alias("sxx"),
+        F.sum("syy").alias("syy"),
+        F.sum("sxy").alias("sxy"),
+        F.min("lox").alias("lox"),
+        F.max("hix").alias("hix"),
+        F.min("loy").alias("loy"),
+        F.max("hiy").alias("hiy"),
+    )
+    n = F.col("n").cast("double")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    ok = (F.col("n") >= 2) & (F.col("lox") < F.col("hix")) & (F.col("loy") < F.col("hiy"))
+    corr = F.when(ok, F.try_divide(cov, F.sqrt(vx * vy)))
+    names = F.create_map(*[x for idx, v in enumerate(variables) for x in (F.lit(v), F.lit(idx))])
+    all_pairs = df.sparkSession.createDataFrame([(variables[i], variables[j]) for i, j in pairs], "var_a STRING, var_b STRING")
+    # ``all_pairs`` has k*(k-1)/2 rows by construction; pairs with no common rows get n = 0.
+    out = F.broadcast(all_pairs).join(tot, ["var_a", "var_b"], "left")
+    return out.select(
+        "var_a",
+        "var_b",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        corr.alias("correlation"),
+    ).orderBy(names[F.col("var_a")], names[F.col("var_b")])
 
 
 def decision_accuracy(df: DataFrame, label: str = "Default") -> DataFrame:

@@ -88,8 +88,15 @@ def clean_loans(df: DataFrame, require_label: bool = True) -> DataFrame:
     Duplicates are kept.  With ``require_label=False`` rows without an outcome
     (new applications) are kept too.
     """
-    neutral = neutralise_non_finite(df)
-    return fill_defaults(neutral.where(required_present(neutral, require_label) & in_valid_ranges(neutral)))
+    # The checks below treat NaN and infinity as missing, so they run on the
+    # raw columns (small filter code, pushable predicates); afterwards only
+    # the unchecked floating-point columns can still hold NaN or infinity.
+    kept = df.where(required_present(df, require_label) & in_valid_ranges(df))
+    checked = {"Income", "LoanAmount", "InterestRate"}
+    rest = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType)) and f.name not in checked]
+    if rest:
+        kept = kept.withColumns({name: finite_or_null(F.col(name)) for name in rest})
+    return fill_defaults(kept)
 
 
 # Reasons in the order they are tested.

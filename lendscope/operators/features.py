@@ -15,11 +15,11 @@ def loan_to_income_expr() -> Column:
 
 
 def age_group_expr() -> Column:
-    return band(F.col("Age"), AGE_BANDS, AGE_TOP_LABEL)
+    return band(F.col("Age"), AGE_BANDS, AGE_TOP_LABEL, fractional=False)
 
 
 def income_bracket_expr() -> Column:
-    return band(F.col("Income"), INCOME_BANDS, INCOME_TOP_LABEL)
+    return band(F.col("Income").cast("double"), INCOME_BANDS, INCOME_TOP_LABEL)
 
 
 def loan_to_income(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..policy import SCORE_FEATURES
 from .scoring import scaled_expr, usable
-from .statistics import attach, moments_wide
+from .statistics import attach, moments_wide, with_derived
 
 MODEL_INPUTS = ("Age", "Income", "LoanAmount", "CreditScore", "MonthsEmployed", "NumCreditLines", "InterestRate", "LoanTerm", "DTIRatio")
 
@@ -77,7 +77,7 @@ def learned_score_weights(clean: DataFrame, label: str = "Default") -> DataFrame
     unpenalised maximum-likelihood estimate.
     """
     stats = moments_wide(clean)
-    usable_row = stats.select(*[usable(f).alias(f) for f in SCORE_FEATURES]).first()
+    usable_row = with_derived(stats).select(*[usable(f).alias(f) for f in SCORE_FEATURES]).first()
     features = [f for f in SCORE_FEATURES if usable_row[f]]
     rows = attach(clean.where(F.col("DTIRatio").isNotNull()), stats).select(
         F.col(label).cast("double").alias("label"), *[scaled_expr(f).alias(f) for f in features]

@@ -8,14 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..policy import IQR_MULTIPLIER, ZSCORE_LIMIT
-from .statistics import attach, detach, moments_wide, quartiles_wide, stat_col
+from ..policy import ZSCORE_LIMIT
+from .statistics import attach, detach, moments_wide, quartiles_wide, stat_col, with_derived
 
 
 def iqr_fences(feature: str) -> tuple[Column, Column]:
-    q1, q3 = F.col(stat_col("q1", feature)), F.col(stat_col("q3", feature))
-    iqr = q3 - q1
-    return q1 - F.lit(IQR_MULTIPLIER) * iqr, q3 + F.lit(IQR_MULTIPLIER) * iqr
+    """The attached fences q1 - 1.5 IQR and q3 + 1.5 IQR."""
+    return F.col(stat_col("lower", feature)), F.col(stat_col("upper", feature))
 
 
 def iqr_flag(feature: str) -> Column:
@@ -51,7 +50,7 @@ def outlier_fences(df: DataFrame, stats: DataFrame) -> DataFrame:
     aggs += [F.count(F.col("CreditScore")).alias("CreditScore_n"), F.count_if(zscore_flag("CreditScore")).alias("CreditScore_o")]
     counts = rows.agg(*aggs)
     # one-row tables on both sides
-    both = counts.crossJoin(stats)
+    both = counts.crossJoin(with_derived(stats))
     entries = []
     for f in ("LoanAmount", "Income"):
         lower, upper = iqr_fences(f)

@@ -12,15 +12,15 @@ from .statistics import attach, detach, fit_risk_statistics, moments_wide, stat_
 
 
 def usable(feature: str) -> Column:
-    lo, hi = F.col(stat_col("min", feature)), F.col(stat_col("max", feature))
-    return lo.isNotNull() & hi.isNotNull() & (lo != hi)
+    """True when the attached bounds of ``feature`` are known and differ."""
+    return F.col(stat_col("usable", feature))
 
 
 def scaled_expr(feature: str) -> Column:
     """(x - min) / (max - min) against the attached statistics; NULL if unusable."""
-    lo, hi = F.col(stat_col("min", feature)), F.col(stat_col("max", feature))
+    lo, span = F.col(stat_col("min", feature)), F.col(stat_col("span", feature))
     x = F.col(feature).cast("double")
-    return F.when(usable(feature), F.try_divide(x - lo, hi - lo))
+    return F.when(usable(feature), (x - lo) / span)
 
 
 def risk_score_expr(weights: Sequence[tuple[str, float]] = SCORE_WEIGHTS) -> Column:

@@ -106,9 +106,29 @@ def load_statistics(spark, path: str) -> DataFrame:
     return statistics_wide(spark.read.parquet(path))
 
 
+def with_derived(stats: DataFrame) -> DataFrame:
+    """Add values derived from the fitted statistics, computed once on the one-row table:
+    each score feature's span and usability, and each IQR feature's fences."""
+    from ..policy import IQR_MULTIPLIER
+
+    cols = {}
+    for f in SCORE_FEATURES:
+        lo, hi = stat_col("min", f), stat_col("max", f)
+        if lo in stats.columns and hi in stats.columns:
+            cols[stat_col("span", f)] = F.col(hi) - F.col(lo)
+            cols[stat_col("usable", f)] = F.coalesce(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) != F.col(hi)), F.lit(False))
+    for f in IQR_FEATURES:
+        q1, q3 = stat_col("q1", f), stat_col("q3", f)
+        if q1 in stats.columns and q3 in stats.columns:
+            iqr = F.col(q3) - F.col(q1)
+            cols[stat_col("lower", f)] = F.col(q1) - F.lit(IQR_MULTIPLIER) * iqr
+            cols[stat_col("upper", f)] = F.col(q3) + F.lit(IQR_MULTIPLIER) * iqr
+    return stats.withColumns(cols) if cols else stats
+
+
 def attach(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Add the statistics columns to every row (broadcast of a one-row table)."""
-    return df.crossJoin(F.broadcast(stats))
+    return df.crossJoin(F.broadcast(with_derived(stats)))
 
 
 def detach(df: DataFrame) -> DataFrame:

@@ -50,6 +50,18 @@ def _enriched(spark, tables_dir) -> DataFrame:
     return _enrich(_history(spark, tables_dir))
 
 
+def _stored_enriched(spark, tables_dir) -> DataFrame:
+    """Enriched rows written once under the checkpoint root and read back.
+
+    Jobs that pass over the enriched rows more than once start from this
+    stored table, so the enrichment (and its fitted statistics) runs once
+    and later passes read only the columns they need.
+    """
+    path = run_folder(spark, "enriched")
+    _enriched(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- cleaning -----------------------------------------------------------------
 
 def drop_missing_required(spark, tables_dir):
@@ -251,7 +263,7 @@ def score_histogram(spark, tables_dir):
 
 
 def score_percentiles(spark, tables_dir):
-    return analytics.score_percentiles(_enriched(spark, tables_dir))
+    return analytics.score_percentiles(_stored_enriched(spark, tables_dir))
 
 
 def score_percentiles_approx(spark, tables_dir):
@@ -263,7 +275,7 @@ def demographic_risk_cube(spark, tables_dir):
 
 
 def indicator_correlations(spark, tables_dir):
-    return analytics.indicator_correlations(_enriched(spark, tables_dir))
+    return analytics.indicator_correlations(_stored_enriched(spark, tables_dir))
 
 
 def decision_accuracy(spark, tables_dir):
@@ -271,7 +283,15 @@ def decision_accuracy(spark, tables_dir):
 
 
 def score_discrimination(spark, tables_dir):
-    return _discrimination(_enriched(spark, tables_dir), "risk_score", "Default")
+    return _discrimination(_stored_enriched(spark, tables_dir), "risk_score", "Default")
+
+
+def score_drift_psi(spark, tables_dir):
+    """Stability of the score: shares per band of new decisions against the history."""
+    root = run_folder(spark, "drift")
+    stats = _frozen_stats(spark, tables_dir, root)
+    new = _incremental(read_table(spark, tables_dir, INCOMING), stats)
+    return analytics.score_drift_psi(_enriched(spark, tables_dir), new)
 
 
 def daily_decision_rates(spark, tables_dir):

@@ -59,43 +59,52 @@ def _double_value(text: Column) -> tuple[Column, Column]:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its kind ('header', 'blank', 'valid', 'invalid'), reason and typed fields."""
-    text = _strip_cr(F.col("line"))
-    fields = F.split(text, _FIELD_SPLIT, -1)
-    base = lines.select("line_id", "file_name", "line_number", text.alias("_text"), fields.alias("_f"))
+    """Every line with its kind ('header', 'blank', 'valid', 'invalid'), reason and typed fields.
+
+    The work is staged in three projections - split, unquote each field,
+    type each field - so every expression stays small enough for code
+    generation and each field is unquoted once.
+    """
     n = len(APPLICATION_FIELDS)
-    cols = {}
-    valid_all = F.lit(True)
-    first_bad = None
+    text = _strip_cr(F.col("line"))
+    # Lines without a double quote are split on plain commas; only quoted
+    # lines need the quote-aware pattern.
+    fields = F.when(F.instr(text, '"') > 0, F.split(text, _FIELD_SPLIT, -1)).otherwise(F.split(text, ",", -1))
+    split = lines.select("line_id", "file_name", "line_number", text.alias("_text"), fields.alias("_f"))
+    unquoted = split.select(
+        "line_id",
+        "file_name",
+        "line_number",
+        "_text",
+        F.size("_f").alias("_nf"),
+        *[_unquote(F.try_element_at(F.col("_f"), F.lit(i + 1))).alias(f"_r{i}") for i in range(n)],
+    )
+    typed_cols = []
     for i, name in enumerate(APPLICATION_FIELDS):
-        raw = _unquote(F.element_at(F.col("_f"), i + 1))
-        empty = raw == ""
-        if isinstance(FIELD_TYPES[name], T.IntegerType):
-            value, ok = _int_value(raw)
-        else:
-            value, ok = _double_value(raw)
-        cols[name] = F.when(~empty, value).cast(FIELD_TYPES[name])
-        field_ok = empty | ok
-        valid_all = valid_all & field_ok
-        bad = ~field_ok
-        first_bad = F.when(bad, F.lit(f"bad_{name}")) if first_bad is None else first_bad.when(bad, F.lit(f"bad_{name}"))
+        raw = F.col(f"_r{i}")
+        value, ok = _int_value(raw) if isinstance(FIELD_TYPES[name], T.IntegerType) else _double_value(raw)
+        typed_cols += [F.when(raw != "", value).cast(FIELD_TYPES[name]).alias(name), ((raw == "") | ok).alias(f"_ok{i}")]
+    typed = unquoted.select("line_id", "file_name", "line_number", "_text", "_nf", *typed_cols)
+
     is_header = F.col("_text") == F.lit(INTAKE_HEADER)
     is_blank = F.trim(F.col("_text")) == ""
-    count_ok = F.size("_f") == n
+    count_ok = F.col("_nf") == n
+    valid_all = F.lit(True)
+    first_bad = None
+    for i, name in enumerate(APPLICATION_FIELDS):
+        ok = F.coalesce(F.col(f"_ok{i}"), F.lit(False))
+        valid_all = valid_all & ok
+        first_bad = F.when(~ok, F.lit(f"bad_{name}")) if first_bad is None else first_bad.when(~ok, F.lit(f"bad_{name}"))
     kind = F.when(is_header, "header").when(is_blank, "blank").when(count_ok & valid_all, "valid").otherwise("invalid")
-    reason = (
-        F.when(is_header | is_blank, F.lit(None).cast("string"))
-        .when(~count_ok, F.concat(F.lit("field_count_"), F.size("_f").cast("string")))
-        .otherwise(first_bad)
-    )
-    return base.select(
+    reason = F.when(~count_ok, F.concat(F.lit("field_count_"), F.col("_nf").cast("string"))).otherwise(first_bad)
+    return typed.select(
         "line_id",
         "file_name",
         "line_number",
         F.col("_text").alias("line"),
         kind.alias("kind"),
         F.when(kind == "invalid", reason).alias("reason"),
-        *[F.when(count_ok, c).alias(name) for name, c in cols.items()],
+        *[F.when(count_ok, F.col(name)).alias(name) for name in APPLICATION_FIELDS],
     )
 
 
