@@ -47,13 +47,14 @@ def minmax_scale(df: DataFrame, stats: DataFrame | None = None, weights=SCORE_WE
     """Add ``<feature>_scaled`` for each weighted feature (bounds fitted on ``df`` unless given)."""
     stats = stats if stats is not None else moments_wide(df)
     with_stats = attach(df, stats)
-    return detach(with_stats.withColumns({f"{f}_scaled": scaled_expr(f) for f, _ in weights}))
+    return detach(with_stats.withColumns({f"{f}_scaled": scaled_expr(f) for f, _ in weights if f in df.columns}))
 
 
 def risk_score(df: DataFrame, stats: DataFrame | None = None, weights=SCORE_WEIGHTS) -> DataFrame:
     """Add ``risk_score``; bounds are fitted on ``df`` itself unless ``stats`` is given."""
     stats = stats if stats is not None else moments_wide(df)
-    return detach(attach(df, stats).withColumn("risk_score", risk_score_expr(weights)))
+    present = [(f, w) for f, w in weights if f in df.columns]
+    return detach(attach(df, stats).withColumn("risk_score", risk_score_expr(present)))
 
 
 def risk_category(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

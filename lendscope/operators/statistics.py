@@ -45,12 +45,14 @@ def quartiles_wide(df: DataFrame, features=IQR_FEATURES, exact: bool = True, acc
 
 
 def moments_wide(df: DataFrame) -> DataFrame:
-    """One row with min, max and count of the score features and mean/stddev of CreditScore."""
+    """One row with min, max and count of the score features and mean/stddev of CreditScore.
+
+    Features absent from ``df`` are skipped."""
     aggs = []
-    for f in SCORE_FEATURES:
+    for f in [f for f in SCORE_FEATURES if f in df.columns]:
         x = F.col(f).cast("double")
         aggs += [F.min(x).alias(stat_col("min", f)), F.max(x).alias(stat_col("max", f)), F.count(x).alias(stat_col("count", f))]
-    for f in ZSCORE_FEATURES:
+    for f in [f for f in ZSCORE_FEATURES if f in df.columns]:
         x = F.col(f).cast("double")
         aggs += [F.avg(x).alias(stat_col("mean", f)), F.stddev_samp(x).alias(stat_col("stddev", f))]
     return df.agg(*aggs)

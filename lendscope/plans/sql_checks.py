@@ -671,6 +671,50 @@ SELECT risk_category, total_count, approved_count, rejected_count, manual_review
 
 _ENRICHED_ROWS_SQL = ENRICH_LOANS_SQL
 
+_CORR_VARS = ["Age", "Income", "LoanAmount", "CreditScore", "MonthsEmployed", "NumCreditLines", "InterestRate", "LoanTerm", "DTIRatio", "Default", "risk_score"]
+
+
+def _corr_pair(a: str, b: str) -> str:
+    both = f'"{a}" IS NOT NULL AND "{b}" IS NOT NULL'
+    x, y = f'CAST("{a}" AS DOUBLE)', f'CAST("{b}" AS DOUBLE)'
+    return (
+        f"SELECT '{a}' AS var_a, '{b}' AS var_b, count(*) FILTER (WHERE {both}) AS n, "
+        f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND min({x}) FILTER (WHERE {both}) < max({x}) FILTER (WHERE {both}) "
+        f"AND min({y}) FILTER (WHERE {both}) < max({y}) FILTER (WHERE {both}) THEN corr({y}, {x}) END AS correlation FROM enriched"
+    )
+
+
+INDICATOR_CORRELATIONS_SQL = (
+    ENRICH_CTE
+    + " "
+    + "\nUNION ALL\n".join(_corr_pair(a, b) for i, a in enumerate(_CORR_VARS) for b in _CORR_VARS[i + 1 :])
+)
+
+_BAND_SHARES = """
+bands AS (SELECT CAST(k AS INTEGER) AS bucket FROM range(1, 11) t(k)),
+hist AS (SELECT CAST({bucket} AS INTEGER) AS bucket FROM enriched WHERE risk_score IS NOT NULL),
+new AS (SELECT CAST({bucket} AS INTEGER) AS bucket FROM inc_out WHERE risk_score IS NOT NULL),
+hs AS (SELECT bands.bucket, CAST(count(hist.bucket) AS DOUBLE) / NULLIF((SELECT count(*) FROM hist), 0) AS share_history
+       FROM bands LEFT JOIN hist USING (bucket) GROUP BY bands.bucket),
+ns AS (SELECT bands.bucket, CAST(count(new.bucket) AS DOUBLE) / NULLIF((SELECT count(*) FROM new), 0) AS share_new
+       FROM bands LEFT JOIN new USING (bucket) GROUP BY bands.bucket)"""
+
+SCORE_DRIFT_PSI_SQL = (
+    ENRICH_CTE
+    + ", latest AS ("
+    + LATEST_REVISION_SQL
+    + "), "
+    + _incoming_sql("latest")
+    + ","
+    + _BAND_SHARES.format(bucket=_BUCKET)
+    + """
+SELECT bucket, share_history, share_new,
+       (greatest(COALESCE(share_new, 0), 0.0001e0) - greatest(COALESCE(share_history, 0), 0.0001e0))
+       * ln(greatest(COALESCE(share_new, 0), 0.0001e0) / greatest(COALESCE(share_history, 0), 0.0001e0)) AS contribution
+FROM hs JOIN ns USING (bucket)
+"""
+)
+
 SQL_BY_QUERY: dict[str, str] = {
     "clean_loans": CLEAN_LOANS_SQL,
     "drop_missing_required": DROP_MISSING_REQUIRED_SQL,
@@ -736,4 +780,6 @@ SQL_BY_QUERY: dict[str, str] = {
     "streaming_dedup_redeliveries": STREAMING_DEDUP_REDELIVERIES_SQL,
     "streaming_daily_decision_counts": STREAMING_DAILY_DECISION_COUNTS_SQL,
     "quick_score_and_decide": QUICK_SCORE_AND_DECIDE_SQL,
+    "indicator_correlations": INDICATOR_CORRELATIONS_SQL,
+    "score_drift_psi": SCORE_DRIFT_PSI_SQL,
 }
