@@ -48,7 +48,7 @@ def default_model_pipeline(label: str = "Default", reg_param: float = 1e-4) -> P
             Imputer(inputCols=["f_dti_raw"], outputCols=["f_dti"], strategy="median"),
             VectorAssembler(inputCols=_FEATURES, outputCol="raw_features", handleInvalid="keep"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol=label, regParam=reg_param, maxIter=200, standardization=False),
+            LogisticRegression(featuresCol="features", labelCol=label, regParam=reg_param, maxIter=100, tol=1e-6, standardization=False),
         ]
     )
 
@@ -69,12 +69,15 @@ def predict_default(model: PipelineModel, df: DataFrame, keep=("application_id",
     return scored.select(*keep, vector_to_array("probability")[1].alias("predicted_default"))
 
 
-def learned_score_weights(clean: DataFrame, label: str = "Default") -> DataFrame:
+def learned_score_weights(clean: DataFrame, label: str = "Default", work_path: str | None = None) -> DataFrame:
     """Logistic regression of the label on the min-max scaled score features.
 
     Bounds come from all cleaned rows; rows with a NULL debt ratio are left
     out of the fit; a constant feature gets no coefficient.  IRLS gives the
-    unpenalised maximum-likelihood estimate.
+    unpenalised maximum-likelihood estimate.  IRLS passes over the rows once
+    per iteration, so with ``work_path`` the scaled rows are stored there
+    first and every iteration reads that narrow table instead of redoing the
+    cleaning and scaling.
     """
     stats = moments_wide(clean)
     usable_row = with_derived(stats).select(*[usable(f).alias(f) for f in SCORE_FEATURES]).first()
@@ -82,8 +85,11 @@ def learned_score_weights(clean: DataFrame, label: str = "Default") -> DataFrame
     rows = attach(clean.where(F.col("DTIRatio").isNotNull()), stats).select(
         F.col(label).cast("double").alias("label"), *[scaled_expr(f).alias(f) for f in features]
     )
+    if work_path:
+        rows.write.mode("overwrite").parquet(work_path)
+        rows = clean.sparkSession.read.parquet(work_path)
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=100, tol=1e-12, regParam=0.0, labelCol="label")
+    glr = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=50, tol=1e-9, regParam=0.0, labelCol="label")
     model = glr.fit(assembled)
     spark = clean.sparkSession
     terms = [("intercept", float(model.intercept))] + [(f, float(c)) for f, c in zip(features, model.coefficients.toArray())]

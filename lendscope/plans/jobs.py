@@ -492,7 +492,10 @@ def csv_intake_file_summary(spark, tables_dir):
 # --- models -------------------------------------------------------------------
 
 def _model_split(spark, tables_dir):
-    unique = cleaning.one_per_key(_clean(spark, tables_dir), "application_id")
+    # Model fitting passes over its input several times: store it once.
+    path = run_folder(spark, "model-rows")
+    cleaning.one_per_key(_clean(spark, tables_dir), "application_id").write.mode("overwrite").parquet(path)
+    unique = spark.read.parquet(path)
     test_from = F.lit(MODEL_TEST_FROM).cast("timestamp")
     return unique.where(F.col("applied_at") < test_from), unique.where(F.col("applied_at") >= test_from)
 
@@ -512,7 +515,9 @@ def default_model_scoring(spark, tables_dir):
     """Score the current revision of each new application with the saved default model."""
     from pyspark.ml import PipelineModel
 
-    unique = cleaning.one_per_key(_clean(spark, tables_dir), "application_id")
+    rows = run_folder(spark, "model-rows")
+    cleaning.one_per_key(_clean(spark, tables_dir), "application_id").write.mode("overwrite").parquet(rows)
+    unique = spark.read.parquet(rows)
     path = run_folder(spark, "default-model")
     modeling.train_default_model(unique).write().overwrite().save(path)
     new = cleaning.clean_loans(history.latest_revision(read_table(spark, tables_dir, INCOMING)), require_label=False)
@@ -520,7 +525,7 @@ def default_model_scoring(spark, tables_dir):
 
 
 def learned_score_weights(spark, tables_dir):
-    return modeling.learned_score_weights(_clean(spark, tables_dir))
+    return modeling.learned_score_weights(_clean(spark, tables_dir), work_path=run_folder(spark, "weight-rows"))
 
 
 # --- the batch job ----------------------------------------------------------------
