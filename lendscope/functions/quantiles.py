@@ -5,12 +5,16 @@ v with at least p of the group's values at or below it (no interpolation).
 Instead of gathering every value of a group into one buffer, it works in two
 exact, distributed passes:
 
-1. values are mapped to ordered buckets (a monotone function of the value, so
-   equal values share a bucket and bucket order follows value order) and only
-   the bucket counts are shuffled; a running sum over the bucket counts of a
-   group finds the bucket holding the target rank;
-2. only rows falling in the chosen buckets are read again, counted per distinct
-   value, and a running sum inside the bucket picks the value.
+1. values are mapped to fine ordered buckets (a monotone function of the
+   value, so equal values share a bucket and bucket order follows value
+   order) and only bucket counts are shuffled.  The running count that finds
+   the bucket holding the target rank is itself split in two levels: totals
+   of coarse buckets (a few hundred per power of two) give each coarse
+   bucket's offset, and a window per coarse bucket runs over its fine
+   buckets, so no task sees all buckets of a group;
+2. only rows falling in the chosen fine buckets (about a millionth of the
+   value range each) are read again, counted per distinct value, and a
+   running count inside the bucket picks the value.
 
 Every count is exact, so the result does not depend on partitioning.
 """
@@ -23,8 +27,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per power of two of |value|; width about 0.017% of the value.
-DEFAULT_RESOLUTION = 4096
+# Fine buckets per power of two of |value| (width about 7e-7 of the value), and
+# how many fine buckets make one coarse bucket (256 coarse buckets per power of two).
+DEFAULT_RESOLUTION = 1 << 20
+COARSE_SHIFT = 12
 _POSITIVE_BASE = 3_000_000_000
 
 
@@ -65,15 +71,21 @@ def exact_quantiles(
         F.col("_v").isNotNull() & ~F.isnan("_v") & (F.abs("_v") != F.lit(float("inf")))
     ).withColumn("_b", value_bucket(F.col("_v"), resolution))
 
-    # Pass 1: exact counts per ordered bucket, then a running sum per group.
-    bucket_counts = base.groupBy(*by, "_b").agg(F.count("*").alias("_c"))
+    # Pass 1: exact counts per fine bucket; running counts in two levels.
+    bucket_counts = base.groupBy(*by, "_b").agg(F.count("*").alias("_c")).withColumn("_cb", F.shiftright("_b", COARSE_SHIFT))
+    coarse = bucket_counts.groupBy(*by, "_cb").agg(F.sum("_c").alias("_cc"))
     wg = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    run = bucket_counts.select(
+    offsets = coarse.select(
         *by,
-        "_b",
-        "_c",
-        F.sum("_c").over(wg.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("_c").over(wg).alias("_n"),
+        "_cb",
+        F.coalesce(F.sum("_cc").over(wg.orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_cc").over(wg).alias("_n"),
+    )
+    wf = Window.partitionBy(*by, "_cb").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # ``offsets`` has one row per (group, coarse bucket): at most a few hundred
+    # per power of two spanned by the group's values.
+    run = bucket_counts.join(F.broadcast(offsets), [*by, "_cb"]).select(
+        *by, "_b", "_c", (F.col("_off") + F.sum("_c").over(wf)).alias("_cum"), "_n"
     )
     targets = run.select(
         *by,
