@@ -126,12 +126,14 @@ def indicator_correlations(df: DataFrame, variables: Sequence[str] = CORRELATION
         *[(F.col(f"_x{i}") - F.col(f"_m{i}")).alias(f"_d{i}") for i in range(k)],
     )
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    # Two aggregations (per-variable and per-pair sums), each small enough
+    # for whole-stage code generation, joined on the few pattern rows.
+    var_aggs = [F.count(F.lit(1)).alias("_n")]
     for i in range(k):
         d = F.col(f"_d{i}")
-        aggs += [F.sum(d).alias(f"_s{i}"), F.sum(d * d).alias(f"_q{i}"), F.min(f"_x{i}").alias(f"_lo{i}"), F.max(f"_x{i}").alias(f"_hi{i}")]
-    aggs += [F.sum(F.col(f"_d{i}") * F.col(f"_d{j}")).alias(f"_p{i}_{j}") for i, j in pairs]
-    per_mask = centered.groupBy("_mask").agg(*aggs)
+        var_aggs += [F.sum(d).alias(f"_s{i}"), F.sum(d * d).alias(f"_q{i}"), F.min(f"_x{i}").alias(f"_lo{i}"), F.max(f"_x{i}").alias(f"_hi{i}")]
+    pair_aggs = [F.sum(F.col(f"_d{i}") * F.col(f"_d{j}")).alias(f"_p{i}_{j}") for i, j in pairs]
+    per_mask = centered.groupBy("_mask").agg(*var_aggs).join(centered.groupBy("_mask").agg(*pair_aggs), "_mask")
 
     entries = []
     for i, j in pairs:

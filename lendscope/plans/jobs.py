@@ -50,7 +50,7 @@ def _enriched(spark, tables_dir) -> DataFrame:
     return _enrich(_history(spark, tables_dir))
 
 
-def _stored_enriched(spark, tables_dir) -> DataFrame:
+def _stored_enriched(spark, tables_dir, columns=None) -> DataFrame:
     """Enriched rows written once under the checkpoint root and read back.
 
     Jobs that pass over the enriched rows more than once start from this
@@ -58,7 +58,8 @@ def _stored_enriched(spark, tables_dir) -> DataFrame:
     and later passes read only the columns they need.
     """
     path = run_folder(spark, "enriched")
-    _enriched(spark, tables_dir).write.mode("overwrite").parquet(path)
+    rows = _enriched(spark, tables_dir)
+    (rows.select(*columns) if columns else rows).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -263,7 +264,7 @@ def score_histogram(spark, tables_dir):
 
 
 def score_percentiles(spark, tables_dir):
-    return analytics.score_percentiles(_stored_enriched(spark, tables_dir))
+    return analytics.score_percentiles(_stored_enriched(spark, tables_dir, ["risk_score", "risk_category"]))
 
 
 def score_percentiles_approx(spark, tables_dir):
@@ -275,7 +276,7 @@ def demographic_risk_cube(spark, tables_dir):
 
 
 def indicator_correlations(spark, tables_dir):
-    return analytics.indicator_correlations(_stored_enriched(spark, tables_dir))
+    return analytics.indicator_correlations(_stored_enriched(spark, tables_dir, list(analytics.CORRELATION_VARIABLES)))
 
 
 def decision_accuracy(spark, tables_dir):
@@ -283,7 +284,7 @@ def decision_accuracy(spark, tables_dir):
 
 
 def score_discrimination(spark, tables_dir):
-    return _discrimination(_stored_enriched(spark, tables_dir), "risk_score", "Default")
+    return _discrimination(_stored_enriched(spark, tables_dir, ["risk_score", "Default"]), "risk_score", "Default")
 
 
 def score_drift_psi(spark, tables_dir):
