@@ -108,14 +108,17 @@ def latest_revision(spark, tables_dir):
 # --- features, scores, flags, decisions ------------------------------------------
 
 def loan_to_income(spark, tables_dir):
+    """Cleaned history with the loan-to-income ratio (3 decimals, half up)."""
     return features.loan_to_income(_clean(spark, tables_dir))
 
 
 def age_groups(spark, tables_dir):
+    """Every history row, uncleaned, labelled with its age band (NULL age gives NULL)."""
     return features.age_groups(_history(spark, tables_dir))
 
 
 def income_brackets(spark, tables_dir):
+    """Every history row, uncleaned, labelled with its income bracket (NULL or NaN gives NULL)."""
     return features.income_brackets(_history(spark, tables_dir))
 
 
@@ -147,39 +150,48 @@ def fit_risk_statistics(spark, tables_dir):
 
 
 def minmax_scale(spark, tables_dir):
+    """Cleaned history with each weighted feature rescaled to [0, 1] against the batch bounds."""
     return scoring.minmax_scale(_clean(spark, tables_dir))
 
 
 def risk_score(spark, tables_dir):
+    """Cleaned history with the batch-relative weighted risk score."""
     return scoring.risk_score(_clean(spark, tables_dir))
 
 
 def risk_category(spark, tables_dir):
+    """Cleaned, scored history banded into Low, Medium and High risk."""
     return scoring.risk_category(scoring.risk_score(_clean(spark, tables_dir)))
 
 
 def outliers_iqr(spark, tables_dir):
+    """Cleaned history with amount and income flagged outside the exact interquartile fences."""
     return outliers.outliers_iqr(_clean(spark, tables_dir))
 
 
 def outliers_iqr_approx(spark, tables_dir):
+    """As outliers_iqr, with quartiles from Spark's quantile sketch (one pass, bounded rank error)."""
     return outliers.outliers_iqr(_clean(spark, tables_dir), exact=False)
 
 
 def outliers_zscore(spark, tables_dir):
+    """Cleaned history with credit scores flagged beyond three sample standard deviations."""
     return outliers.outliers_zscore(_clean(spark, tables_dir))
 
 
 def outlier_fences(spark, tables_dir):
+    """The fences the outlier flags use and how many values fall outside them, per feature."""
     clean = _clean(spark, tables_dir)
     return outliers.outlier_fences(clean, statistics.fit_risk_statistics(clean))
 
 
 def approval_decision(spark, tables_dir):
+    """Cleaned, scored history with decision, rounded confidence and confidence level."""
     return decide_ops.approval_decision(scoring.risk_score(_clean(spark, tables_dir)))
 
 
 def recommendation(spark, tables_dir):
+    """Decided history with the routing instruction for each decision and level."""
     return decide_ops.recommendation(decide_ops.approval_decision(scoring.risk_score(_clean(spark, tables_dir))))
 
 
@@ -200,90 +212,111 @@ def quick_score_and_decide(spark, tables_dir):
 # --- quality ------------------------------------------------------------------
 
 def duplicate_profile(spark, tables_dir):
+    """Rows, distinct whole rows and duplicates of the raw history."""
     return quality.duplicate_profile(_history(spark, tables_dir))
 
 
 def null_profile(spark, tables_dir):
+    """NULL count and share per column of the raw history, from one aggregation."""
     return quality.null_profile(_history(spark, tables_dir))
 
 
 def daily_quality_metrics(spark, tables_dir):
+    """Per application day: rows, duplicates, rows cleaning drops, NULL debt ratios, late arrivals."""
     return quality.daily_quality_metrics(_history(spark, tables_dir))
 
 
 # --- reports ------------------------------------------------------------------
 
 def segment_summary_risk_category(spark, tables_dir):
+    """Segment report per risk category: counts, default rate and spread of every measure."""
     return reports.segment_summary(_enriched(spark, tables_dir), ["risk_category"])
 
 
 def segment_summary_age_group(spark, tables_dir):
+    """Segment report per age group."""
     return reports.segment_summary(_enriched(spark, tables_dir), ["age_group"])
 
 
 def segment_summary_income_bracket(spark, tables_dir):
+    """Segment report per income bracket."""
     return reports.segment_summary(_enriched(spark, tables_dir), ["income_bracket"])
 
 
 def segment_summary_all_levels(spark, tables_dir):
+    """All three segment reports from one grouping-sets aggregation."""
     return reports.segment_summary_levels(_enriched(spark, tables_dir))
 
 
 def approval_summary(spark, tables_dir):
+    """Per risk category: decision counts and rates, HIGH-confidence share, mean score and confidence."""
     return reports.approval_summary(_enriched(spark, tables_dir))
 
 
 def approval_statistics(spark, tables_dir):
+    """One row of portfolio decision KPIs."""
     return reports.approval_statistics(_enriched(spark, tables_dir))
 
 
 def decision_breakdown(spark, tables_dir):
+    """Count and percent share per approval decision."""
     return reports.decision_breakdown(_enriched(spark, tables_dir))
 
 
 def confidence_breakdown(spark, tables_dir):
+    """Count and percent share per confidence level."""
     return reports.confidence_breakdown(_enriched(spark, tables_dir))
 
 
 def risk_distribution(spark, tables_dir):
+    """Applications per risk category, largest first."""
     return reports.risk_distribution(_enriched(spark, tables_dir))
 
 
 def decision_sample(spark, tables_dir):
+    """The ten decided applications first in application-id order, for review."""
     return reports.decision_sample(_enriched(spark, tables_dir))
 
 
 def auto_decisions(spark, tables_dir):
+    """The first five HIGH-confidence approvals and rejections in application-id order, for audit."""
     return reports.auto_decisions(_enriched(spark, tables_dir))
 
 
 # --- analytics ----------------------------------------------------------------
 
 def score_histogram(spark, tables_dir):
+    """Scores in ten equal-width bands (all bands shown) with each band's default rate."""
     return analytics.score_histogram(_enriched(spark, tables_dir))
 
 
 def score_percentiles(spark, tables_dir):
+    """Exact discrete score percentiles, portfolio-wide and per risk category."""
     return analytics.score_percentiles(_stored_enriched(spark, tables_dir, ["risk_score", "risk_category"]))
 
 
 def score_percentiles_approx(spark, tables_dir):
+    """Score percentiles from the quantile sketch, one aggregation pass."""
     return analytics.score_percentiles_approx(_enriched(spark, tables_dir))
 
 
 def demographic_risk_cube(spark, tables_dir):
+    """Default rate and mean score for age group x income bracket with all subtotals."""
     return analytics.demographic_risk_cube(_enriched(spark, tables_dir))
 
 
 def indicator_correlations(spark, tables_dir):
+    """Pearson correlation of every pair of indicators, outcome and score."""
     return analytics.indicator_correlations(_stored_enriched(spark, tables_dir, list(analytics.CORRELATION_VARIABLES)))
 
 
 def decision_accuracy(spark, tables_dir):
+    """Default rate of approved, rejected and reviewed applications."""
     return analytics.decision_accuracy(_enriched(spark, tables_dir))
 
 
 def score_discrimination(spark, tables_dir):
+    """AUC, Gini and Kolmogorov-Smirnov distance of the score against defaults."""
     return _discrimination(_stored_enriched(spark, tables_dir, ["risk_score", "Default"]), "risk_score", "Default")
 
 
@@ -296,27 +329,33 @@ def score_drift_psi(spark, tables_dir):
 
 
 def daily_decision_rates(spark, tables_dir):
+    """Daily series of decision volumes, approval rate, mean score and default rate."""
     return analytics.daily_decision_rates(_enriched(spark, tables_dir))
 
 
 def broker_default_ranking(spark, tables_dir):
+    """The twenty brokers with the highest default rate among those with at least 100 applications."""
     unique = cleaning.one_per_key(_clean(spark, tables_dir), "application_id")
     return analytics.broker_default_ranking(unique, read_table(spark, tables_dir, BROKERS))
 
 
 def approval_summary_by_channel(spark, tables_dir):
+    """Decision mix, mean score and default rate per submission channel ('direct' without broker)."""
     return analytics.approval_summary_by_channel(_enriched(spark, tables_dir), read_table(spark, tables_dir, BROKERS))
 
 
 def distinct_applicants_approx(spark, tables_dir):
+    """Per broker (NULL = direct): exact applications and approximate distinct applicants."""
     return analytics.distinct_applicants_approx(_history(spark, tables_dir))
 
 
 def repeat_applicants(spark, tables_dir):
+    """Applicants with at least two applications: span, defaults, brokers used."""
     return history.repeat_applicants(cleaning.one_per_key(_history(spark, tables_dir), "application_id"))
 
 
 def incoming_with_applicant_history(spark, tables_dir):
+    """Each new application with the applicant's earlier history applications and defaults."""
     incoming = history.latest_revision(read_table(spark, tables_dir, INCOMING))
     past = cleaning.one_per_key(_history(spark, tables_dir), "application_id")
     return history.applicant_history(incoming, past)
@@ -325,10 +364,12 @@ def incoming_with_applicant_history(spark, tables_dir):
 # --- policies -----------------------------------------------------------------
 
 def validate_policies(spark, tables_dir):
+    """Each policy row with its normalised name, validity and first failed check."""
     return policies.validate_policies(read_table(spark, tables_dir, POLICIES))
 
 
 def policy_comparison(spark, tables_dir):
+    """What every valid policy would decide on the same scored portfolio."""
     return policies.policy_comparison(_enriched(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
 
 
@@ -373,6 +414,7 @@ def _incoming_schema(spark, tables_dir) -> T.StructType:
 
 
 def streaming_dedup_redeliveries(spark, tables_dir):
+    """The incoming feed as a stream with each record passed on once."""
     from ..streaming.decisions import drop_redeliveries, incoming_stream, run_append
 
     root = run_folder(spark, "stream-dedup")
@@ -382,6 +424,7 @@ def streaming_dedup_redeliveries(spark, tables_dir):
 
 
 def streaming_decisions(spark, tables_dir):
+    """Incoming records decided continuously against frozen history statistics."""
     from ..streaming.decisions import decide_stream, drop_redeliveries, incoming_stream, run_append
 
     root = run_folder(spark, "stream-decisions")
@@ -393,6 +436,7 @@ def streaming_decisions(spark, tables_dir):
 
 
 def streaming_daily_decision_counts(spark, tables_dir):
+    """Running decision counts per application day, correct for late records."""
     from ..streaming.decisions import VersionedCounts, daily_decision_counts, decide_stream, drop_redeliveries, incoming_stream, run_update
 
     root = run_folder(spark, "stream-daily")
@@ -408,6 +452,7 @@ def streaming_daily_decision_counts(spark, tables_dir):
 
 
 def streaming_upsert_decisions(spark, tables_dir):
+    """A keyed decisions table kept current from the stream, highest revision winning."""
     from ..streaming.decisions import drop_redeliveries, incoming_stream, run_upsert
 
     root = run_folder(spark, "stream-upsert")
@@ -429,12 +474,14 @@ def read_applications_csv(spark, tables_dir):
 
 
 def read_applications_json(spark, tables_dir):
+    """History written as JSON Lines and read back into its schema."""
     path = run_folder(spark, "applications-json")
     files.write_applications(_history(spark, tables_dir), path, "json")
     return files.read_applications(spark, path, "json", HISTORY_SCHEMA)
 
 
 def read_applications_parquet(spark, tables_dir):
+    """Both feeds in one application schema with a source column."""
     return files.unify_feeds(_history(spark, tables_dir), read_table(spark, tables_dir, INCOMING), HISTORY_SCHEMA)
 
 
@@ -445,24 +492,29 @@ def _write_read_enriched(spark, tables_dir, fmt: str) -> DataFrame:
 
 
 def write_applications_parquet(spark, tables_dir):
+    """Enriched rows written as Parquet (overwrite) and read back."""
     return _write_read_enriched(spark, tables_dir, "parquet")
 
 
 def write_applications_csv(spark, tables_dir):
+    """Enriched rows written as headed CSV (overwrite) and read back with their schema."""
     return _write_read_enriched(spark, tables_dir, "csv")
 
 
 def write_applications_json(spark, tables_dir):
+    """Enriched rows written as JSON Lines (overwrite) and read back with their schema."""
     return _write_read_enriched(spark, tables_dir, "json")
 
 
 def write_partitioned_by_risk(spark, tables_dir):
+    """Enriched rows written as Parquet in one folder per risk category and read back."""
     path = run_folder(spark, "enriched-by-risk")
     files.write_applications(_enriched(spark, tables_dir), path, "parquet", partition_by=["risk_category"])
     return spark.read.parquet(path).select(*ENRICHED_SCHEMA.fieldNames())
 
 
 def write_segment_reports(spark, tables_dir):
+    """Segment reports written as one headed CSV file per level and read back."""
     from ..plans.portfolio import write_segment_reports as _write
 
     base = run_folder(spark, "reports") + "/portfolio"
@@ -470,6 +522,7 @@ def write_segment_reports(spark, tables_dir):
 
 
 def write_json_summary_reports(spark, tables_dir):
+    """Segment and approval summaries written as JSON Lines; the approval summary read back."""
     from ..plans.portfolio import write_json_reports
 
     base = run_folder(spark, "json-reports") + "/portfolio"
@@ -487,6 +540,7 @@ def csv_intake_validation(spark, tables_dir):
 
 
 def csv_intake_file_summary(spark, tables_dir):
+    """Per intake file: header, blank, valid and rejected line counts."""
     return intake.file_summary(intake.classify_lines(read_table(spark, tables_dir, CSV_LINES)))
 
 
@@ -526,6 +580,7 @@ def default_model_scoring(spark, tables_dir):
 
 
 def learned_score_weights(spark, tables_dir):
+    """Logistic-regression weights of the scaled score features, estimated from defaults."""
     return modeling.learned_score_weights(_clean(spark, tables_dir), work_path=run_folder(spark, "weight-rows"))
 
 
