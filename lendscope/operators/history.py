@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import count_where, utc_day
+from ..functions.columns import count_where
 
 
 def latest_revision(df: DataFrame, key: str = "application_id", version: str = "revision") -> DataFrame:
@@ -32,71 +32,70 @@ def repeat_applicants(history_unique: DataFrame, min_applications: int = 2) -> D
     return agg.where(F.col("applications") >= min_applications)
 
 
+def _prior_level(history: DataFrame, incoming: DataFrame, parent: list[str], order: str) -> DataFrame:
+    """Per incoming record: history counts, defaults and latest time strictly earlier in ``order``
+    within the same ``parent`` key.  ``history`` is already aggregated to one row per
+    (parent, order) with columns _n, _d, _last."""
+    hist = history.select(*parent, order, "_n", "_d", "_last", F.lit(None).cast("long").alias("application_id"))
+    inc = incoming.select(
+        *parent, order, F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_d"), F.lit(None).cast("long").alias("_last"), "application_id"
+    )
+    w = Window.partitionBy(*parent).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        hist.unionByName(inc)
+        .select("application_id", F.sum("_n").over(w).alias("_pn"), F.sum("_d").over(w).alias("_pd"), F.max("_last").over(w).alias("_pl"))
+        .where(F.col("application_id").isNotNull())
+    )
+
+
 def applicant_history(incoming: DataFrame, history_unique: DataFrame) -> DataFrame:
     """For each incoming record: the applicant's earlier history applications.
 
     prior_applications / prior_defaults / last_prior_applied_at count history
     rows of the same applicant with applied_at strictly before the incoming
-    record's.  No incoming x history pairs are formed: history is first
-    reduced to one row per (applicant, day), and running sums over those
-    daily rows (at most one per day per applicant) give the days before; a
-    second running sum per (applicant, day) covers the same day.
+    record's.  No incoming x history pairs are formed.  The count is split
+    over three levels, each a running sum over pre-aggregated history:
+    earlier days (one row per applicant and day), earlier minutes of the same
+    day (one row per applicant, day and minute) and earlier instants of the
+    same minute.  Every window partition is bounded by the calendar (days
+    per applicant, minutes per day) except the last, which holds one
+    applicant's records of a single minute.
     """
-    day_h = history_unique.select(
-        "applicant_id",
-        utc_day(F.col("applied_at")).alias("_day"),
-        F.unix_micros("applied_at").alias("_ts"),
-        F.when(F.col("Default") == 1, 1).otherwise(0).alias("_def"),
-    )
-    inc = incoming.select(
-        "application_id", "applicant_id", utc_day(F.col("applied_at")).alias("_day"), F.unix_micros("applied_at").alias("_ts")
-    )
+    us_day, us_min = 86_400_000_000, 60_000_000
 
-    # Earlier days: one daily row per applicant and day in history.
-    daily = day_h.groupBy("applicant_id", "_day").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_def").alias("_d"), F.max("_ts").alias("_last")
-    )
-    stream = daily.select(
-        "applicant_id", F.unix_date(F.col("_day")).alias("_dn"), "_n", "_d", "_last", F.lit(None).cast("long").alias("application_id")
-    ).unionByName(
-        inc.select(
-            "applicant_id",
-            F.unix_date(F.col("_day")).alias("_dn"),
-            F.lit(0).cast("long").alias("_n"),
-            F.lit(0).cast("long").alias("_d"),
-            F.lit(None).cast("long").alias("_last"),
-            "application_id",
-        )
-    )
-    w_days = Window.partitionBy("applicant_id").orderBy("_dn").rangeBetween(Window.unboundedPreceding, -1)
-    before_days = stream.select(
-        "application_id",
-        F.sum("_n").over(w_days).alias("_bn"),
-        F.sum("_d").over(w_days).alias("_bd"),
-        F.max("_last").over(w_days).alias("_bl"),
-    ).where(F.col("application_id").isNotNull())
-
-    # Same day: history rows on the days incoming applicants applied.
-    keys = inc.select("applicant_id", "_day").distinct()
-    same_day_h = day_h.join(keys, ["applicant_id", "_day"], "left_semi")
-    same = same_day_h.select("applicant_id", "_day", "_ts", F.lit(1).alias("_h"), "_def", F.lit(None).cast("long").alias("application_id")).unionByName(
-        inc.select("applicant_id", "_day", "_ts", F.lit(0).alias("_h"), F.lit(0).alias("_def"), "application_id")
-    )
-    w_same = Window.partitionBy("applicant_id", "_day").orderBy("_ts").rangeBetween(Window.unboundedPreceding, -1)
-    within = same.select(
-        "application_id",
-        F.sum("_h").over(w_same).alias("_sn"),
-        F.sum("_def").over(w_same).alias("_sd"),
-        F.max(F.when(F.col("_h") == 1, F.col("_ts"))).over(w_same).alias("_sl"),
-    ).where(F.col("application_id").isNotNull())
+    def keyed(df: DataFrame) -> DataFrame:
+        ts = F.unix_micros("applied_at")
+        return df.withColumns({"_ts": ts, "_day": F.floor(ts / F.lit(us_day)), "_min": F.floor(ts / F.lit(us_min))})
+
+    h = keyed(history_unique).select("applicant_id", "_ts", "_day", "_min", F.when(F.col("Default") == 1, 1).otherwise(0).alias("_def"))
+    inc = keyed(incoming).select("application_id", "applicant_id", "_ts", "_day", "_min")
+
+    def rollup(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("_def").cast("long").alias("_d"), F.max("_ts").alias("_last"))
+
+    # Only history on the applicant-days (and minutes) that incoming records touch is read at the finer levels.
+    days = inc.select("applicant_id", "_day").distinct()
+    minutes = inc.select("applicant_id", "_min").distinct()
+    by_day = _prior_level(rollup(h, ["applicant_id", "_day"]), inc, ["applicant_id"], "_day")
+    same_day = h.join(days, ["applicant_id", "_day"], "left_semi")
+    by_min = _prior_level(rollup(same_day, ["applicant_id", "_day", "_min"]), inc, ["applicant_id", "_day"], "_min")
+    same_min = h.join(minutes, ["applicant_id", "_min"], "left_semi")
+    by_ts = _prior_level(rollup(same_min, ["applicant_id", "_min", "_ts"]), inc, ["applicant_id", "_min"], "_ts")
 
-    joined = incoming.select("application_id", "revision", "applicant_id").join(before_days, "application_id", "left").join(within, "application_id", "left")
-    last = F.coalesce(F.col("_sl"), F.col("_bl"))
+    parts = []
+    for i, part in enumerate((by_day, by_min, by_ts)):
+        parts.append(part.select("application_id", F.col("_pn").alias(f"_n{i}"), F.col("_pd").alias(f"_d{i}"), F.col("_pl").alias(f"_l{i}")))
+    joined = incoming.select("application_id", "revision", "applicant_id")
+    for part in parts:
+        joined = joined.join(part, "application_id", "left")
+    total_n = sum((F.coalesce(F.col(f"_n{i}"), F.lit(0)) for i in range(3)), F.lit(0))
+    total_d = sum((F.coalesce(F.col(f"_d{i}"), F.lit(0)) for i in range(3)), F.lit(0))
+    last = F.coalesce(F.col("_l2"), F.col("_l1"), F.col("_l0"))
     return joined.select(
         "application_id",
         "revision",
         "applicant_id",
-        (F.coalesce("_bn", F.lit(0)) + F.coalesce("_sn", F.lit(0))).cast("long").alias("prior_applications"),
-        (F.coalesce("_bd", F.lit(0)) + F.coalesce("_sd", F.lit(0))).cast("long").alias("prior_defaults"),
+        total_n.cast("long").alias("prior_applications"),
+        total_d.cast("long").alias("prior_defaults"),
         F.timestamp_micros(last).alias("last_prior_applied_at"),
     )

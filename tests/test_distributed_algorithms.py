@@ -154,3 +154,22 @@ def test_merge_is_split_independent_and_idempotent(spark):
     expect = [(1, 2, 0.3), (2, 1, 0.2), (3, 3, 0.4)]
     for out in (one, two, again):
         assert sorted(tuple(r) for r in out.collect()) == expect
+
+
+def test_applicant_history_within_a_minute(spark):
+    import datetime as dt
+
+    base = dt.datetime(2025, 3, 1, 23, 58, tzinfo=dt.timezone.utc)
+    rnd = random.Random(9)
+    # records seconds apart around midnight: same minute, same day and the day before all occur
+    hist = [(k, rnd.randint(1, 3), base + dt.timedelta(seconds=rnd.randint(0, 240), microseconds=rnd.choice([0, 1])), rnd.choice([0, 1])) for k in range(200)]
+    inc = [(1000 + k, 2, rnd.randint(1, 3), base + dt.timedelta(seconds=rnd.randint(0, 240))) for k in range(60)]
+    h = spark.createDataFrame(hist, "application_id BIGINT, applicant_id BIGINT, applied_at TIMESTAMP, Default INT")
+    i = spark.createDataFrame(inc, "application_id BIGINT, revision INT, applicant_id BIGINT, applied_at TIMESTAMP")
+    got = {r["application_id"]: r for r in applicant_history(i, h).collect()}
+    for app, _, who, at in inc:
+        prior = [x for x in hist if x[1] == who and x[2] < at]
+        assert got[app]["prior_applications"] == len(prior)
+        assert got[app]["prior_defaults"] == sum(x[3] for x in prior)
+        last = max((x[2] for x in prior), default=None)
+        assert (got[app]["last_prior_applied_at"] is None) if last is None else got[app]["last_prior_applied_at"].replace(tzinfo=None) == last.astimezone(dt.timezone.utc).replace(tzinfo=None)
