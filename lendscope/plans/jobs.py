@@ -373,6 +373,11 @@ def policy_comparison(spark, tables_dir):
     return policies.policy_comparison(_enriched(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
 
 
+def policy_default_rates(spark, tables_dir):
+    """Per valid policy: applications it would approve, reject or review, and their observed default rates."""
+    return policies.policy_default_rates(_enriched(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
+
+
 # --- incremental decisions ------------------------------------------------------
 
 def _frozen_stats(spark, tables_dir, root: str) -> DataFrame:

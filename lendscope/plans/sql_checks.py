@@ -549,6 +549,30 @@ SELECT *, {_round('100e0 * approved_count / total_count', 2)} AS approval_rate,
 FROM g
 """
 
+POLICY_DEFAULT_RATES_SQL = f"""
+{ENRICH_CTE},
+v AS (SELECT p.* FROM risk_policies p JOIN ({VALIDATE_POLICIES_SQL}) c USING (policy_id) WHERE c.is_valid),
+x AS (SELECT v.policy_id, lower(trim(v.policy_name)) AS policy_name, v.version, e."Default" = 1 AS bad,
+             {_decision('e.risk_score', 'v.approve_threshold', 'v.reject_threshold')} AS decision
+      FROM enriched e, v),
+g AS (SELECT policy_id, policy_name, version,
+             count(*) FILTER (WHERE decision = 'APPROVE') AS approved_count,
+             count(*) FILTER (WHERE decision = 'APPROVE' AND bad) AS approved_defaults,
+             count(*) FILTER (WHERE decision = 'REJECT') AS rejected_count,
+             count(*) FILTER (WHERE decision = 'REJECT' AND bad) AS rejected_defaults,
+             count(*) FILTER (WHERE decision = 'MANUAL_REVIEW') AS manual_review_count,
+             count(*) FILTER (WHERE decision = 'MANUAL_REVIEW' AND bad) AS manual_review_defaults
+      FROM x GROUP BY policy_id, policy_name, version)
+SELECT policy_id, policy_name, version,
+       approved_count, approved_defaults,
+       CASE WHEN approved_count > 0 THEN {_round('CAST(approved_defaults AS DOUBLE) / approved_count', 4)} END AS approved_default_rate,
+       rejected_count, rejected_defaults,
+       CASE WHEN rejected_count > 0 THEN {_round('CAST(rejected_defaults AS DOUBLE) / rejected_count', 4)} END AS rejected_default_rate,
+       manual_review_count, manual_review_defaults,
+       CASE WHEN manual_review_count > 0 THEN {_round('CAST(manual_review_defaults AS DOUBLE) / manual_review_count', 4)} END AS manual_review_default_rate
+FROM g
+"""
+
 QUARANTINE_INVALID_APPLICATIONS_SQL = """
 SELECT * FROM (
   SELECT *, CASE
@@ -773,6 +797,7 @@ SQL_BY_QUERY: dict[str, str] = {
     "incoming_with_applicant_history": INCOMING_WITH_APPLICANT_HISTORY_SQL,
     "validate_policies": VALIDATE_POLICIES_SQL,
     "policy_comparison": POLICY_COMPARISON_SQL,
+    "policy_default_rates": POLICY_DEFAULT_RATES_SQL,
     "incremental_scoring": INCREMENTAL_SCORING_SQL,
     "upsert_latest_decisions": UPSERT_LATEST_DECISIONS_SQL,
     "streaming_decisions": STREAMING_DECISIONS_SQL,

@@ -32,6 +32,7 @@ CHECKED = [
     "incoming_with_applicant_history",
     "validate_policies",
     "policy_comparison",
+    "policy_default_rates",
     "upsert_latest_decisions",
     "quick_score_and_decide",
 ]
