@@ -2,7 +2,7 @@
 
 All statistics are fitted once, on the cleaned rows, into a single one-row
 table that is broadcast to the row-level projection.  Nothing is collected to
-the driver; the whole enrichment is one lazy plan.
+the Spark driver; the whole enrichment is one lazy plan.
 """
 
 from __future__ import annotations
