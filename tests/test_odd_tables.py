@@ -35,6 +35,12 @@ CHECKED = [
     "policy_default_rates",
     "upsert_latest_decisions",
     "quick_score_and_decide",
+    "read_applications_csv",
+    "read_applications_json",
+    "write_applications_csv",
+    "write_partitioned_by_risk",
+    "streaming_decisions",
+    "streaming_daily_decision_counts",
 ]
 
 
