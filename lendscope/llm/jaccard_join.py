@@ -92,8 +92,10 @@ def signatures(counts: np.ndarray, sets: np.ndarray, similarity: float) -> tuple
             some = filled[:, a] | filled[:, b]
             found.append(mixed(sums[some, a] * _ODD[30] + sums[some, b] * _ODD[31] + place[some] * _ODD[32 + k]))
             owners.append(part_of[some])
-        # Every second difference can spoil a part; a set with too few solid parts also gives each element.
-        sure = solid - differ(counts) // 2
+        # A part's first difference spoils two of its signatures and the second spoils the third.
+        # A set with too few solid parts also gives each element.
+        most = differ(counts)
+        sure = np.where(most <= solid, 3 * solid - 2 * most, 2 * solid - most)
         weak = here & (sure < 1)
         single = weak[element_of]
         found.append(mixed(elements[single] + band[element_of[single]].astype(np.uint64) * _ODD[40]))

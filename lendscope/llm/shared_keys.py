@@ -29,28 +29,37 @@ def _row(bucket: int, kind: int, owners: np.ndarray, of: np.ndarray, keys: np.nd
     return bucket, kind, owners[has].astype(np.int64).tobytes(), counts[has].tobytes(), keys.tobytes()
 
 
-def _rows(owned: list[Owned], buckets: int) -> list[tuple]:
+def _joined(owned: list[Owned]) -> Owned:
+    """Owners, the place of each key's owner, and keys; of an owner that came again, only the first."""
     owners, counts, keys = (np.concatenate(x) for x in zip(*owned))
     of = np.repeat(np.arange(len(owners)), counts)
     _, first = np.unique(owners, return_index=True)
-    if len(first) < len(owners):  # an owner that came twice has the same keys each time
+    if len(first) < len(owners):
         fresh = np.zeros(len(owners), bool)
         fresh[first] = True
         keys, of = keys[fresh[of]], of[fresh[of]]
-    order = np.argsort(keys, kind="stable")
+    return owners, of, keys
+
+
+def _sorted_by(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in order of bucket, and where each bucket begins among them."""
+    small = bucket.astype(np.uint16) if buckets < 1 << 16 else bucket
+    order = np.argsort(small, kind="stable")
+    return order, np.searchsorted(small[order], np.arange(buckets + 1).astype(small.dtype))
+
+
+def _rows(owned: list[Owned], buckets: int) -> list[tuple]:
+    owners, of, keys = _joined(owned)
+    order = np.argsort(keys)
     ordered = keys[order]
     begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(keys) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(begins, len(keys)))
     several = np.zeros(len(keys), bool)
     several[order] = np.repeat(sizes > 1, sizes)
     told = ordered[begins[sizes > 1]]
-    bucket_of, told_bucket = (keys % np.uint64(buckets)).astype(np.int64), (told % np.uint64(buckets)).astype(np.int64)
-    rows = []
-    by_bucket = np.argsort(np.where(several, buckets, bucket_of), kind="stable")
-    edges = np.searchsorted(np.where(several, buckets, bucket_of)[by_bucket], np.arange(buckets + 2))
-    tells = np.argsort(told_bucket, kind="stable")
-    tell_edges = np.searchsorted(told_bucket[tells], np.arange(buckets + 1))
-    none = np.zeros(0, np.int64)
+    by_bucket, edges = _sorted_by(np.where(several, buckets, (keys % np.uint64(buckets)).astype(np.int64)), buckets)
+    tells, tell_edges = _sorted_by((told % np.uint64(buckets)).astype(np.int64), buckets)
+    rows, none = [], np.zeros(0, np.int64)
     for b in range(buckets):
         at = by_bucket[edges[b] : edges[b + 1]]
         if len(at):
@@ -63,16 +72,18 @@ def _rows(owned: list[Owned], buckets: int) -> list[tuple]:
     return rows
 
 
-def _answers(owners: np.ndarray, counts: np.ndarray, keys: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    of = np.repeat(np.arange(len(owners)), counts)[wanted]
-    kept, edges = keys[wanted], np.searchsorted(of, np.arange(len(owners) + 1))
+def _answers(owners: np.ndarray, of: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    edges = np.searchsorted(of, np.arange(len(owners) + 1))
     for owner, a, b in zip(owners.tolist(), edges, edges[1:]):
         if a < b:
-            yield owner, kept[a:b].tobytes()
+            yield owner, keys[a:b].tobytes()
 
 
 def _settle(table: pa.Table) -> pa.Table:
-    """Find which asked keys of one bucket have another owner."""
+    """Find which asked keys of one bucket have another owner.
+
+    An owner that several tasks sent may count once: what a task didn't ask for was settled there.
+    """
     asked: list[Owned] = []
     told, out = [np.zeros(0, np.uint64)], []
     for kind, owners, counts, keys in zip(table["kind"].to_pylist(), *(table[c] for c in ("owners", "counts", "keys"))):
@@ -82,19 +93,15 @@ def _settle(table: pa.Table) -> pa.Table:
         elif kind == TELL:
             told.append(block[2])
         else:
-            out += _answers(*block, np.ones(len(block[2]), bool))
+            out += _answers(*_joined([block]))
     if asked:
-        owners, counts, keys = (np.concatenate(x) for x in zip(*asked))
-        # An owner that several tasks sent counts once for each key.
-        pairs = np.zeros(len(keys), [("key", np.uint64), ("owner", np.int64)])
-        pairs["key"], pairs["owner"] = keys, np.repeat(owners, counts)
-        repeated = len(np.unique(owners)) < len(owners)
-        distinct = np.unique(pairs)["key"] if repeated else np.sort(keys)
-        shared = np.concatenate([np.unique(distinct[1:][distinct[1:] == distinct[:-1]]), *told])
-        shared.sort()
-        place = np.minimum(np.searchsorted(shared, keys), max(len(shared) - 1, 0))
-        wanted = shared[place] == keys if len(shared) else np.zeros(len(keys), bool)
-        out += _answers(owners, counts, keys, wanted)
+        owners, of, keys = _joined(asked)
+        ordered = np.sort(keys)
+        shared = np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], *told])
+        shared = np.unique(shared)
+        if len(shared):
+            wanted = shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys
+            out += _answers(owners, of[wanted], keys[wanted])
     owner, found = zip(*out) if out else ((), ())
     return pa.table({"owner": pa.array(owner, pa.int64()), "keys": pa.array(found, pa.binary())})
 
