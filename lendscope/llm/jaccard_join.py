@@ -5,6 +5,9 @@ parts, those differences can't spoil them all: some part has at most one.  Each
 three again, and the signatures are the pairs of those thirds, so one pair misses the difference
 and is equal in both sets.  Sets of one band of sizes use the same cuts; sets just above a band
 also use the cuts of the band below.  So any two sets that are similar enough share a signature.
+
+Only sets most of whose shingles also occur elsewhere can have a partner, so the others are left
+out before signatures are made.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from lendscope.llm.words import SPACE, Words, mixed, slices, utf8
 _ODD = np.random.default_rng(8).integers(1, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Text bytes per bucket of signatures, about 4 million of them.
 BUCKET_BYTES = 32_000_000
+#: Sets that are compared with each other in one task.
+BLOCK = 1000
 
 
 def _edges(counts: np.ndarray) -> np.ndarray:
@@ -65,18 +70,18 @@ def set_names(counts: np.ndarray, sets: np.ndarray) -> np.ndarray:
     return mixed(sums[edges[1:]] - sums[edges[:-1]] + counts.astype(np.uint64) * _ODD[21]).view(np.int64)
 
 
-def signatures(counts: np.ndarray, sets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Signatures per set, all signatures in turn, and how many a similar set must share at least."""
+def signatures(counts: np.ndarray, sets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The number of signatures of each set, and all signatures in turn."""
     differ = lambda n: np.floor(n * (1 - similarity) / similarity + 1e-9).astype(np.int64)
     level = np.frexp(np.maximum(counts, 1))[1].astype(np.int64)  # sizes from 2 ** (level - 1) up to 2 ** level - 1
-    need, owners, found = np.full(len(counts), 1 << 30), [], []
+    owners, found = [], []
     of = np.repeat(np.arange(len(counts)), counts)
     for below in (0, 1):
         band = level - below
         here = (counts > 0) & ((below == 0) | (np.ceil(counts * similarity - 1e-9) <= (1 << np.maximum(band, 0)) - 1) & (band > 0))
         if not here.any():
             continue
-        parts = np.where(here, (differ((1 << np.maximum(band, 0)) - 1) * 11) // 20 + 2, 0)
+        parts = np.where(here, differ((1 << np.maximum(band, 0)) - 1) + 2, 0)
         base = _edges(3 * parts)
         mine = here[of]
         elements, element_of = sets[mine], of[mine]
@@ -100,25 +105,28 @@ def signatures(counts: np.ndarray, sets: np.ndarray, similarity: float) -> tuple
         single = weak[element_of]
         found.append(mixed(elements[single] + band[element_of[single]].astype(np.uint64) * _ODD[40]))
         owners.append(element_of[single])
-        need = np.where(here, np.minimum(need, np.maximum(sure, 1)), need)
     if not owners:
-        return np.zeros(len(counts), np.int64), np.zeros(0, np.uint64), need
+        return np.zeros(len(counts), np.int64), np.zeros(0, np.uint64)
     owner, keys = np.concatenate(owners), np.concatenate(found)
     order = np.argsort(owner, kind="stable")
-    return np.bincount(owner, minlength=len(counts)), keys[order], need
+    return np.bincount(owner, minlength=len(counts)), keys[order]
 
 
-def _describe(batches: Iterator[pa.RecordBatch], width: int, similarity: float) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, counts, sets in shingle_sets(batch.column(1), width):
-            need = signatures(counts, sets, similarity)[2]
             name = pa.array(set_names(counts, sets), mask=counts == 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(counts)), pa.array(counts.astype(np.int64)), name, pa.array(need.astype(np.int64))], ["id", "n_shingles", "node", "need"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(counts)), pa.array(counts.astype(np.int64)), name], ["id", "n_shingles", "node"])
+
+
+def _shingled(batch: pa.RecordBatch, width: int) -> Iterator[Owned]:
+    for _, counts, sets in shingle_sets(batch.column(1), width):
+        yield set_names(counts, sets)[counts > 0], counts[counts > 0], sets
 
 
 def _signed(batch: pa.RecordBatch, width: int, similarity: float) -> Iterator[Owned]:
     for _, counts, sets in shingle_sets(batch.column(1), width):
-        n, keys, _ = signatures(counts, sets, similarity)
+        n, keys = signatures(counts, sets, similarity)
         yield set_names(counts, sets)[n > 0], n[n > 0], keys
 
 
@@ -133,7 +141,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for _, counts, sets in shingle_sets(batch.column(1), width):
             lists = pa.ListArray.from_arrays(pa.array(_edges(counts).astype(np.int32)), pa.array(sets.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(set_names(counts, sets)), lists], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(set_names(counts, sets)), pa.array(counts.astype(np.int64)), lists], ["node", "size", "shingles"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,6 +153,60 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def _block_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between nodes of one group that have different labels, at most one per pair of labels.
+
+    Nodes of side 0 are looked up in an inverted index over the nodes of side 1.
+    """
+    nodes, labels, sides = (table[c].to_numpy() for c in ("node", "label", "side"))
+    lists = table["shingles"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    elements, edges = lists.flatten().to_numpy(), _edges(sizes)
+    of = np.repeat(np.arange(len(nodes)), sizes)
+    indexed = np.flatnonzero(sides[of] == 1)
+    order = indexed[np.argsort(elements[indexed])]
+    ordered, owners = elements[order], of[order]
+    top = {label: label for label in set(labels.tolist())}
+
+    def root(label: int) -> int:
+        while top[label] != label:
+            top[label] = label = top[top[label]]
+        return label
+
+    found = []
+    for i in np.flatnonzero(sides == 0).tolist():
+        mine = elements[edges[i] : edges[i + 1]]
+        begin = np.searchsorted(ordered, mine)
+        n = np.searchsorted(ordered, mine, "right") - begin
+        at = np.repeat(begin - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+        common = np.bincount(owners[at], minlength=len(nodes))
+        for j in np.flatnonzero((100 * common >= percent * (sizes[i] + sizes - common)) & (labels != labels[i])).tolist():
+            a, b = root(int(labels[i])), root(int(labels[j]))
+            if a != b:
+                top[max(a, b)] = min(a, b)
+                found.append((int(nodes[i]), int(nodes[j])))
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_between(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between differently labelled nodes among those that signatures connect.
+
+    Connected nodes meet in blocks of about ``BLOCK`` nodes: every pair of a group's blocks is one
+    task's work, and only links come out.  Small groups share a block.
+    """
+    hubs = placed.groupBy("signature").agg(F.min("node").alias("a"))
+    groups = connected_components(placed.join(hubs, "signature").select("a", F.col("node").alias("b")).distinct())
+    sizes = groups.groupBy(F.col("label").alias("group")).count().withColumn("blocks", F.ceil(F.col("count") / BLOCK))
+    bins = F.pmod(F.xxhash64("group"), F.greatest(F.lit(1), F.lit(groups.count() // BLOCK)))
+    member = groups.withColumnRenamed("label", "group").join(sizes, "group").join(placed.select("node", "label").distinct(), "node")
+    member = member.withColumn("bin", F.when(F.col("blocks") == 1, -1 - bins).otherwise(F.col("group"))).withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    # Each block is side 0 against the blocks from itself on, and side 1 against those up to itself.
+    as_left = member.withColumn("other", F.explode(F.sequence("mine", F.col("blocks") - 1))).select("node", "label", "bin", F.col("mine").alias("x"), F.col("other").alias("y"), F.lit(0).alias("side"))
+    as_right = member.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("mine")))).select("node", "label", "bin", F.col("other").alias("x"), F.col("mine").alias("y"), F.lit(1).alias("side"))
+    return as_left.union(as_right).join(sets.select("node", "shingles"), "node").groupBy("bin", "x", "y").applyInArrow(lambda table: _block_links(table, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by ``percent`` % similar sets of ``width``-word shingles.
 
@@ -155,34 +217,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
 
     Candidates are checked in two steps.  First every node is compared with the smallest node
     that has the same signature, which joins most of each group.  Then only nodes that share
-    signatures but are still apart are compared, if they share as many as similar sets must.
+    signatures but are still apart are compared, in blocks.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).where("id is not null")
     buckets = text_bytes(rows, "body") // BUCKET_BYTES + 1
-    described = stored(rows.mapInArrow(partial(_describe, width=width, similarity=percent / 100), "id long, n_shingles long, node long, need long"), "shingles")
-    nodes = stored(described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("need").alias("need")), "nodes")
-    shared = stored(shared_keys(rows, partial(_signed, width=width, similarity=percent / 100), buckets), "signatures")
-
-    enough = shared.groupBy(F.col("owner").alias("node")).agg(F.sum(F.octet_length("keys") / 8).alias("n")).join(nodes, "node").where("n >= need")
-    likely = stored(enough.select("node", "id", "need"), "likely")
-    signed = attach(shared.withColumnRenamed("owner", "node"), likely.select("node"), ["node"]).select("node", "keys")
-    signed = stored(signed.mapInArrow(_unpack, "node long, signature long").distinct(), "signed")
-    sets = stored(attach(rows, likely.select("id"), ["id"]).select("id", "body").mapInArrow(partial(_sets, width=width), "node long, shingles array<long>"), "sets")
-
-    hubs = signed.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a < most").drop("most")
-    first = stored(_linked(signed.withColumnRenamed("node", "b").join(hubs, "signature").where("a < b").select("a", "b").distinct(), sets, percent), "links")
+    described = stored(rows.mapInArrow(partial(_describe, width=width), "id long, n_shingles long, node long"), "shingles")
+    nodes = stored(described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size")), "nodes")
+
+    common = shared_keys(rows, partial(_shingled, width=width), buckets, rough=True).groupBy(F.col("owner").alias("node")).agg(F.sum(F.octet_length("keys") / 4).alias("n"))
+    likely = stored(common.join(nodes, "node").where(100 * F.col("n") >= percent * F.col("size")).select("id"), "likely")
+    texts = stored(attach(rows, likely, ["id"]).select("id", "body"), "texts")
+    sets = stored(texts.mapInArrow(partial(_sets, width=width), "node long, size long, shingles array<long>"), "sets")
+    shared = shared_keys(texts, partial(_signed, width=width, similarity=percent / 100), buckets)
+    signed = shared.select(F.col("owner").alias("node"), "keys").mapInArrow(_unpack, "node long, signature long").distinct()
+    signed = stored(attach(signed, sets.select("node", "size"), ["node"]), "signed")
+
+    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    hubs = signed.groupBy("signature").agg(F.min(F.struct("node", "size")).alias("hub"), F.max("node").alias("most")).where("hub.node < most")
+    hubs = hubs.select("signature", F.col("hub.node").alias("a"), F.col("hub.size").alias("size_a"))
+    near = signed.select("signature", F.col("node").alias("b"), F.col("size").alias("size_b")).join(hubs, "signature").where((F.col("a") < F.col("b")) & alike)
+    first = stored(_linked(near.select("a", "b").distinct(), sets, percent), "links")
     labels = connected_components(first)
 
     placed = signed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     apart = placed.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("signature")
-    placed = stored(placed.join(apart, "signature").join(likely.select("node", "need"), "node"), "apart")
-    left, right = (placed.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "need"))) for x in "ab")
-    pairs = (
-        left.join(right, "signature").where("label_a <> label_b and node_a < node_b")
-        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count("*").alias("n"), F.first(F.greatest("need_a", "need_b")).alias("need"))
-        .where("n >= need").select("a", "b")
-    )
-    second = stored(_linked(pairs, sets, percent), "links")
+    placed = stored(placed.join(apart, "signature"), "apart")
+    second = stored(_links_between(placed.select("signature", "node", "label"), sets, percent), "links")
     if not second.isEmpty():
         labels = connected_components(first.union(second))
     smallest = labels.join(nodes, "node").groupBy("label").agg(F.min("id").alias("component_id"))

@@ -3,6 +3,9 @@
 Keys travel as packed arrays, a row per task and bucket, instead of a row per key.  Keys that
 several owners of one task share are settled there; only one representative then tells the
 other tasks.  So a key that a third of all owners have reaches its bucket once per task.
+
+A rough search sends and returns only the upper half of each key.  It never misses a shared key,
+but of 4 million keys in a bucket it takes one in a thousand for shared that isn't.
 """
 
 from __future__ import annotations
@@ -48,27 +51,28 @@ def _sorted_by(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
     return order, np.searchsorted(small[order], np.arange(buckets + 1).astype(small.dtype))
 
 
-def _rows(owned: list[Owned], buckets: int) -> list[tuple]:
+def _rows(owned: list[Owned], buckets: int, rough: bool = False) -> list[tuple]:
     owners, of, keys = _joined(owned)
+    sent = (keys >> np.uint64(32)).astype(np.uint32) if rough else keys
     order = np.argsort(keys)
     ordered = keys[order]
     begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(keys) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(begins, len(keys)))
     several = np.zeros(len(keys), bool)
     several[order] = np.repeat(sizes > 1, sizes)
-    told = ordered[begins[sizes > 1]]
+    told = order[begins[sizes > 1]]
     by_bucket, edges = _sorted_by(np.where(several, buckets, (keys % np.uint64(buckets)).astype(np.int64)), buckets)
-    tells, tell_edges = _sorted_by((told % np.uint64(buckets)).astype(np.int64), buckets)
+    tells, tell_edges = _sorted_by((keys[told] % np.uint64(buckets)).astype(np.int64), buckets)
     rows, none = [], np.zeros(0, np.int64)
     for b in range(buckets):
         at = by_bucket[edges[b] : edges[b + 1]]
         if len(at):
-            rows.append(_row(b, ASK, owners, of[at], keys[at]))
+            rows.append(_row(b, ASK, owners, of[at], sent[at]))
         if tell_edges[b] < tell_edges[b + 1]:
-            rows.append(_row(b, TELL, none, none, told[tells[tell_edges[b] : tell_edges[b + 1]]]))
+            rows.append(_row(b, TELL, none, none, sent[told[tells[tell_edges[b] : tell_edges[b + 1]]]]))
     settled = by_bucket[edges[buckets] :]
     if len(settled):  # these need no particular bucket
-        rows.append(_row(int(owners[of[settled[0]]]) % buckets, SETTLED, owners, of[settled], keys[settled]))
+        rows.append(_row(int(owners[of[settled[0]]]) % buckets, SETTLED, owners, of[settled], sent[settled]))
     return rows
 
 
@@ -79,15 +83,16 @@ def _answers(owners: np.ndarray, of: np.ndarray, keys: np.ndarray) -> Iterator[t
             yield owner, keys[a:b].tobytes()
 
 
-def _settle(table: pa.Table) -> pa.Table:
+def _settle(table: pa.Table, rough: bool = False) -> pa.Table:
     """Find which asked keys of one bucket have another owner.
 
     An owner that several tasks sent may count once: what a task didn't ask for was settled there.
     """
     asked: list[Owned] = []
-    told, out = [np.zeros(0, np.uint64)], []
+    kept = np.uint32 if rough else np.uint64
+    told, out = [np.zeros(0, kept)], []
     for kind, owners, counts, keys in zip(table["kind"].to_pylist(), *(table[c] for c in ("owners", "counts", "keys"))):
-        block = (np.frombuffer(owners.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int32), np.frombuffer(keys.as_buffer(), np.uint64))
+        block = (np.frombuffer(owners.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int32), np.frombuffer(keys.as_buffer(), kept))
         if kind == ASK:
             asked.append(block)
         elif kind == TELL:
@@ -106,8 +111,8 @@ def _settle(table: pa.Table) -> pa.Table:
     return pa.table({"owner": pa.array(owner, pa.int64()), "keys": pa.array(found, pa.binary())})
 
 
-def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Owned]], buckets: int) -> DataFrame:
-    """For each owner the keys that another owner has too, in one or more rows of packed uint64.
+def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Owned]], buckets: int, rough: bool = False) -> DataFrame:
+    """For each owner the keys that another owner has too, in one or more rows of packed uint64 (uint32 if rough).
 
     Choose ``buckets`` so that one bucket's keys, 8 bytes each, fit a worker several times over.
     """
@@ -126,8 +131,11 @@ def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Ow
             yield packed(held)
 
     def packed(held: list[Owned]) -> pa.RecordBatch:
-        columns = list(zip(*_rows(held, buckets))) or [()] * 5
+        columns = list(zip(*_rows(held, buckets, rough))) or [()] * 5
         kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "kind", "owners", "counts", "keys"])
 
-    return rows.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(_settle, "owner long, keys binary")
+    def settle(table: pa.Table) -> pa.Table:
+        return _settle(table, rough)
+
+    return rows.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(settle, "owner long, keys binary")
