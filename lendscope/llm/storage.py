@@ -21,13 +21,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def attach(rows: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, small: DataFrame, on: list[str], how: str = "inner", most: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``small``, a stored table of narrow rows, to wide ``rows``.
 
-    Up to ``BROADCAST_ROWS`` rows the small side is broadcast, so wide rows don't move.
+    Up to ``most`` rows the small side is broadcast, so wide rows don't move.
     Beyond that the join shuffles both sides, and Spark splits skewed keys.
     """
-    few = small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    few = small.limit(most + 1).count() <= most
     return rows.join(F.broadcast(small) if few else small, on, how)
 
 
