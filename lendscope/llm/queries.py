@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
+from lendscope.llm import exact_dedup, jaccard_join, mixing, neighbours, packing, repeats, sharding, templates, token_counts, toxicity
 from lendscope.sources.tables import read_table
 
 #: Scores from here on count as toxic.
@@ -43,3 +43,30 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, read_table(spark, tables, "labels").where(~held_out()))
     scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return templates.page_text(read_table(spark, tables, "pages"))
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in one of 24 shards of nearly equal bytes."""
+    placed = sharding.kd_shards(read_table(spark, tables, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def line_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return token_counts.section_tokens(read_table(spark, tables, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    vectors = read_table(spark, tables, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of each document when passages of 50 bytes from earlier documents are cut."""
+    return repeats.remove_repeats(read_table(spark, tables, "documents")).drop("kept")
