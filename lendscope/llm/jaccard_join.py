@@ -26,8 +26,8 @@ from lendscope.llm.storage import attach, stored, text_bytes
 from lendscope.llm.words import SPACE, Words, mixed, slices, utf8
 
 _ODD = np.random.default_rng(8).integers(1, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
-#: Text bytes per bucket of signatures, about 4 million of them.
-BUCKET_BYTES = 32_000_000
+#: Text bytes per bucket of shingles or signatures, about 3 million of them.
+BUCKET_BYTES = 16_000_000
 #: Sets that are compared with each other in one task.
 BLOCK = 1000
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Keys that a task gathers before it sends them on.
-FLUSH_KEYS = 3_000_000
+FLUSH_KEYS = 1_500_000
 PACKED = "bucket int, kind int, owners binary, counts binary, keys binary"
 ASK, TELL, SETTLED = range(3)
 

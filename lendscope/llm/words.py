@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes, to bound a worker's memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -42,7 +42,7 @@ class RollingHash:
     """Hashes of any byte ranges of ``data`` from one pass over it."""
 
     def __init__(self, data: np.ndarray) -> None:
-        up, self._down = _powers(1 << max(21, int(len(data)).bit_length()))
+        up, self._down = _powers(1 << max(20, int(len(data)).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=self._sums[1:])
 
