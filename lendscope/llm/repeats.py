@@ -24,8 +24,8 @@ from lendscope.llm.storage import attach, stored, text_bytes
 from lendscope.llm.words import RollingHash, mixed, slices, utf8
 
 _ODD = np.random.default_rng(6).integers(1, 1 << 63, 2, np.uint64) * np.uint64(2) + np.uint64(1)
-BUCKET_BYTES = 64_000_000
-FLUSH_WINDOWS = 2_000_000
+BUCKET_BYTES = 32_000_000
+FLUSH_WINDOWS = 1_000_000
 #: Rows with lists of names or spans that may be sent to every executor.
 LISTS = 20_000
 
@@ -68,7 +68,16 @@ def _packed(ids: np.ndarray, of: np.ndarray, starts: np.ndarray) -> Iterator[tup
     edges = np.searchsorted(of, np.arange(len(ids) + 1))
     for id_, a, b in zip(ids.tolist(), edges, edges[1:]):
         if a < b:
-            yield id_, starts[a:b].astype(np.uint32).tobytes()
+            yield id_, _steps(starts[a:b])
+
+
+def _steps(starts: np.ndarray) -> bytes:
+    """Ascending starts as their differences, which compress well."""
+    return np.diff(starts, prepend=0).astype(np.uint32).tobytes()
+
+
+def _starts(steps: pa.Scalar) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps.as_buffer(), np.uint32), dtype=np.int64)
 
 
 def _later(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -121,7 +130,7 @@ def _repeated_windows(rows: DataFrame, length: int, buckets: int) -> DataFrame:
         for b in range(buckets):
             mine = np.flatnonzero(bucket == b)
             edges = np.searchsorted(of[mine], np.arange(len(ids) + 1))
-            rows += [(b, int(ids[i]), starts[mine[x:y]].astype(np.uint32).tobytes(), names[mine[x:y]].tobytes()) for i, (x, y) in enumerate(zip(edges, edges[1:])) if x < y]
+            rows += [(b, int(ids[i]), _steps(starts[mine[x:y]]), names[mine[x:y]].tobytes()) for i, (x, y) in enumerate(zip(edges, edges[1:])) if x < y]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["bucket", "id", "starts", "names"])
 
     def settle(table: pa.Table) -> pa.Table:
@@ -132,7 +141,7 @@ def _repeated_windows(rows: DataFrame, length: int, buckets: int) -> DataFrame:
             names = [np.frombuffer(x.as_buffer(), np.uint64) for x in asked["names"]]
             ids, of = asked["id"].to_numpy(), np.repeat(np.arange(len(asked)), [len(x) for x in names])
             later = _later(np.concatenate(names), ids[of])
-            starts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in asked["starts"]])
+            starts = np.concatenate([_starts(x) for x in asked["starts"]])
             out += _packed(ids, of[later], starts[later])
         id_, starts = zip(*out) if out else ((), ())
         return pa.table({"id": pa.array(id_, pa.int64()), "starts": pa.array(starts, pa.binary())})
@@ -150,7 +159,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [_spans(np.sort(np.concatenate([np.frombuffer(s.as_buffer(), np.uint32) for s in starts.values])).astype(np.int64), length).tobytes() for starts in batch.column(1)]
+            spans = [_spans(np.sort(np.concatenate([_starts(s) for s in starts.values])), length).tobytes() for starts in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.binary())], ["id", "spans"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +186,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     shared = shared_keys(originals, lambda batch: _anchors(batch, length), buckets, rough=True)
     anchors = stored(shared.groupBy(F.col("owner").alias("id")).agg(F.collect_list("keys").alias("keys")), "anchors")
-    repeated = _repeated_windows(attach(originals, anchors, ["id"], most=LISTS).select("id", "body", "keys"), length, buckets)
+    # Only documents that share anything move to meet their lists.
+    sharing = attach(originals, anchors.select("id"), ["id"])
+    repeated = _repeated_windows(attach(sharing, anchors, ["id"], most=LISTS).select("id", "body", "keys"), length, buckets)
     spans = stored(repeated.groupBy("id").agg(F.collect_list("starts").alias("starts")).mapInArrow(merged, "id long, spans binary"), "spans")
     marked = attach(attach(rows, spans, ["id"], "left", most=LISTS), copies, ["id"], "left")
     return marked.select("id", "body", "spans", "whole").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("id", id_col)
