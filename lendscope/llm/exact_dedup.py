@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.storage import partitions_of, stored
+from lendscope.llm.storage import partitions_of, small_batches, stored
 
 
 class Node:
@@ -181,6 +181,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", id_col: str = "doc_
             first, keep_id, total, digest = zip(*out)
             yield pa.RecordBatch.from_arrays([pa.array(first, type_), pa.array(keep_id, type_), pa.array(total, pa.int64()), pa.array(digest)], ["first", "keep_id", "group_size", "text_sha256"])
 
+    small_batches(docs.sparkSession)
     name = kind.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).where("id is not null")
     found = stored(rows.mapInArrow(local, f"id {name}, first {name}, copies long, body binary"), "copies")

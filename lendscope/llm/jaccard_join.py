@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
 from lendscope.llm.shared_keys import Owned, shared_keys
-from lendscope.llm.storage import attach, stored, text_bytes
+from lendscope.llm.storage import attach, small_batches, stored, text_bytes
 from lendscope.llm.words import SPACE, Words, mixed, slices, utf8
 
 _ODD = np.random.default_rng(8).integers(1, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -219,6 +219,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
     that has the same signature, which joins most of each group.  Then only nodes that share
     signatures but are still apart are compared, in blocks.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).where("id is not null")
     buckets = text_bytes(rows, "body") // BUCKET_BYTES + 1
     described = stored(rows.mapInArrow(partial(_describe, width=width), "id long, n_shingles long, node long"), "shingles")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.storage import numbered, stored
+from lendscope.llm.storage import numbered, small_batches, stored
 from lendscope.llm.tokens import encoder, share_ranks
 
 SLOTS = "length long, first_rank long, next_rank long, first_sequence long, each long, first_offset long"
@@ -27,6 +27,7 @@ def token_pieces(docs: DataFrame, size: int = 2048, end_id: int = 0, ranks: str
     The first piece of a cut document takes the remainder, so all others are full.  A null
     or empty text gives one piece that holds only ``end_id``.  Repeated rows give repeated pieces.
     """
+    small_batches(docs.sparkSession)
     shared = share_ranks(docs.sparkSession, ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

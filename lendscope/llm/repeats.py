@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.shared_keys import Owned, shared_keys
-from lendscope.llm.storage import attach, stored, text_bytes
+from lendscope.llm.storage import attach, small_batches, stored, text_bytes
 from lendscope.llm.words import RollingHash, mixed, slices, utf8
 
 _ODD = np.random.default_rng(6).integers(1, 1 << 63, 2, np.uint64) * np.uint64(2) + np.uint64(1)
 BUCKET_BYTES = 32_000_000
-FLUSH_WINDOWS = 1_000_000
+FLUSH_WINDOWS = 500_000
 #: Rows with lists of names or spans that may be sent to every executor.
 LISTS = 20_000
 
@@ -83,10 +83,13 @@ def _starts(steps: pa.Scalar) -> np.ndarray:
 def _later(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which entries have a name that also belongs to a smaller id?"""
     order = np.argsort(names)
-    begins = np.flatnonzero(np.concatenate([[True], names[order][1:] != names[order][:-1]]))
-    least = np.minimum.reduceat(ids[order], begins)
-    later = np.empty(len(names), bool)
-    later[order] = ids[order] > np.repeat(least, np.diff(np.append(begins, len(names))))
+    names, ids = names[order], ids[order]
+    fresh = np.ones(len(names), bool)
+    np.not_equal(names[1:], names[:-1], out=fresh[1:])
+    begins = np.flatnonzero(fresh)
+    del names, fresh
+    later = np.empty(len(ids), bool)
+    later[order] = ids > np.repeat(np.minimum.reduceat(ids, begins), np.diff(begins, append=len(ids)))
     return later
 
 
@@ -176,6 +179,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 5, kinds))], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body")).where("id is not null")
     buckets = text_bytes(rows, "body") // BUCKET_BYTES + 1
     # A copy of an earlier text is cut whole, and adds no string that the earlier one hasn't.

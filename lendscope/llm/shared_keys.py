@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Keys that a task gathers before it sends them on.
-FLUSH_KEYS = 1_500_000
+FLUSH_KEYS = 1_000_000
 PACKED = "bucket int, kind int, owners binary, counts binary, keys binary"
 ASK, TELL, SETTLED = range(3)
 
@@ -35,7 +35,7 @@ def _row(bucket: int, kind: int, owners: np.ndarray, of: np.ndarray, keys: np.nd
 def _joined(owned: list[Owned]) -> Owned:
     """Owners, the place of each key's owner, and keys; of an owner that came again, only the first."""
     owners, counts, keys = (np.concatenate(x) for x in zip(*owned))
-    of = np.repeat(np.arange(len(owners)), counts)
+    of = np.repeat(np.arange(len(owners), dtype=np.int32), counts)
     _, first = np.unique(owners, return_index=True)
     if len(first) < len(owners):
         fresh = np.zeros(len(owners), bool)

@@ -43,6 +43,14 @@ def numbered(df: DataFrame, group: str, chunk: str, order: list[str], name: str)
     return df.join(first, [group, chunk]).withColumn(name, F.col("_first") + within - 1).drop("_first")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send Python workers 1000 rows at a time, not Spark's 10,000, as whole texts may be long.
+
+    The setting stays on the session, because lazy results run after the operator returns.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def text_bytes(docs: DataFrame, text: str) -> int:
     """UTF-8 bytes of all texts, to size partitions by."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.storage import attach, stored
+from lendscope.llm.storage import attach, small_batches, stored
 
 #: Elements that are never text.
 SILENT = "script style noscript template textarea title iframe svg select object head".split()
@@ -112,6 +112,7 @@ def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Null and empty pages give an empty text.  Pages without a host share one template.
     """
+    small_batches(pages.sparkSession)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("page"))
     rows = rows.withColumn("host", F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit(""))))
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lendscope.llm.storage import small_batches
 from lendscope.llm.tokens import encoder, share_ranks, token_bytes
 
 
@@ -44,6 +45,7 @@ def section_tokens(docs: DataFrame, rule: str = "start", ranks: str | None = Non
     up to its token count.  Empty and null texts have no section.  Repeated rows repeat their
     sections.
     """
+    small_batches(docs.sparkSession)
     shared = share_ranks(docs.sparkSession, ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

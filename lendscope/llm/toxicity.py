@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.llm.storage import small_batches
 from lendscope.llm.words import NOT_ALPHANUMERIC, Words, slices, utf8
 
 #: Lengths in bytes of the word prefixes that are counted; None is the whole word.
@@ -166,6 +167,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     have none and get the score of a text without evidence.  Every row is scored by itself, so
     repeated rows get equal scores.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
