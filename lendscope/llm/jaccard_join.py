@@ -230,7 +230,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
     texts = stored(attach(rows, likely, ["id"]).select("id", "body"), "texts")
     sets = stored(texts.mapInArrow(partial(_sets, width=width), "node long, size long, shingles array<long>"), "sets")
     shared = shared_keys(texts, partial(_signed, width=width, similarity=percent / 100), buckets)
-    signed = shared.select(F.col("owner").alias("node"), "keys").mapInArrow(_unpack, "node long, signature long").distinct()
+    signed = shared.select(F.col("owner").alias("node"), "keys").mapInArrow(_unpack, "node long, signature long")
     signed = stored(attach(signed, sets.select("node", "size"), ["node"]), "signed")
 
     alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
