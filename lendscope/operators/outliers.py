@@ -37,7 +37,7 @@ def outliers_iqr(df: DataFrame, features=("LoanAmount", "Income"), stats: DataFr
 
 def outliers_zscore(df: DataFrame, feature: str = "CreditScore", stats: DataFrame | None = None) -> DataFrame:
     """Add ``<feature>_outlier``: |x - mean| / sample stddev > 3."""
-    stats = stats if stats is not None else moments_wide(df)
+    stats = stats if stats is not None else moments_wide(df, (feature,))
     return detach(attach(df, stats).withColumn(f"{feature}_outlier", zscore_flag(feature)))
 
 

@@ -44,15 +44,15 @@ def quartiles_wide(df: DataFrame, features=IQR_FEATURES, exact: bool = True, acc
     return q.agg(*aggs)
 
 
-def moments_wide(df: DataFrame) -> DataFrame:
-    """One row with min, max and count of the score features and mean/stddev of CreditScore.
+def moments_wide(df: DataFrame, zscore=ZSCORE_FEATURES) -> DataFrame:
+    """One row with min, max and count of the score features and mean/stddev of the ``zscore`` ones.
 
     Features absent from ``df`` are skipped."""
     aggs = []
     for f in [f for f in SCORE_FEATURES if f in df.columns]:
         x = F.col(f).cast("double")
         aggs += [F.min(x).alias(stat_col("min", f)), F.max(x).alias(stat_col("max", f)), F.count(x).alias(stat_col("count", f))]
-    for f in [f for f in ZSCORE_FEATURES if f in df.columns]:
+    for f in [f for f in zscore if f in df.columns]:
         x = F.col(f).cast("double")
         aggs += [F.avg(x).alias(stat_col("mean", f)), F.stddev_samp(x).alias(stat_col("stddev", f))]
     return df.agg(*aggs)
@@ -119,9 +119,10 @@ def with_derived(stats: DataFrame) -> DataFrame:
         if lo in stats.columns and hi in stats.columns:
             cols[stat_col("span", f)] = F.col(hi) - F.col(lo)
             cols[stat_col("usable", f)] = F.coalesce(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) != F.col(hi)), F.lit(False))
-    for f in IQR_FEATURES:
-        q1, q3 = stat_col("q1", f), stat_col("q3", f)
-        if q1 in stats.columns and q3 in stats.columns:
+    for q1 in [c for c in stats.columns if c.startswith(STAT_PREFIX) and c.endswith("_q1")]:
+        f = q1[len(STAT_PREFIX) : -len("_q1")]
+        q3 = stat_col("q3", f)
+        if q3 in stats.columns:
             iqr = F.col(q3) - F.col(q1)
             cols[stat_col("lower", f)] = F.col(q1) - F.lit(IQR_MULTIPLIER) * iqr
             cols[stat_col("upper", f)] = F.col(q3) + F.lit(IQR_MULTIPLIER) * iqr

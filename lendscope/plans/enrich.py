@@ -15,13 +15,17 @@ from ..operators.decisions import confidence_expr, decision_expr, level_expr, re
 from ..operators.features import age_group_expr, income_bracket_expr, loan_to_income_expr
 from ..operators.outliers import iqr_flag, zscore_flag
 from ..operators.scoring import risk_category_expr, risk_score_expr
-from ..operators.statistics import attach, detach, fit_risk_statistics
+from ..operators.statistics import attach, detach, fit_risk_statistics, moments_wide
 from ..policy import DEFAULT_POLICY, Policy
 from ..schema import ENRICHED_COLUMNS
 
 
-def enrich_cleaned(clean: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Append the twelve enrichment columns to cleaned rows, given fitted statistics."""
+def enrich_cleaned(clean: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_POLICY, outliers: bool = True) -> DataFrame:
+    """Append the twelve enrichment columns to cleaned rows, given fitted statistics.
+
+    Without ``outliers`` the three outlier flags are left out, and ``stats`` needs no quartiles.
+    """
+    flags = {"LoanAmount_outlier": iqr_flag("LoanAmount"), "Income_outlier": iqr_flag("Income"), "CreditScore_outlier": zscore_flag("CreditScore")} if outliers else {}
     rows = attach(clean, stats)
     s = F.col("risk_score")
     conf = F.col("_conf")
@@ -37,9 +41,7 @@ def enrich_cleaned(clean: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_
         .withColumns(
             {
                 "risk_category": risk_category_expr(s, policy.low_risk, policy.medium_risk),
-                "LoanAmount_outlier": iqr_flag("LoanAmount"),
-                "Income_outlier": iqr_flag("Income"),
-                "CreditScore_outlier": zscore_flag("CreditScore"),
+                **flags,
                 "approval_decision": decision_expr(s, policy.approve_threshold, policy.reject_threshold),
                 "_conf": confidence_expr(s, policy.approve_threshold, policy.reject_threshold),
             }
@@ -48,11 +50,11 @@ def enrich_cleaned(clean: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_
         .withColumn("recommendation", recommendation_expr(F.col("approval_decision"), F.col("confidence_level")))
     )
     base = [c for c in clean.columns if c not in ENRICHED_COLUMNS]
-    return detach(out).select(*base, *ENRICHED_COLUMNS)
+    return detach(out).select(*base, *(c for c in ENRICHED_COLUMNS if outliers or not c.endswith("_outlier")))
 
 
-def enrich_loans(raw: DataFrame, policy: Policy = DEFAULT_POLICY, stats: DataFrame | None = None) -> DataFrame:
+def enrich_loans(raw: DataFrame, policy: Policy = DEFAULT_POLICY, stats: DataFrame | None = None, outliers: bool = True) -> DataFrame:
     """Clean ``raw`` and enrich it; statistics come from the cleaned rows unless given."""
     clean = clean_loans(raw)
-    stats = stats if stats is not None else fit_risk_statistics(clean)
-    return enrich_cleaned(clean, stats, policy)
+    stats = stats if stats is not None else fit_risk_statistics(clean) if outliers else moments_wide(clean)
+    return enrich_cleaned(clean, stats, policy, outliers)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..functions.fs import list_dirs
 from ..operators.cleaning import clean_loans, split_valid_invalid
 from ..operators.decisions import confidence_expr, decision_expr, level_expr, recommendation_expr
 from ..operators.history import latest_revision
@@ -63,68 +65,54 @@ def incremental_scoring(incoming: DataFrame, stats: DataFrame, policy: Policy =
     return score_records(latest_revision(incoming), stats, policy)
 
 
-def append_results(df: DataFrame, path: str) -> DataFrame:
-    """Append decisions to a results table and return what was appended's table."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path)
+class BatchTable:
+    """A table written one batch at a time, each in a folder of its own.
 
+    Writing a batch again replaces its folder, so a replay changes nothing, and its cost depends
+    on the batch alone.
+    """
 
-def merge_latest(target: DataFrame | None, decisions: DataFrame) -> DataFrame:
-    """Keyed merge: per application, the decision of the highest revision wins.
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
-    A record with the same revision as the stored one (a redelivery) changes
-    nothing, so merging the same batch twice gives the same table.
-    """
-    rows = decisions if target is None else target.unionByName(decisions)
-    return latest_revision(rows.dropDuplicates(["application_id", "revision"]))
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """All batches, with their number in ``batch``; without any, an empty table."""
+        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        if not list_dirs(self.spark, self.root):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.root)
+
+
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """Per application the decision of its highest revision; of equal revisions the one stored first."""
+    rest = [c for c in decisions.columns if c not in ("application_id", "revision", "batch")]
+    best = F.max(F.struct("revision", (-F.col("batch")).alias("_first"), *rest)).alias("_best")
+    columns = [F.col("application_id") if c == "application_id" else F.col(f"_best.{c}") for c in decisions.columns if c != "batch"]
+    return decisions.groupBy("application_id").agg(best).select(*columns)
 
 
 class KeyedDecisionTable:
-    """A decisions table keyed by application_id, stored as versioned Parquet snapshots.
+    """A decisions table keyed by application_id, and the quarantine of rejected records beside it.
 
-    Each merge writes a new snapshot folder and never rewrites the one being
-    read, so a failed merge leaves the previous version intact.  Rejected
-    records are appended to a quarantine table beside it.
+    Merging a batch writes that batch only.  The highest revision is chosen on reading.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.version = self._last_complete_version()
-
-    def _last_complete_version(self) -> int:
-        from ..functions.fs import list_dirs, list_files
-
-        versions = []
-        for d in list_dirs(self.spark, self.root):
-            name = d.rsplit("/", 1)[-1]
-            if name.startswith("snapshot-") and list_files(self.spark, d, "_SUCCESS"):
-                versions.append(int(name.split("-", 1)[1]))
-        return max(versions, default=0)
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
-
-    def _snapshot(self, version: int) -> str:
-        return f"{self.root}/snapshot-{version:06d}"
-
-    def current(self) -> DataFrame | None:
-        return self.spark.read.parquet(self._snapshot(self.version)) if self.version else None
-
-    def merge_batch(self, records: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
-        valid, invalid = split_valid_invalid(as_double_amounts(records), require_label=False)
-        invalid.write.mode("append").parquet(self.quarantine_path)
-        keys = [k for k in RECORD_KEYS if k in records.columns]
-        decisions = decide_with(valid, stats, policy).select(*keys, *DECISION_COLUMNS)
-        merged = merge_latest(self.current(), decisions)
-        merged.write.mode("overwrite").parquet(self._snapshot(self.version + 1))
-        self.version += 1
-
-    def read(self, schema_from: DataFrame | None = None) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            if schema_from is None:
-                raise ValueError("empty table")
-            return schema_from.limit(0)
-        return cur
+        self.decisions = BatchTable(spark, f"{root}/decisions")
+        self.quarantine = BatchTable(spark, f"{root}/quarantine")
+
+    def merge_batch(self, records: DataFrame, stats: DataFrame, batch_id: int, policy: Policy = DEFAULT_POLICY) -> None:
+        """Store the batch's decisions; the same ``batch_id`` again replaces them."""
+        records = records.persist()
+        try:
+            _, invalid = split_valid_invalid(as_double_amounts(records), require_label=False)
+            self.quarantine.write(invalid, batch_id)
+            self.decisions.write(score_records(records, stats, policy), batch_id)
+        finally:
+            records.unpersist()
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        return latest_decisions(self.decisions.read(schema))

@@ -21,11 +21,12 @@ from ..operators import analytics, cleaning, features, history, outliers, polici
 from ..operators import decisions as decide_ops
 from ..operators import modeling
 from ..plans.enrich import enrich_loans as _enrich
-from ..plans.incremental import KeyedDecisionTable, fit_history_statistics, score_records
+from ..plans.incremental import BatchTable, KeyedDecisionTable, fit_history_statistics, score_records
 from ..plans.incremental import incremental_scoring as _incremental
 from ..schema import ENRICHED_SCHEMA, HISTORY_SCHEMA
 from ..sources import files, intake
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
+from ..streaming import decisions as streams
 from ..workspace import run_folder
 
 HISTORY = "loan_applications"
@@ -50,6 +51,11 @@ def _enriched(spark, tables_dir) -> DataFrame:
     return _enrich(_history(spark, tables_dir))
 
 
+def _scored(spark, tables_dir) -> DataFrame:
+    """Enriched rows without outlier flags, which alone need quartiles."""
+    return _enrich(_history(spark, tables_dir), outliers=False)
+
+
 def _stored_enriched(spark, tables_dir, columns=None) -> DataFrame:
     """Enriched rows written once under the checkpoint root and read back.
 
@@ -58,7 +64,7 @@ def _stored_enriched(spark, tables_dir, columns=None) -> DataFrame:
     and later passes read only the columns they need.
     """
     path = run_folder(spark, "enriched")
-    rows = _enriched(spark, tables_dir)
+    rows = _scored(spark, tables_dir)
     (rows.select(*columns) if columns else rows).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -230,64 +236,64 @@ def daily_quality_metrics(spark, tables_dir):
 
 def segment_summary_risk_category(spark, tables_dir):
     """Segment report per risk category: counts, default rate and spread of every measure."""
-    return reports.segment_summary(_enriched(spark, tables_dir), ["risk_category"])
+    return reports.segment_summary(_scored(spark, tables_dir), ["risk_category"])
 
 
 def segment_summary_age_group(spark, tables_dir):
     """Segment report per age group."""
-    return reports.segment_summary(_enriched(spark, tables_dir), ["age_group"])
+    return reports.segment_summary(_scored(spark, tables_dir), ["age_group"])
 
 
 def segment_summary_income_bracket(spark, tables_dir):
     """Segment report per income bracket."""
-    return reports.segment_summary(_enriched(spark, tables_dir), ["income_bracket"])
+    return reports.segment_summary(_scored(spark, tables_dir), ["income_bracket"])
 
 
 def segment_summary_all_levels(spark, tables_dir):
     """All three segment reports from one grouping-sets aggregation."""
-    return reports.segment_summary_levels(_enriched(spark, tables_dir))
+    return reports.segment_summary_levels(_scored(spark, tables_dir))
 
 
 def approval_summary(spark, tables_dir):
     """Per risk category: decision counts and rates, HIGH-confidence share, mean score and confidence."""
-    return reports.approval_summary(_enriched(spark, tables_dir))
+    return reports.approval_summary(_scored(spark, tables_dir))
 
 
 def approval_statistics(spark, tables_dir):
     """One row of portfolio decision KPIs."""
-    return reports.approval_statistics(_enriched(spark, tables_dir))
+    return reports.approval_statistics(_scored(spark, tables_dir))
 
 
 def decision_breakdown(spark, tables_dir):
     """Count and percent share per approval decision."""
-    return reports.decision_breakdown(_enriched(spark, tables_dir))
+    return reports.decision_breakdown(_scored(spark, tables_dir))
 
 
 def confidence_breakdown(spark, tables_dir):
     """Count and percent share per confidence level."""
-    return reports.confidence_breakdown(_enriched(spark, tables_dir))
+    return reports.confidence_breakdown(_scored(spark, tables_dir))
 
 
 def risk_distribution(spark, tables_dir):
     """Applications per risk category, largest first."""
-    return reports.risk_distribution(_enriched(spark, tables_dir))
+    return reports.risk_distribution(_scored(spark, tables_dir))
 
 
 def decision_sample(spark, tables_dir):
     """The ten decided applications first in application-id order, for review."""
-    return reports.decision_sample(_enriched(spark, tables_dir))
+    return reports.decision_sample(_scored(spark, tables_dir))
 
 
 def auto_decisions(spark, tables_dir):
     """The first five HIGH-confidence approvals and rejections in application-id order, for audit."""
-    return reports.auto_decisions(_enriched(spark, tables_dir))
+    return reports.auto_decisions(_scored(spark, tables_dir))
 
 
 # --- analytics ----------------------------------------------------------------
 
 def score_histogram(spark, tables_dir):
     """Scores in ten equal-width bands (all bands shown) with each band's default rate."""
-    return analytics.score_histogram(_enriched(spark, tables_dir))
+    return analytics.score_histogram(_scored(spark, tables_dir))
 
 
 def score_percentiles(spark, tables_dir):
@@ -297,12 +303,12 @@ def score_percentiles(spark, tables_dir):
 
 def score_percentiles_approx(spark, tables_dir):
     """Score percentiles from the quantile sketch, one aggregation pass."""
-    return analytics.score_percentiles_approx(_enriched(spark, tables_dir))
+    return analytics.score_percentiles_approx(_scored(spark, tables_dir))
 
 
 def demographic_risk_cube(spark, tables_dir):
     """Default rate and mean score for age group x income bracket with all subtotals."""
-    return analytics.demographic_risk_cube(_enriched(spark, tables_dir))
+    return analytics.demographic_risk_cube(_scored(spark, tables_dir))
 
 
 def indicator_correlations(spark, tables_dir):
@@ -312,7 +318,7 @@ def indicator_correlations(spark, tables_dir):
 
 def decision_accuracy(spark, tables_dir):
     """Default rate of approved, rejected and reviewed applications."""
-    return analytics.decision_accuracy(_enriched(spark, tables_dir))
+    return analytics.decision_accuracy(_scored(spark, tables_dir))
 
 
 def score_discrimination(spark, tables_dir):
@@ -325,12 +331,12 @@ def score_drift_psi(spark, tables_dir):
     root = run_folder(spark, "drift")
     stats = _frozen_stats(spark, tables_dir, root)
     new = _incremental(read_table(spark, tables_dir, INCOMING), stats)
-    return analytics.score_drift_psi(_enriched(spark, tables_dir), new)
+    return analytics.score_drift_psi(_scored(spark, tables_dir), new)
 
 
 def daily_decision_rates(spark, tables_dir):
     """Daily series of decision volumes, approval rate, mean score and default rate."""
-    return analytics.daily_decision_rates(_enriched(spark, tables_dir))
+    return analytics.daily_decision_rates(_scored(spark, tables_dir))
 
 
 def broker_default_ranking(spark, tables_dir):
@@ -341,7 +347,7 @@ def broker_default_ranking(spark, tables_dir):
 
 def approval_summary_by_channel(spark, tables_dir):
     """Decision mix, mean score and default rate per submission channel ('direct' without broker)."""
-    return analytics.approval_summary_by_channel(_enriched(spark, tables_dir), read_table(spark, tables_dir, BROKERS))
+    return analytics.approval_summary_by_channel(_scored(spark, tables_dir), read_table(spark, tables_dir, BROKERS))
 
 
 def distinct_applicants_approx(spark, tables_dir):
@@ -370,12 +376,12 @@ def validate_policies(spark, tables_dir):
 
 def policy_comparison(spark, tables_dir):
     """What every valid policy would decide on the same scored portfolio."""
-    return policies.policy_comparison(_enriched(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
+    return policies.policy_comparison(_scored(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
 
 
 def policy_default_rates(spark, tables_dir):
     """Per valid policy: applications it would approve, reject or review, and their observed default rates."""
-    return policies.policy_default_rates(_enriched(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
+    return policies.policy_default_rates(_scored(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
 
 
 # --- incremental decisions ------------------------------------------------------
@@ -400,76 +406,65 @@ def _received_batches(incoming: DataFrame) -> list:
     return [r["m"] for r in months]
 
 
+def _decision_schema(spark, tables_dir, stats: DataFrame) -> T.StructType:
+    return score_records(read_table(spark, tables_dir, INCOMING), stats).schema
+
+
 def upsert_latest_decisions(spark, tables_dir):
     """Merge the feed into a keyed decisions table batch by batch, in received_at order."""
     root = run_folder(spark, "upsert")
     stats = _frozen_stats(spark, tables_dir, root)
     incoming = read_table(spark, tables_dir, INCOMING)
     table = KeyedDecisionTable(spark, f"{root}/decisions")
-    for month in _received_batches(incoming):
-        table.merge_batch(incoming.where(F.date_trunc("month", "received_at") == F.lit(month)), stats)
-    empty = score_records(incoming.limit(0), stats)
-    return table.read(schema_from=empty)
+    for batch_id, month in enumerate(_received_batches(incoming)):
+        received = (F.col("received_at") >= F.lit(month)) & (F.col("received_at") < F.add_months(F.lit(month), 1).cast("timestamp"))
+        table.merge_batch(incoming.where(received), stats, batch_id)
+    return table.read(_decision_schema(spark, tables_dir, stats))
 
 
 # --- streaming ------------------------------------------------------------------
 
-def _incoming_schema(spark, tables_dir) -> T.StructType:
-    return read_table(spark, tables_dir, INCOMING).schema
+def _incoming(spark, tables_dir) -> DataFrame:
+    """The incoming table as a stream, whether it is a file or a folder of files."""
+    return streams.incoming_stream(spark, streams.table_pattern(table_path(tables_dir, INCOMING)), read_table(spark, tables_dir, INCOMING).schema)
 
 
 def streaming_dedup_redeliveries(spark, tables_dir):
     """The incoming feed as a stream with each record passed on once."""
-    from ..streaming.decisions import drop_redeliveries, incoming_stream, run_append
-
     root = run_folder(spark, "stream-dedup")
-    stream = incoming_stream(spark, tables_dir, _incoming_schema(spark, tables_dir), file_glob=f"{INCOMING}.parquet")
-    run_append(drop_redeliveries(stream), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.schema(_incoming_schema(spark, tables_dir)).parquet(f"{root}/out")
+    stream, table = _incoming(spark, tables_dir), BatchTable(spark, f"{root}/out")
+    streams.run_once_each(stream, table, stream.schema, f"{root}/checkpoint")
+    return table.read(stream.schema).drop("batch")
 
 
 def streaming_decisions(spark, tables_dir):
     """Incoming records decided continuously against frozen history statistics."""
-    from ..streaming.decisions import decide_stream, drop_redeliveries, incoming_stream, run_append
-
     root = run_folder(spark, "stream-decisions")
-    stats = _frozen_stats(spark, tables_dir, root)
-    stream = incoming_stream(spark, tables_dir, _incoming_schema(spark, tables_dir), file_glob=f"{INCOMING}.parquet")
-    decided = decide_stream(drop_redeliveries(stream), stats)
-    run_append(decided, f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    decided = streams.decide_stream(_incoming(spark, tables_dir), _frozen_stats(spark, tables_dir, root))
+    table = BatchTable(spark, f"{root}/out")
+    streams.run_once_each(decided, table, decided.schema, f"{root}/checkpoint")
+    return table.read(decided.schema).drop("batch")
 
 
 def streaming_daily_decision_counts(spark, tables_dir):
     """Running decision counts per application day, correct for late records."""
-    from ..streaming.decisions import VersionedCounts, daily_decision_counts, decide_stream, drop_redeliveries, incoming_stream, run_update
-
     root = run_folder(spark, "stream-daily")
-    stats = _frozen_stats(spark, tables_dir, root)
-    stream = incoming_stream(spark, tables_dir, _incoming_schema(spark, tables_dir), file_glob=f"{INCOMING}.parquet")
-    counts = daily_decision_counts(decide_stream(drop_redeliveries(stream), stats))
-    target = VersionedCounts(spark, f"{root}/counts", ("day", "approval_decision"))
-    run_update(counts, target.write_batch, f"{root}/checkpoint")
-    latest = target.latest()
-    if latest is None:
-        return spark.createDataFrame([], "day DATE, approval_decision STRING, count BIGINT")
-    return latest.select("day", "approval_decision", F.col("count").cast("long"))
+    decided = streams.decide_stream(_incoming(spark, tables_dir), _frozen_stats(spark, tables_dir, root))
+    counts = BatchTable(spark, f"{root}/counts")
+    streams.run_daily_counts(decided, BatchTable(spark, f"{root}/seen"), counts, f"{root}/checkpoint")
+    return streams.total_counts(counts)
 
 
 def streaming_upsert_decisions(spark, tables_dir):
     """A keyed decisions table kept current from the stream, highest revision winning."""
-    from ..streaming.decisions import drop_redeliveries, incoming_stream, run_upsert
-
     root = run_folder(spark, "stream-upsert")
     stats = _frozen_stats(spark, tables_dir, root)
-    stream = incoming_stream(spark, tables_dir, _incoming_schema(spark, tables_dir), file_glob=f"{INCOMING}.parquet")
     table = KeyedDecisionTable(spark, f"{root}/decisions")
-    run_upsert(drop_redeliveries(stream), stats, table, f"{root}/checkpoint")
-    empty = score_records(read_table(spark, tables_dir, INCOMING).limit(0), stats)
-    return table.read(schema_from=empty)
+    streams.run_upsert(_incoming(spark, tables_dir), stats, table, f"{root}/checkpoint")
+    return table.read(_decision_schema(spark, tables_dir, stats))
 
 
-# --- sources and sinks -----------------------------------------------------------
+# --- files ----------------------------------------------------------------------
 
 def read_applications_csv(spark, tables_dir):
     """History written as headed CSV files, read back by header name into its schema."""
@@ -515,7 +510,7 @@ def write_partitioned_by_risk(spark, tables_dir):
     """Enriched rows written as Parquet in one folder per risk category and read back."""
     path = run_folder(spark, "enriched-by-risk")
     files.write_applications(_enriched(spark, tables_dir), path, "parquet", partition_by=["risk_category"])
-    return spark.read.parquet(path).select(*ENRICHED_SCHEMA.fieldNames())
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
 
 
 def write_segment_reports(spark, tables_dir):
@@ -523,7 +518,7 @@ def write_segment_reports(spark, tables_dir):
     from ..plans.portfolio import write_segment_reports as _write
 
     base = run_folder(spark, "reports") + "/portfolio"
-    return _write(_enriched(spark, tables_dir), base)
+    return _write(_scored(spark, tables_dir), base)
 
 
 def write_json_summary_reports(spark, tables_dir):
@@ -531,7 +526,7 @@ def write_json_summary_reports(spark, tables_dir):
     from ..plans.portfolio import write_json_reports
 
     base = run_folder(spark, "json-reports") + "/portfolio"
-    return write_json_reports(_enriched(spark, tables_dir), base)
+    return write_json_reports(_scored(spark, tables_dir), base)
 
 
 def csv_intake_validation(spark, tables_dir):
@@ -541,6 +536,7 @@ def csv_intake_validation(spark, tables_dir):
     classified.write.mode("overwrite").parquet(f"{root}/classified")
     stored = spark.read.parquet(f"{root}/classified")
     intake.rejected_lines(stored).write.mode("overwrite").parquet(f"{root}/quarantine")
+    intake.file_summary(stored).write.mode("overwrite").parquet(f"{root}/counts")
     return intake.valid_rows(stored)
 
 

@@ -105,11 +105,11 @@ def run_portfolio_job(raw: DataFrame, root: str, policy: Policy = DEFAULT_POLICY
 
     enriched_path = f"{root}/enriched"
     files.write_applications(enrich_loans(raw, policy), enriched_path, "parquet", partition_by=["risk_category"])
-    enriched = spark.read.parquet(enriched_path).select(*ENRICHED_SCHEMA.fieldNames())
+    enriched = spark.read.schema(ENRICHED_SCHEMA).parquet(enriched_path)
 
     enr_dup = _store(quality.duplicate_profile(enriched), f"{root}/quality/enriched_duplicates")
     enr_null = _store(quality.null_profile(enriched), f"{root}/quality/enriched_nulls")
-    segments = write_segment_reports(enriched, f"{root}/financial_risk_analysis")
+    segments = write_segment_reports(enriched, f"{root}/segments")
 
     # One tiny aggregate serves the distribution, the KPI row and both breakdowns.
     mix = _store(

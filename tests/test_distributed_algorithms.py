@@ -15,7 +15,8 @@ from lendscope.functions.quantiles import approx_quantiles, exact_quantiles
 from lendscope.functions.ranking import score_discrimination
 from lendscope.operators.analytics import indicator_correlations
 from lendscope.operators.history import applicant_history, latest_revision
-from lendscope.plans.incremental import merge_latest
+from lendscope.plans.incremental import BatchTable, latest_decisions
+from lendscope.workspace import run_folder
 
 
 def brute_quantile(values, p):
@@ -148,11 +149,13 @@ def test_latest_revision_ignores_arrival_order(spark):
 def test_merge_is_split_independent_and_idempotent(spark):
     rows = [(1, 1, 0.1), (2, 1, 0.2), (1, 2, 0.3), (2, 1, 0.2), (3, 3, 0.4), (3, 2, 0.5)]
     df = spark.createDataFrame(rows, "application_id BIGINT, revision INT, risk_score DOUBLE")
-    one = merge_latest(None, df)
-    two = merge_latest(merge_latest(None, spark.createDataFrame(rows[:3], df.schema)), spark.createDataFrame(rows[3:], df.schema))
-    again = merge_latest(two, spark.createDataFrame(rows[3:], df.schema))
+    table = BatchTable(spark, run_folder(spark, "t-merge"))
+    table.write(df.limit(0), 0)
+    for batch in (1, 2, 2):  # the last one is a replay
+        table.write(spark.createDataFrame(rows[:3] if batch == 1 else [*rows[3:], (1, 2, 0.9)], df.schema), batch)
+    # Of equal revisions the one stored first stays.
     expect = [(1, 2, 0.3), (2, 1, 0.2), (3, 3, 0.4)]
-    for out in (one, two, again):
+    for out in (latest_decisions(df.withColumn("batch", F.lit(0))), latest_decisions(table.read(df.schema))):
         assert sorted(tuple(r) for r in out.collect()) == expect
 
 

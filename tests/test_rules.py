@@ -272,3 +272,9 @@ def test_quality_profiles(spark):
     assert {r["null_percent"] for r in null_profile(df.limit(0)).collect()} == {0.0}
     eighth = spark.createDataFrame([(None,)] + [(1,)] * 31, "x INT")
     assert null_profile(eighth).first()["null_percent"] == 3.13
+
+
+def test_outlier_flags_on_any_column(spark):
+    rows = spark.createDataFrame([(0.3 + i / 1000, 50.0 + i % 5) for i in range(60)] + [(9.0, 5000.0)], "DTIRatio double, Income double")
+    assert outliers.outliers_iqr(rows, ("DTIRatio",)).where("DTIRatio_outlier").count() == 1
+    assert outliers.outliers_zscore(rows, "Income").where("Income_outlier").count() == 1

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,3 +134,15 @@ def test_intake_classification(spark):
     assert (summary["lines"], summary["header_lines"], summary["blank_lines"], summary["valid_rows"], summary["invalid_rows"]) == (17, 2, 2, 4, 9)
     assert intake.valid_rows(intake.classify_lines(df)).count() == 4
     assert intake.rejected_lines(intake.classify_lines(df)).count() == 9
+
+
+def test_csv_columns_follow_each_files_header(spark):
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
+    root = run_folder(spark, "t-headers")
+    one = spark.createDataFrame([(1, 100)], schema)
+    one.write.option("header", True).csv(root)
+    one.select("b", "a").write.mode("append").option("header", True).csv(root)
+    assert [tuple(r) for r in files.read_applications(spark, root, "csv", schema).collect()] == [(1, 100)] * 2
+    one.select("a").write.mode("append").option("header", True).csv(root)
+    with pytest.raises(ValueError, match="lack columns"):
+        files.read_applications(spark, root, "csv", schema)

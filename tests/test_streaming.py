@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lendscope.plans.incremental import KeyedDecisionTable, fit_history_statistics, merge_latest, score_records
+from lendscope.plans import jobs
+from lendscope.plans.incremental import BatchTable, KeyedDecisionTable, fit_history_statistics, latest_decisions, score_records
 from lendscope.sources.tables import read_table
 from lendscope.streaming import decisions as st
 from lendscope.workspace import run_folder
@@ -32,69 +33,70 @@ def sorted_rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_decisions_survive_restarts(spark, small_dir):
+def feed(spark, small_dir, name, steps):
     incoming = read_table(spark, small_dir, "incoming_applications")
-    root = run_folder(spark, "t-stream")
+    root = run_folder(spark, name)
     stats = fit_history_statistics(read_table(spark, small_dir, "loan_applications"), f"{root}/stats")
-    land = land_in_steps(spark, incoming, f"{root}/landing")
-    schema = incoming.schema
-    for step in (1, 2):
-        land(step)
+    return incoming, root, stats, land_in_steps(spark, incoming, f"{root}/landing", steps)
+
+
+def test_records_survive_restarts_and_late_files(spark, small_dir):
+    incoming, root, stats, land = feed(spark, small_dir, "t-stream", 4)
+    table = BatchTable(spark, f"{root}/out")
+    schema = score_records(incoming, stats).schema
+
     def run():
-        stream = st.incoming_stream(spark, f"{root}/landing", schema, max_files_per_trigger=1)
-        st.run_append(st.decide_stream(st.drop_redeliveries(stream), stats), f"{root}/out", f"{root}/ckpt")
+        stream = st.incoming_stream(spark, f"{root}/landing", incoming.schema, max_files_per_trigger=1)
+        st.run_once_each(st.decide_stream(stream, stats), table, schema, f"{root}/ckpt")
+
+    land(3)
+    land(4)
     run()
     run()  # a restart with nothing new adds nothing
-    for step in (3, 4):
-        land(step)
+    land(1)  # the oldest records land last
+    land(2)
     run()
-    out = spark.read.parquet(f"{root}/out")
     expected = score_records(incoming.dropDuplicates(KEYS), stats)
-    cols = expected.columns
-    assert out.count() == expected.count() == out.select(*KEYS).distinct().count()
-    assert sorted_rows(out, cols) == sorted_rows(expected, cols)
+    assert sorted_rows(table.read(schema), expected.columns) == sorted_rows(expected, expected.columns)
 
 
-def test_dedup_and_daily_counts(spark, small_dir):
-    incoming = read_table(spark, small_dir, "incoming_applications")
-    root = run_folder(spark, "t-stream2")
-    stats = fit_history_statistics(read_table(spark, small_dir, "loan_applications"), f"{root}/stats")
-    land = land_in_steps(spark, incoming, f"{root}/landing", steps=3)
-    target = st.VersionedCounts(spark, f"{root}/counts", ("day", "approval_decision"))
-    for step in (1, 2, 3):
+def test_daily_counts_include_late_files_and_replays(spark, small_dir):
+    incoming, root, stats, land = feed(spark, small_dir, "t-stream2", 3)
+    seen, counts = BatchTable(spark, f"{root}/seen"), BatchTable(spark, f"{root}/counts")
+    for step in (2, 3, 1):
         land(step)
         stream = st.incoming_stream(spark, f"{root}/landing", incoming.schema, max_files_per_trigger=1)
-        st.run_append(st.drop_redeliveries(stream), f"{root}/dedup", f"{root}/ckpt-dedup")
-        stream = st.incoming_stream(spark, f"{root}/landing", incoming.schema, max_files_per_trigger=1)
-        counts = st.daily_decision_counts(st.decide_stream(st.drop_redeliveries(stream), stats))
-        st.run_update(counts, target.write_batch, f"{root}/ckpt-counts")
-    dedup = spark.read.schema(incoming.schema).parquet(f"{root}/dedup")
-    assert sorted_rows(dedup, incoming.columns) == sorted_rows(incoming.distinct(), incoming.columns)
-    decided = score_records(incoming.dropDuplicates(KEYS), stats)
-    from lendscope.functions.columns import utc_day
-
-    expected = decided.groupBy(utc_day(F.col("applied_at")).alias("day"), "approval_decision").agg(F.count(F.lit(1)).alias("count"))
-    got = target.latest()
-    assert sorted_rows(got, ["day", "approval_decision", "count"]) == sorted_rows(expected, ["day", "approval_decision", "count"])
+        st.run_daily_counts(st.decide_stream(stream, stats), seen, counts, f"{root}/ckpt")
+    columns = ["day", "approval_decision", "count"]
+    expected = st.daily_decision_counts(score_records(incoming.dropDuplicates(KEYS), stats))
+    assert sorted_rows(st.total_counts(counts), columns) == sorted_rows(expected, columns)
 
 
 def test_upsert_is_split_independent_and_replay_safe(spark, small_dir):
-    incoming = read_table(spark, small_dir, "incoming_applications")
-    root = run_folder(spark, "t-upsert")
-    stats = fit_history_statistics(read_table(spark, small_dir, "loan_applications"), f"{root}/stats")
+    incoming, root, stats, _ = feed(spark, small_dir, "t-upsert", 1)
+    schema = score_records(incoming, stats).schema
     months = [r[0] for r in incoming.select(F.date_trunc("month", "received_at")).distinct().orderBy(1).collect()]
-    monthly = KeyedDecisionTable(spark, f"{root}/monthly")
-    for m in months:
-        batch = incoming.where(F.date_trunc("month", "received_at") == F.lit(m))
-        monthly.merge_batch(batch, stats)
-        monthly.merge_batch(batch, stats)  # replay changes nothing
-    whole = KeyedDecisionTable(spark, f"{root}/whole")
-    whole.merge_batch(incoming, stats)
-    cols = whole.read().columns
-    assert sorted_rows(monthly.read(), cols) == sorted_rows(whole.read(), cols)
-    # the keyed table equals the valid records' highest revisions
-    expected = merge_latest(None, score_records(incoming, stats))
-    assert sorted_rows(whole.read(), cols) == sorted_rows(expected, cols)
-    assert spark.read.parquet(f"{root}/whole/quarantine").where(F.col("reason").isNull()).count() == 0
-    # a new handle on the same folder resumes from the last complete snapshot
-    assert KeyedDecisionTable(spark, f"{root}/monthly").version == monthly.version
+    monthly, whole = KeyedDecisionTable(spark, f"{root}/monthly"), KeyedDecisionTable(spark, f"{root}/whole")
+    batches = [incoming.where(F.date_trunc("month", "received_at") == F.lit(m)) for m in months]
+    for i, batch in enumerate(batches):
+        monthly.merge_batch(batch, stats, i)
+    sizes = [spark.read.parquet(t.root).count() for t in (monthly.decisions, monthly.quarantine)]
+    monthly.merge_batch(batches[0], stats, 0)  # a replay changes neither table
+    assert sizes == [spark.read.parquet(t.root).count() for t in (monthly.decisions, monthly.quarantine)]
+    whole.merge_batch(incoming, stats, 0)
+    assert sorted_rows(monthly.read(schema), schema.names) == sorted_rows(whole.read(schema), schema.names)
+    expected = latest_decisions(score_records(incoming, stats).withColumn("batch", F.lit(0)))
+    assert sorted_rows(whole.read(schema), schema.names) == sorted_rows(expected, schema.names)
+
+
+def test_streams_read_tables_stored_as_file_folder_or_empty(spark, small_dir):
+    incoming, history = (read_table(spark, small_dir, t) for t in ("incoming_applications", "loan_applications"))
+    folders, empty = run_folder(spark, "t-folders"), run_folder(spark, "t-empty")
+    for root, rows in ((folders, incoming.repartition(3)), (empty, incoming.limit(0))):
+        rows.write.parquet(f"{root}/incoming_applications.parquet")
+        history.write.parquet(f"{root}/loan_applications.parquet")
+    for job in (jobs.streaming_dedup_redeliveries, jobs.streaming_daily_decision_counts, jobs.streaming_upsert_decisions):
+        from_file = job(spark, small_dir)
+        rows = sorted_rows(from_file, from_file.columns)
+        assert rows and rows == sorted_rows(job(spark, folders), from_file.columns)
+        assert job(spark, empty).isEmpty()
