@@ -11,6 +11,8 @@ import pandas as pd
 def _norm_value(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -47,8 +49,6 @@ def _close(a, b, rel: float) -> bool:
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
         if math.isinf(a) or math.isinf(b):
             return a == b
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
