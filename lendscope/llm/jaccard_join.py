@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
-from lendscope.llm.shared_keys import Owned, shared_keys
+from lendscope.llm.shared_keys import Owned, roughly_shared_keys, shared_keys
 from lendscope.llm.storage import attach, small_batches, stored, text_bytes
 from lendscope.llm.words import SPACE, Words, mixed, slices, utf8
 
@@ -124,17 +124,14 @@ def _shingled(batch: pa.RecordBatch, width: int) -> Iterator[Owned]:
         yield set_names(counts, sets)[counts > 0], counts[counts > 0], sets
 
 
-def _signed(batch: pa.RecordBatch, width: int, similarity: float) -> Iterator[Owned]:
-    for _, counts, sets in shingle_sets(batch.column(1), width):
-        n, keys = signatures(counts, sets, similarity)
-        yield set_names(counts, sets)[n > 0], n[n > 0], keys
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = [np.frombuffer(k.as_buffer(), np.int64) for k in batch.column(1)]
-        nodes = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))], ["node", "signature"])
+def _signed(batch: pa.RecordBatch, similarity: float) -> Iterator[Owned]:
+    """Signatures of stored sets, worked on in slices."""
+    nodes, lists = batch.column(0).to_numpy(), batch.column(2)
+    counts, sets = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy().view(np.uint64)
+    edges = _edges(counts)
+    for a, b in slices(8 * edges):
+        n, keys = signatures(counts[a:b], sets[edges[a] : edges[b]], similarity)
+        yield nodes[a:b][n > 0], n[n > 0], keys
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -225,13 +222,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
     described = stored(rows.mapInArrow(partial(_describe, width=width), "id long, n_shingles long, node long"), "shingles")
     nodes = stored(described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size")), "nodes")
 
-    common = shared_keys(rows, partial(_shingled, width=width), buckets, rough=True).groupBy(F.col("owner").alias("node")).agg(F.sum(F.octet_length("keys") / 4).alias("n"))
+    common = roughly_shared_keys(rows, partial(_shingled, width=width), buckets, with_keys=False).withColumnRenamed("owner", "node")
     likely = stored(common.join(nodes, "node").where(100 * F.col("n") >= percent * F.col("size")).select("id"), "likely")
-    texts = stored(attach(rows, likely, ["id"]).select("id", "body"), "texts")
-    sets = stored(texts.mapInArrow(partial(_sets, width=width), "node long, size long, shingles array<long>"), "sets")
-    shared = shared_keys(texts, partial(_signed, width=width, similarity=percent / 100), buckets)
-    signed = shared.select(F.col("owner").alias("node"), "keys").mapInArrow(_unpack, "node long, signature long")
-    signed = stored(attach(signed, sets.select("node", "size"), ["node"]), "signed")
+    sets = stored(attach(rows, likely, ["id"]).select("id", "body").mapInArrow(partial(_sets, width=width), "node long, size long, shingles array<long>"), "sets")
+    shared = shared_keys(sets, partial(_signed, similarity=percent / 100), buckets)
+    signed = stored(attach(shared.select(F.col("owner").alias("node"), F.col("key").alias("signature")), sets.select("node", "size"), ["node"]), "signed")
 
     alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
     hubs = signed.groupBy("signature").agg(F.min(F.struct("node", "size")).alias("hub"), F.max("node").alias("most")).where("hub.node < most")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.shared_keys import Owned, shared_keys
+from lendscope.llm.shared_keys import Owned, roughly_shared_keys
 from lendscope.llm.storage import attach, small_batches, stored, text_bytes
 from lendscope.llm.words import RollingHash, mixed, slices, utf8
 
@@ -111,7 +111,7 @@ def _repeated_windows(rows: DataFrame, length: int, buckets: int) -> DataFrame:
                 for i, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist()), first):
                     if b - a < length:
                         continue
-                    known = np.sort(np.concatenate([np.frombuffer(k.as_buffer(), np.uint32) for k in keys[i].values]))
+                    known = np.sort(np.frombuffer(keys[i].as_buffer(), np.uint32))
                     anchor = least[a : b - length + 1]
                     upper = (anchor >> np.uint64(32)).astype(np.uint32)
                     at = np.flatnonzero(known[np.minimum(np.searchsorted(known, upper), len(known) - 1)] == upper)
@@ -188,8 +188,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     copies = stored(digests.join(firsts, "digest").where("id > first").select("id", F.lit(True).alias("whole")), "copies")
     originals = attach(rows, copies.select("id"), ["id"], "left_anti")
 
-    shared = shared_keys(originals, lambda batch: _anchors(batch, length), buckets, rough=True)
-    anchors = stored(shared.groupBy(F.col("owner").alias("id")).agg(F.collect_list("keys").alias("keys")), "anchors")
+    anchors = stored(roughly_shared_keys(originals, lambda batch: _anchors(batch, length), buckets).select(F.col("owner").alias("id"), "keys"), "anchors")
     # Only documents that share anything move to meet their lists.
     sharing = attach(originals, anchors.select("id"), ["id"])
     repeated = _repeated_windows(attach(sharing, anchors, ["id"], most=LISTS).select("id", "body", "keys"), length, buckets)

@@ -5,7 +5,9 @@ several owners of one task share are settled there; only one representative then
 other tasks.  So a key that a third of all owners have reaches its bucket once per task.
 
 A rough search sends and returns only the upper half of each key.  It never misses a shared key,
-but of 4 million keys in a bucket it takes one in a thousand for shared that isn't.
+but of 4 million keys in a bucket it takes one in a thousand for shared that isn't.  Its answers
+travel packed too, a row per bucket and group of owners, so their number doesn't depend on how
+many buckets an owner's keys are dealt over.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 #: Keys that a task gathers before it sends them on.
 FLUSH_KEYS = 1_000_000
 PACKED = "bucket int, kind int, owners binary, counts binary, keys binary"
+ANSWERS = "part int, owners binary, counts binary, keys binary"
 ASK, TELL, SETTLED = range(3)
 
 #: Owners, how many keys each has, and all keys in turn, distinct within an owner.
@@ -27,9 +30,9 @@ Owned = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _row(bucket: int, kind: int, owners: np.ndarray, of: np.ndarray, keys: np.ndarray) -> tuple:
     """``of`` is the place of each key's owner, ascending."""
-    counts = np.bincount(of, minlength=len(owners)).astype(np.int32)
-    has = counts > 0
-    return bucket, kind, owners[has].astype(np.int64).tobytes(), counts[has].tobytes(), keys.tobytes()
+    begins = np.flatnonzero(np.diff(of, prepend=-1))
+    counts = np.diff(begins, append=len(of)).astype(np.int32)
+    return bucket, kind, owners[of[begins]].astype(np.int64).tobytes(), counts.tobytes(), keys.tobytes()
 
 
 def _joined(owned: list[Owned]) -> Owned:
@@ -76,21 +79,13 @@ def _rows(owned: list[Owned], buckets: int, rough: bool = False) -> list[tuple]:
     return rows
 
 
-def _answers(owners: np.ndarray, of: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    edges = np.searchsorted(of, np.arange(len(owners) + 1))
-    for owner, a, b in zip(owners.tolist(), edges, edges[1:]):
-        if a < b:
-            yield owner, keys[a:b].tobytes()
-
-
-def _settle(table: pa.Table, rough: bool = False) -> pa.Table:
-    """Find which asked keys of one bucket have another owner.
+def _settled(table: pa.Table, kept: type) -> Iterator[Owned]:
+    """Owners, the place of each key's owner, and the keys of one bucket that have another owner.
 
     An owner that several tasks sent may count once: what a task didn't ask for was settled there.
     """
     asked: list[Owned] = []
-    kept = np.uint32 if rough else np.uint64
-    told, out = [np.zeros(0, kept)], []
+    told = [np.zeros(0, kept)]
     for kind, owners, counts, keys in zip(table["kind"].to_pylist(), *(table[c] for c in ("owners", "counts", "keys"))):
         block = (np.frombuffer(owners.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int32), np.frombuffer(keys.as_buffer(), kept))
         if kind == ASK:
@@ -98,25 +93,51 @@ def _settle(table: pa.Table, rough: bool = False) -> pa.Table:
         elif kind == TELL:
             told.append(block[2])
         else:
-            out += _answers(*_joined([block]))
+            yield _joined([block])
     if asked:
         owners, of, keys = _joined(asked)
         ordered = np.sort(keys)
-        shared = np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], *told])
-        shared = np.unique(shared)
+        shared = np.unique(np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], *told]))
         if len(shared):
             wanted = shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys
-            out += _answers(owners, of[wanted], keys[wanted])
-    owner, found = zip(*out) if out else ((), ())
-    return pa.table({"owner": pa.array(owner, pa.int64()), "keys": pa.array(found, pa.binary())})
-
-
-def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Owned]], buckets: int, rough: bool = False) -> DataFrame:
-    """For each owner the keys that another owner has too, in one or more rows of packed uint64 (uint32 if rough).
-
-    Choose ``buckets`` so that one bucket's keys, 8 bytes each, fit a worker several times over.
-    """
-
+            yield owners, of[wanted], keys[wanted]
+
+
+def _pairs(table: pa.Table) -> pa.Table:
+    found = [(owners[of], keys) for owners, of, keys in _settled(table, np.uint64)]
+    owner, key = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    return pa.table({"owner": owner.astype(np.int64), "key": key.view(np.int64)})
+
+
+def _by_owner(table: pa.Table, parts: int, with_keys: bool) -> pa.Table:
+    """The answers of one bucket, a row for each of ``parts`` groups of owners."""
+    rows = []
+    for owners, of, keys in _settled(table, np.uint32):
+        order, edges = _sorted_by(owners[of] % parts, parts)
+        for part, (a, b) in enumerate(zip(edges, edges[1:])):
+            if a < b:
+                at = order[a:b]
+                part, _, *packed = _row(part, SETTLED, owners, of[at], keys[at] if with_keys else keys[:0])
+                rows.append((part, *packed))
+    part, *packed = zip(*rows) if rows else [()] * 4
+    return pa.table([pa.array(part, pa.int32()), *(pa.array(x, pa.binary()) for x in packed)], ["part", "owners", "counts", "keys"])
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """All answers to each owner of one group."""
+    joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+    owners, counts, keys = joined("owners", np.int64), joined("counts", np.int32), joined("keys", np.uint32)
+    owner, place = np.unique(owners, return_inverse=True)
+    n = np.bincount(place, counts, len(owner)).astype(np.int64)
+    packed = pa.nulls(len(owner), pa.binary())
+    if len(keys):
+        keys = keys[np.argsort(np.repeat(place, counts), kind="stable")]
+        edges = np.concatenate([[0], np.cumsum(4 * n)]).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(edges), pa.py_buffer(keys)])
+    return pa.table({"owner": owner, "n": n, "keys": packed})
+
+
+def _sent(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Owned]], buckets: int, rough: bool) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Owned] = []
         n = 0
@@ -135,7 +156,20 @@ def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Ow
         kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "kind", "owners", "counts", "keys"])
 
-    def settle(table: pa.Table) -> pa.Table:
-        return _settle(table, rough)
+    return rows.mapInArrow(send, PACKED)
 
-    return rows.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(settle, "owner long, keys binary")
+
+def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Owned]], buckets: int) -> DataFrame:
+    """Each owner and key that another owner has too; a pair may come more than once.
+
+    Choose ``buckets`` so that one bucket's keys, 8 bytes each, fit a worker several times over.
+    """
+    return _sent(rows, keys_of, buckets, rough=False).groupBy("bucket").applyInArrow(_pairs, "owner long, key long")
+
+
+def roughly_shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Owned]], buckets: int, with_keys: bool = True) -> DataFrame:
+    """One row per owner that shares keys: their number ``n``, and their upper halves as packed
+    uint32 ``keys`` (null unless ``with_keys``).  Keys of an owner in several tasks may count repeatedly.
+    """
+    answers = _sent(rows, keys_of, buckets, rough=True).groupBy("bucket").applyInArrow(lambda table: _by_owner(table, buckets, with_keys), ANSWERS)
+    return answers.groupBy("part").applyInArrow(_gathered, "owner long, n long, keys binary")
