@@ -70,11 +70,13 @@ def set_names(counts: np.ndarray, sets: np.ndarray) -> np.ndarray:
     return mixed(sums[edges[1:]] - sums[edges[:-1]] + counts.astype(np.uint64) * _ODD[21]).view(np.int64)
 
 
-def signatures(counts: np.ndarray, sets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The number of signatures of each set, and all signatures in turn."""
+def signatures(counts: np.ndarray, sets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of signatures of each set, all signatures in turn, and how many of its own a set
+    shares at least with any set that is similar enough."""
     differ = lambda n: np.floor(n * (1 - similarity) / similarity + 1e-9).astype(np.int64)
     level = np.frexp(np.maximum(counts, 1))[1].astype(np.int64)  # sizes from 2 ** (level - 1) up to 2 ** level - 1
     owners, found = [], []
+    needed = np.full(len(counts), np.iinfo(np.int64).max)
     of = np.repeat(np.arange(len(counts)), counts)
     for below in (0, 1):
         band = level - below
@@ -102,14 +104,15 @@ def signatures(counts: np.ndarray, sets: np.ndarray, similarity: float) -> tuple
         most = differ(counts)
         sure = np.where(most <= solid, 3 * solid - 2 * most, 2 * solid - most)
         weak = here & (sure < 1)
+        needed[here] = np.minimum(needed, np.maximum(sure, 1))[here]
         single = weak[element_of]
         found.append(mixed(elements[single] + band[element_of[single]].astype(np.uint64) * _ODD[40]))
         owners.append(element_of[single])
     if not owners:
-        return np.zeros(len(counts), np.int64), np.zeros(0, np.uint64)
+        return np.zeros(len(counts), np.int64), np.zeros(0, np.uint64), needed
     owner, keys = np.concatenate(owners), np.concatenate(found)
     order = np.argsort(owner, kind="stable")
-    return np.bincount(owner, minlength=len(counts)), keys[order]
+    return np.bincount(owner, minlength=len(counts)), keys[order], needed
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -130,15 +133,22 @@ def _signed(batch: pa.RecordBatch, similarity: float) -> Iterator[Owned]:
     counts, sets = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy().view(np.uint64)
     edges = _edges(counts)
     for a, b in slices(8 * edges):
-        n, keys = signatures(counts[a:b], sets[edges[a] : edges[b]], similarity)
+        n, keys, _ = signatures(counts[a:b], sets[edges[a] : edges[b]], similarity)
         yield nodes[a:b][n > 0], n[n > 0], keys
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int, similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, counts, sets in shingle_sets(batch.column(1), width):
             lists = pa.ListArray.from_arrays(pa.array(_edges(counts).astype(np.int32)), pa.array(sets.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(set_names(counts, sets)), pa.array(counts.astype(np.int64)), lists], ["node", "size", "shingles"])
+            needed = signatures(counts, sets, similarity)[2]
+            yield pa.RecordBatch.from_arrays([pa.array(set_names(counts, sets)), pa.array(counts.astype(np.int64)), lists, pa.array(needed)], ["node", "size", "shingles", "needed"])
+
+
+def _with_enough(signed: DataFrame) -> DataFrame:
+    """Rows of nodes that still share as many signatures as similar sets must."""
+    enough = signed.groupBy("node").agg(F.count("*").alias("n"), F.first("needed").alias("least")).where("n >= least").select("node")
+    return signed.join(enough, "node", "left_semi")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -224,9 +234,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
 
     common = roughly_shared_keys(rows, partial(_shingled, width=width), buckets, with_keys=False).withColumnRenamed("owner", "node")
     likely = stored(common.join(nodes, "node").where(100 * F.col("n") >= percent * F.col("size")).select("id"), "likely")
-    sets = stored(attach(rows, likely, ["id"]).select("id", "body").mapInArrow(partial(_sets, width=width), "node long, size long, shingles array<long>"), "sets")
+    sets = stored(attach(rows, likely, ["id"]).select("id", "body").mapInArrow(partial(_sets, width=width, similarity=percent / 100), "node long, size long, shingles array<long>, needed long"), "sets")
     shared = shared_keys(sets, partial(_signed, similarity=percent / 100), buckets)
-    signed = stored(attach(shared.select(F.col("owner").alias("node"), F.col("key").alias("signature")), sets.select("node", "size"), ["node"]), "signed")
+    shared = shared.select(F.col("owner").alias("node"), F.col("key").alias("signature"))
+    signed = stored(_with_enough(attach(shared, sets.select("node", "size", "needed"), ["node"])), "signed")
 
     alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
     hubs = signed.groupBy("signature").agg(F.min(F.struct("node", "size")).alias("hub"), F.max("node").alias("most")).where("hub.node < most")
@@ -237,7 +248,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
 
     placed = signed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     apart = placed.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("signature")
-    placed = stored(placed.join(apart, "signature"), "apart")
+    placed = stored(_with_enough(placed.join(apart, "signature")), "apart")
     second = stored(_links_between(placed.select("signature", "node", "label"), sets, percent), "links")
     if not second.isEmpty():
         labels = connected_components(first.union(second))
