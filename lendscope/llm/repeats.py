@@ -28,6 +28,8 @@ BUCKET_BYTES = 32_000_000
 FLUSH_WINDOWS = 500_000
 #: Rows with lists of names or spans that may be sent to every executor.
 LISTS = 20_000
+#: Digests of repeated texts that may be, so that a large group of copies needn't meet in one task.
+DIGESTS = 100_000
 
 
 def _least(names: np.ndarray, width: int) -> np.ndarray:
@@ -185,7 +187,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     # A copy of an earlier text is cut whole, and adds no string that the earlier one hasn't.
     digests = stored(rows.select("id", F.sha2("body", 256).alias("digest")), "digests")
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = stored(digests.join(firsts, "digest").where("id > first").select("id", F.lit(True).alias("whole")), "copies")
+    copies = stored(attach(digests, stored(firsts, "firsts"), ["digest"], most=DIGESTS).where("id > first").select("id", F.lit(True).alias("whole")), "copies")
     originals = attach(rows, copies.select("id"), ["id"], "left_anti")
 
     anchors = stored(roughly_shared_keys(originals, lambda batch: _anchors(batch, length), buckets).select(F.col("owner").alias("id"), "keys"), "anchors")
