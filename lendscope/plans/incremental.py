@@ -65,6 +65,11 @@ def incremental_scoring(incoming: DataFrame, stats: DataFrame, policy: Policy =
     return score_records(latest_revision(incoming), stats, policy)
 
 
+def decide_latest(incoming: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The rows of :func:`incremental_scoring` with all columns of the cleaned record."""
+    return decide_with(clean_loans(as_double_amounts(latest_revision(incoming)), require_label=False), stats, policy)
+
+
 class BatchTable:
     """A table written one batch at a time, each in a folder of its own.
 

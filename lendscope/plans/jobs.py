@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ranking import score_discrimination as _discrimination
-from ..operators import analytics, cleaning, features, history, outliers, policies, quality, reports, scoring, statistics
+from ..operators import analytics, cleaning, features, history, monitoring, outliers, policies, quality, reports, scoring, statistics
 from ..operators import decisions as decide_ops
 from ..operators import modeling
 from ..plans.enrich import enrich_loans as _enrich
-from ..plans.incremental import BatchTable, KeyedDecisionTable, fit_history_statistics, score_records
+from ..plans.incremental import BatchTable, KeyedDecisionTable, decide_latest, fit_history_statistics, score_records
 from ..plans.incremental import incremental_scoring as _incremental
 from ..schema import ENRICHED_SCHEMA, HISTORY_SCHEMA
 from ..sources import files, intake
@@ -422,6 +422,51 @@ def upsert_latest_decisions(spark, tables_dir):
     return table.read(_decision_schema(spark, tables_dir, stats))
 
 
+# --- monitoring -----------------------------------------------------------------
+
+def _decided_new(spark, tables_dir) -> DataFrame:
+    """Latest new applications, decided against the bounds of the cleaned history."""
+    return decide_latest(read_table(spark, tables_dir, INCOMING), statistics.moments_wide(_clean(spark, tables_dir)))
+
+
+def outliers_any_column(spark, tables_dir):
+    """Every outlying value of every numeric column, by both outlier methods, for data review."""
+    return monitoring.outlying_values(_clean(spark, tables_dir))
+
+
+def decision_reasons(spark, tables_dir):
+    """Why each new application wasn't approved: the features that raised its score most."""
+    return monitoring.decision_reasons(_decided_new(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def applicant_exposure(spark, tables_dir):
+    """Requested amounts per applicant over open and decided applications, for concentration limits."""
+    incoming = history.latest_revision(read_table(spark, tables_dir, INCOMING))
+    return monitoring.applicant_exposure(incoming, cleaning.one_per_key(_history(spark, tables_dir), "application_id"))
+
+
+def expected_default_amount(spark, tables_dir):
+    """Expected defaults and money at risk among new applications, per risk category and channel."""
+    return monitoring.expected_default_amount(_decided_new(spark, tables_dir), _scored(spark, tables_dir), read_table(spark, tables_dir, BROKERS))
+
+
+def broker_decision_drift(spark, tables_dir):
+    """Each broker's decision mix on new applications against its history, the largest moves flagged."""
+    return monitoring.broker_decision_drift(_scored(spark, tables_dir), _decided_new(spark, tables_dir))
+
+
+def score_drift_by_segment(spark, tables_dir):
+    """Monthly stability of the score per risk category and channel, to see which segment drifts first."""
+    past = _stored_enriched(spark, tables_dir, ["broker_id", "risk_score", "risk_category"])
+    return monitoring.score_drift_by_segment(past, _decided_new(spark, tables_dir), read_table(spark, tables_dir, BROKERS))
+
+
+def decision_accuracy_by_policy(spark, tables_dir):
+    """Observed default rates of what each valid policy would approve and reject."""
+    rates = policy_default_rates(spark, tables_dir)
+    return rates.drop(*(c for c in rates.columns if c.startswith("manual_review")))
+
+
 # --- streaming ------------------------------------------------------------------
 
 def _incoming(spark, tables_dir) -> DataFrame:

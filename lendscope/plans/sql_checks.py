@@ -739,7 +739,119 @@ FROM hs JOIN ns USING (bucket)
 """
 )
 
+_NUMERIC = ("Age", "Income", "LoanAmount", "CreditScore", "MonthsEmployed", "NumCreditLines", "InterestRate", "LoanTerm", "DTIRatio")
+_LONG = " UNION ALL ".join(f"SELECT application_id, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM clean WHERE {c} IS NOT NULL" for c in _NUMERIC)
+
+OUTLIERS_ANY_COLUMN_SQL = f"""
+WITH {CLEAN_CTE}, long AS ({_LONG}),
+ranked AS (SELECT column_name, value, count(*) OVER (PARTITION BY column_name ORDER BY value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+                  count(*) OVER (PARTITION BY column_name) AS n FROM long),
+q AS (SELECT column_name, min(value) FILTER (WHERE 4 * le >= n) AS q1, min(value) FILTER (WHERE 4 * le >= 3 * n) AS q3 FROM ranked GROUP BY 1),
+m AS (SELECT column_name, avg(value) AS mean, stddev_samp(value) AS sd FROM long GROUP BY 1)
+SELECT application_id, column_name, 'iqr' AS method, value FROM long JOIN q USING (column_name)
+WHERE value < q1 - 1.5e0 * (q3 - q1) OR value > q3 + 1.5e0 * (q3 - q1)
+UNION ALL
+SELECT application_id, column_name, 'zscore', value FROM long JOIN m USING (column_name) WHERE sd > 0 AND abs(value - mean) / sd > 3
+"""
+
+_NEW_AND_HISTORY = f"{ENRICH_CTE}, latest AS ({LATEST_REVISION_SQL}), {_incoming_sql('latest')}"
+_CHANNEL = "CASE WHEN {t}.broker_id IS NULL THEN 'direct' WHEN b.broker_id IS NULL THEN 'unknown' ELSE b.channel END AS channel"
+
+
+def _excess(place: int, feature: str, key: str, weight: str) -> str:
+    part = f"({{x}} - {key}_lo) / ({key}_hi - {key}_lo) * {weight}"
+    usual = f"(SELECT avg({part.format(x=feature)}) FROM clean, bounds)"
+    return (
+        f"SELECT application_id, approval_decision, {place} AS place, '{feature}' AS feature, "
+        f"{_round(part.format(x=feature) + ' - ' + usual, 6)} AS excess FROM inc_decided, bounds "
+        f"WHERE approval_decision <> 'APPROVE' AND risk_score IS NOT NULL AND {key}_lo <> {key}_hi"
+    )
+
+
+_EXCESSES = " UNION ALL ".join(
+    _excess(i, *x)
+    for i, x in enumerate((("Income", "inc", "-0.1e0"), ("LoanAmount", "amt", "0.15e0"), ("CreditScore", "cs", "-0.3e0"), ("InterestRate", "ir", "0.2e0"), ("DTIRatio", "dti", "0.25e0")))
+)
+
+DECISION_REASONS_SQL = f"""
+{_NEW_AND_HISTORY}, parts AS ({_EXCESSES})
+SELECT application_id, CAST(row_number() OVER (PARTITION BY application_id ORDER BY excess DESC, place) AS INTEGER) AS position, approval_decision, feature, excess
+FROM parts WHERE excess > 0
+UNION ALL
+SELECT application_id, 1, approval_decision, 'DTIRatio', NULL FROM inc_decided WHERE risk_score IS NULL
+"""
+
+APPLICANT_EXPOSURE_SQL = f"""
+WITH latest AS ({LATEST_REVISION_SQL}),
+r AS (SELECT applicant_id, 1 AS o, CAST(LoanAmount AS DOUBLE) AS a FROM latest
+      UNION ALL SELECT applicant_id, 0, LoanAmount FROM (SELECT DISTINCT application_id, applicant_id, LoanAmount FROM loan_applications)),
+u AS (SELECT applicant_id, o, CASE WHEN isfinite(a) AND a > 0 THEN a ELSE 0e0 END AS a FROM r),
+g AS (SELECT applicant_id, sum(o) AS n_open, sum(a * o) AS a_open, sum(1 - o) AS n_decided, sum(a * (1 - o)) AS a_decided FROM u GROUP BY 1)
+SELECT applicant_id, n_open AS open_applications, a_open AS open_amount, n_decided AS decided_applications, a_decided AS decided_amount,
+       a_open + a_decided AS total_amount, (a_open + a_decided) / NULLIF(sum(a_open + a_decided) OVER (), 0) AS share_of_total
+FROM g
+"""
+
+EXPECTED_DEFAULT_AMOUNT_SQL = f"""
+{_NEW_AND_HISTORY},
+rates AS (SELECT {_BUCKET} AS band, avg("Default") AS rate FROM enriched GROUP BY 1),
+n AS (SELECT d.*, {_BUCKET} AS band, {_CHANNEL.format(t='d')} FROM inc_decided d LEFT JOIN brokers b USING (broker_id)),
+x AS (SELECT n.*, COALESCE(rate, (SELECT avg("Default") FROM enriched)) AS r FROM n LEFT JOIN rates ON n.band IS NOT DISTINCT FROM rates.band)
+SELECT risk_category, channel, count(*) AS applications, sum(LoanAmount) AS requested_amount, sum(r) AS expected_defaults, sum(r * LoanAmount) AS expected_default_amount
+FROM x GROUP BY 1, 2
+"""
+
+BROKER_DECISION_DRIFT_SQL = f"""
+{_NEW_AND_HISTORY},
+r AS (SELECT broker_id, approval_decision AS d, 1 AS h, 0 AS n FROM enriched WHERE broker_id IS NOT NULL
+      UNION ALL SELECT broker_id, approval_decision, 0, 1 FROM inc_out WHERE broker_id IS NOT NULL),
+t AS (SELECT broker_id, CAST(sum(h) AS BIGINT) AS hc, CAST(sum(n) AS BIGINT) AS nc FROM r GROUP BY 1),
+s AS (SELECT broker_id, d, sum(h) / NULLIF(any_value(hc), 0) AS hs, sum(n) / NULLIF(any_value(nc), 0) AS ns FROM r JOIN t USING (broker_id) GROUP BY 1, 2),
+m AS (SELECT broker_id, CASE WHEN any_value(hc) > 0 AND any_value(nc) > 0 THEN round(sum(abs(hs - ns)) / 2, 6) END AS shift,
+             CASE WHEN any_value(hc) > 0 THEN COALESCE(max(hs) FILTER (WHERE d = 'APPROVE'), 0) END AS ha,
+             CASE WHEN any_value(nc) > 0 THEN COALESCE(max(ns) FILTER (WHERE d = 'APPROVE'), 0) END AS na
+      FROM s JOIN t USING (broker_id) GROUP BY 1),
+top AS (SELECT broker_id FROM m JOIN t USING (broker_id) WHERE hc >= 100 AND nc >= 100 AND shift > 0 ORDER BY shift DESC, broker_id LIMIT 20)
+SELECT broker_id, hc AS history_count, nc AS new_count, {_round('100 * ha', 2)} AS history_approval_rate, {_round('100 * na', 2)} AS new_approval_rate,
+       shift AS mix_shift, broker_id IN (SELECT broker_id FROM top) AS flagged
+FROM t JOIN m USING (broker_id)
+"""
+
+_SHARE_GAPS = " + ".join(
+    "(greatest(n{k} / new_count, 0.0001e0) - greatest(h{k} / history_count, 0.0001e0)) * ln(greatest(n{k} / new_count, 0.0001e0) / greatest(h{k} / history_count, 0.0001e0))".format(k=k)
+    for k in range(10)
+)
+_CUT_COUNT = "(SELECT count(*) FROM cuts c WHERE c.risk_category = x.risk_category AND c.channel = x.channel AND c.cut < x.risk_score)"
+
+SCORE_DRIFT_BY_SEGMENT_SQL = f"""
+{_NEW_AND_HISTORY},
+h AS (SELECT e.risk_score, e.risk_category, {_CHANNEL.format(t='e')} FROM enriched e LEFT JOIN brokers b USING (broker_id) WHERE risk_score IS NOT NULL),
+w AS (SELECT i.risk_score, i.risk_category, CAST(date_trunc('month', timezone('UTC', applied_at)) AS DATE) AS month, {_CHANNEL.format(t='i')}
+      FROM inc_out i LEFT JOIN brokers b USING (broker_id) WHERE risk_score IS NOT NULL),
+ranked AS (SELECT *, count(*) OVER (PARTITION BY risk_category, channel ORDER BY risk_score RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+                  count(*) OVER (PARTITION BY risk_category, channel) AS n FROM h),
+cuts AS (SELECT risk_category, channel, k, min(risk_score) AS cut FROM ranked, range(1, 10) t(k) WHERE 10 * le >= k * n GROUP BY 1, 2, 3),
+hb AS (SELECT risk_category, channel, {_CUT_COUNT} AS band FROM h x),
+wb AS (SELECT month, risk_category, channel, {_CUT_COUNT} AS band FROM w x),
+hg AS (SELECT risk_category, channel, count(*) AS history_count, {', '.join(f'count(*) FILTER (WHERE band = {k}) AS h{k}' for k in range(10))} FROM hb GROUP BY 1, 2),
+wg AS (SELECT month, risk_category, channel, count(*) AS new_count, {', '.join(f'count(*) FILTER (WHERE band = {k}) AS n{k}' for k in range(10))} FROM wb GROUP BY 1, 2, 3)
+SELECT month, risk_category, channel, new_count, COALESCE(history_count, 0) AS history_count, CASE WHEN history_count > 0 THEN {_SHARE_GAPS} END AS psi
+FROM wg LEFT JOIN hg USING (risk_category, channel)
+"""
+
+DECISION_ACCURACY_BY_POLICY_SQL = f"""
+SELECT policy_id, policy_name, version, approved_count, approved_defaults, approved_default_rate, rejected_count, rejected_defaults, rejected_default_rate
+FROM ({POLICY_DEFAULT_RATES_SQL})
+"""
+
 SQL_BY_QUERY: dict[str, str] = {
+    "outliers_any_column": OUTLIERS_ANY_COLUMN_SQL,
+    "decision_reasons": DECISION_REASONS_SQL,
+    "applicant_exposure": APPLICANT_EXPOSURE_SQL,
+    "expected_default_amount": EXPECTED_DEFAULT_AMOUNT_SQL,
+    "broker_decision_drift": BROKER_DECISION_DRIFT_SQL,
+    "score_drift_by_segment": SCORE_DRIFT_BY_SEGMENT_SQL,
+    "decision_accuracy_by_policy": DECISION_ACCURACY_BY_POLICY_SQL,
     "clean_loans": CLEAN_LOANS_SQL,
     "drop_missing_required": DROP_MISSING_REQUIRED_SQL,
     "filter_valid_ranges": FILTER_VALID_RANGES_SQL,

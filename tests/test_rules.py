@@ -278,3 +278,15 @@ def test_outlier_flags_on_any_column(spark):
     rows = spark.createDataFrame([(0.3 + i / 1000, 50.0 + i % 5) for i in range(60)] + [(9.0, 5000.0)], "DTIRatio double, Income double")
     assert outliers.outliers_iqr(rows, ("DTIRatio",)).where("DTIRatio_outlier").count() == 1
     assert outliers.outliers_zscore(rows, "Income").where("Income_outlier").count() == 1
+
+
+def test_outlying_values_of_chosen_columns(spark):
+    from lendscope.operators.monitoring import outlying_values
+
+    rows = [(i, 0.3 + i % 3 / 100, 7) for i in range(40)] + [(40, 9.0, 7), (41, None, None)]
+    loans = spark.createDataFrame(rows, "application_id LONG, DTIRatio DOUBLE, Age INT")
+    found = outlying_values(loans, ["DTIRatio", "Age"]).collect()
+    assert sorted(tuple(r) for r in found) == [(40, "DTIRatio", "iqr", 9.0), (40, "DTIRatio", "zscore", 9.0)]
+    assert [r["method"] for r in outlying_values(loans, ["DTIRatio"], ["zscore"]).collect()] == ["zscore"]
+    with pytest.raises(ValueError):
+        outlying_values(loans, ["Age"], ["mad"])
