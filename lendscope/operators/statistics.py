@@ -80,7 +80,7 @@ LONG_ORDER = (
 
 
 def statistics_long(wide: DataFrame) -> DataFrame:
-    """The statistics row as (stat, feature, value) rows, 19 in all."""
+    """The statistics row as (stat, feature, value) rows, 21 in all."""
     return wide.select(
         F.explode(
             F.array(*[F.struct(F.lit(s).alias("stat"), F.lit(f).alias("feature"), F.col(stat_col(s, f)).cast("double").alias("value")) for s, f in LONG_ORDER])
