@@ -41,6 +41,12 @@ CHECKED = [
     "write_partitioned_by_risk",
     "streaming_decisions",
     "streaming_daily_decision_counts",
+    "outliers_any_column",
+    "decision_reasons",
+    "applicant_exposure",
+    "expected_default_amount",
+    "broker_decision_drift",
+    "score_drift_by_segment",
 ]
 
 
