@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.storage import numbered, small_batches, stored
-from lendscope.llm.tokens import encoder, share_ranks
+from lendscope.llm.tokens import share_ranks, text_encoder
 
 SLOTS = "length long, first_rank long, next_rank long, first_sequence long, each long, first_offset long"
 
@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, size: int = 2048, end_id: int = 0, ranks: str
     shared = share_ranks(docs.sparkSession, ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode_ordinary
+        encode = text_encoder(*shared.value)
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0), batch.column(1)):

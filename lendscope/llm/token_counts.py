@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendscope.llm.storage import small_batches
-from lendscope.llm.tokens import encoder, share_ranks, token_bytes
+from lendscope.llm.tokens import share_ranks, text_encoder, token_bytes
 
 
 def attribute(token_edges: np.ndarray, section_edges: np.ndarray, rule: str) -> np.ndarray:
@@ -49,7 +49,7 @@ def section_tokens(docs: DataFrame, rule: str = "start", ranks: str | None = Non
     shared = share_ranks(docs.sparkSession, ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sizes = encoder(shared.value).encode_ordinary, token_bytes(shared.value)
+        encode, sizes = text_encoder(*shared.value), token_bytes(*shared.value)
         for batch in batches:
             which, section, first, length, tokens = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from lendscope.llm import exact_dedup, jaccard_join, mixing, packing, repeats, sharding, token_counts, tokens
 
@@ -30,6 +32,24 @@ def test_pieces_are_the_tokens_and_fill_sequences(spark, docs, texts):
     assert packing.pack(packing.token_pieces(docs.limit(0))).isEmpty()
 
 
+def test_ids_equal_those_of_the_tokenizers_library(spark):
+    # Made-up texts with an added token or a very long run of white space.
+    end = "<|endoftext|>"
+    odd = [f"one{end}two", end, f" {end}{end} a ", " " * 1_000_100, "a b" + "\n" * 1_000_100 + "c  d", " " * 200_000 + end + "\t" * 100_000 + " e"]
+    path = tokens.default_ranks()
+    library = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    expected = {i: library.encode(t).ids for i, t in enumerate(odd)}
+    encode = tokens.text_encoder(open(path, "rb").read(), tokens.added_tokens(path))
+    assert {i: encode(t) for i, t in enumerate(odd)} == expected
+    table = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
+    pieces = packing.token_pieces(table, size=1 << 30).collect()
+    assert {r["doc_id"]: (r["length"], r["ids_crc32"]) for r in pieces} == {i: (len(x) + 1, zlib.crc32(np.array([*x, 0], "<u4"))) for i, x in expected.items()}
+    counts = Counter()
+    for r in token_counts.section_tokens(table.where("doc_id < 4")).collect():
+        counts[r["doc_id"]] += r["n_tokens"]
+    assert counts == {i: len(expected[i]) for i in range(4)}
+
+
 def test_mix_meets_targets(docs, texts):
     rows = mixing.mix(docs).collect()
     sizes = {i: len(re.findall(mixing.WORD, t)) for i, t in texts.items()}
