@@ -3,21 +3,24 @@
 Each document gets a rate, its expected number of copies.  Rates start at 1 and are tilted
 exponentially in the document's size, the least change (in relative entropy, within 0 and
 ``cap``) that gives each source its target.  The tilt solves the convex dual of that problem by
-Newton steps.  Rates are then rounded into whole copies.
+Newton steps.  Rates are then rounded into whole copies, from the longest documents to the
+shortest; what rounding adds or leaves is made up for by the shorter ones.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.storage import stored
+from lendscope.llm.storage import attach, numbered, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Steps of the priority scale in which extra copies are handed out.
+#: Parts in which documents of one source and size are ranked.
 STEPS = 256
+#: The tilt is solved again once rounding is off by this share of what is left of the target.
+DRIFT = 0.01
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, cap: float) -> DataFrame:
@@ -65,12 +68,37 @@ def balance(sizes: np.ndarray, counts: np.ndarray, target: float, cap: float) ->
     return float(tilt)
 
 
-def _rate(tilt: Column, size: Column, mean: Column, cap: float) -> Column:
-    return F.when(size == 0, 0.0).otherwise(F.lit(cap) / (1 + (cap - 1) * F.exp(-tilt * size / mean)))
+def rates(sizes: np.ndarray, counts: np.ndarray, target: float, cap: float) -> np.ndarray:
+    """Expected copies of a document of each size."""
+    x = sizes / ((sizes * counts).sum() / counts.sum())
+    return cap / (1 + (cap - 1) * np.exp(np.clip(-balance(sizes, counts, target, cap) * x, -700, 700)))
+
+
+def whole_copies(sizes: np.ndarray, counts: np.ndarray, draws: np.ndarray, target: float, cap: int) -> np.ndarray:
+    """Copies that all documents of each size get together; ``sizes`` fall.
+
+    ``draws`` (0 to 1) decide whether a fraction is rounded up, unless the shorter documents
+    could then no longer meet the target.
+    """
+    words = sizes * counts
+    upward = lambda values: np.cumsum(values[::-1])[::-1]
+    shorter = cap * np.append(upward(words)[1:], 0)
+    rate = rates(sizes, counts, target, cap)
+    expected, left, copies = upward(words * rate), target, np.zeros(len(sizes), np.int64)
+    for i, size in enumerate(sizes):
+        if size <= left and abs(left - expected[i]) > DRIFT * left:
+            rate[i:] = rates(sizes[i:], counts[i:], left, cap)
+            expected[i:] = upward(words[i:] * rate[i:])
+        least, most = np.ceil((left - shorter[i]) / size - 1e-9), np.floor(left / size + 1e-9)
+        if least > most:  # no number meets the target: take the nearer one
+            least = most = most if left - shorter[i] - most * size <= least * size - left else least
+        copies[i] = min(max(np.floor(counts[i] * rate[i] + draws[i]), least, 0), max(most, 0), cap * counts[i])
+        left -= copies[i] * size
+    return copies
 
 
 def mix(
-    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.0, cap: int = 3, closing: int = 3,
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.0, cap: int = 3,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
 ) -> DataFrame:
     """Copies of each document so that every source comes near its target of words.
@@ -80,50 +108,29 @@ def mix(
     The result depends only on the rows, so reruns agree.
 
     A source's documents are first counted by size, so a source of any length reaches its
-    solver as one row per distinct size.  Extra copies go to the documents with the smallest
-    hash over fractional rate, until the target would be passed; ``closing`` further documents
-    per source, each the one whose size fits the gap best, bring it close.
+    solver as one row per distinct size.  The copies planned for a size are dealt evenly to its
+    documents; those with the smallest hashes get what is left over.
     """
     words = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.alias("size")), "sizes")
-    counts = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
+    unit = lambda number: F.pmod(number, F.lit(1 << 40)) / F.lit(float(1 << 40))
+    counts = sized.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
     targets = stored(source_targets(sized, weights, share, cap).withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))), "targets")
 
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
-        size, n = group["size"].to_numpy(float), group["n"].to_numpy(float)
-        return pd.DataFrame({"place": group["place"][:1], "tilt": [balance(size, n, float(group["target"].iloc[0]), cap)], "mean": [float((size * n).sum() / n.sum())]})
+    def plan(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("size", ascending=False)
+        size, n, target = group["size"].to_numpy(float), group["n"].to_numpy(), float(group["target"].iloc[0])
+        copies = whole_copies(size, n, group["draw"].to_numpy(), target, cap)
+        return pd.DataFrame({"place": group["place"], "size": group["size"], "rate": rates(size, n, target, cap), "each": copies // n, "more": copies % n})
 
     targets = targets.withColumnRenamed("source", "_source")
     same = F.col("source").eqNullSafe(F.col("_source"))
-    tilts = counts.where("size > 0").join(targets, same).select("place", "size", "n", "target").groupBy("place").applyInPandas(solve, "place int, tilt double, mean double")
-    sources = stored(targets.join(tilts, "place", "left"), "tilts")
-    rated = (
-        sized.join(sources, same)
-        .withColumn("rate", F.coalesce(_rate(F.col("tilt"), F.col("size"), F.col("mean"), cap), F.lit(0.0)))
-        .withColumn("whole", F.floor(F.col("rate") + 1e-9))
-        .withColumn("part", F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)))
-        .withColumn("draw", F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40)))
-        .withColumn("step", F.when(F.col("part") > 1e-9, F.least(F.floor(F.col("draw") / F.col("part") * STEPS), F.lit(16 * STEPS))))
-    )
-    rated = stored(rated.select("id", "place", "size", "source_size", "target", "rate", "whole", "step"), "rates")
-
-    base = rated.groupBy("place").agg(F.sum(F.col("whole") * F.col("size")).alias("base"), F.first("target").alias("aim"))
-    upto = Window.partitionBy("place").orderBy("step")
-    steps = rated.where("step is not null").groupBy("place", "step").agg(F.sum("size").alias("words")).withColumn("upto", F.sum("words").over(upto))
-    cut = steps.join(base, "place").where("base + upto <= aim").groupBy("place").agg(F.max("step").alias("last"), F.max("upto").alias("extra"))
-    gaps = base.join(cut, "place", "left").select("place", F.coalesce("last", F.lit(-1)).alias("last"), (F.col("aim") - F.col("base") - F.coalesce("extra", F.lit(0))).alias("gap"), F.array().cast("array<struct<id:long,size:long>>").alias("picks"))
-    gaps = stored(gaps, "gaps")
-    for _ in range(closing):
-        open_ = rated.join(gaps, "place").where("step > last and size > 0 and abs(gap - size) < gap").where(~F.exists("picks", lambda p: p["id"] == F.col("id")))
-        best = open_.groupBy("place").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("off"), "id", "size")).alias("best"))
-        gaps = stored(
-            gaps.join(best, "place", "left").select(
-                "place", "last", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
-                F.when(F.col("best").isNull(), F.col("picks")).otherwise(F.concat("picks", F.array(F.struct("best.id", "best.size")))).alias("picks"),
-            ), "gaps")
-    extra = F.coalesce((F.col("step") <= F.col("last")) | F.exists("picks", lambda p: p["id"] == F.col("id")), F.lit(False))
+    by_size = counts.join(targets, same).select("place", "size", "n", "target", unit(F.xxhash64("ids", "size")).alias("draw"))
+    plans = stored(by_size.groupBy("place").applyInPandas(plan, "place int, size long, rate double, each long, more long"), "plans")
+    placed = sized.join(targets, same).select("id", "place", "size", "source_size", "target", F.struct("place", "size").alias("alike"), unit(F.xxhash64("id")).alias("draw"))
+    ranked = numbered(placed.withColumn("step", F.floor(F.col("draw") * STEPS)), "alike", "step", ["draw", "id"], "rank")
     return (
-        rated.join(gaps, "place")
-        .withColumn("copies", F.col("whole") + extra.cast("long"))
-        .select(F.col("id").alias(id_col), "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        attach(ranked, plans, ["place", "size"], "left")
+        .withColumn("copies", F.coalesce(F.col("each") + (F.col("rank") < F.col("more")).cast("long"), F.lit(0)))
+        .select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"), "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )

@@ -62,6 +62,27 @@ def test_mix_meets_targets(docs, texts):
     assert mixing.mix(docs.limit(0)).isEmpty()
 
 
+def test_one_very_long_document_does_not_miss_the_target(spark):
+    # Made-up sources with one document of 50,000 words and 500 of 100 words each.
+    rows = [(1000 * s + i, "w " * (100 if i else 50_000), f"s{s}") for s in range(8) for i in range(501)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,), share=0.7).collect()
+    taken = Counter()
+    for r in mixed:
+        assert r["target"] == pytest.approx(70_000)
+        taken[r["doc_id"] // 1000] += r["taken"]
+    assert all(abs(words - 70_000) <= 50 for words in taken.values())
+    assert {r["copies"] for r in mixed if r["size"] == 50_000} == {0, 1}
+
+
+def test_whole_copies_come_as_near_as_they_can():
+    draw = np.random.default_rng(4)
+    for sizes, counts, target, off in (([50_000, 100], [1, 10], 70_000, 17_000), ([100, 1], [1, 10], 90, 10), ([9, 5, 1], [3, 3, 3], 3 * 45, 0), ([300, 200, 7, 1], [4, 90, 50, 2], 20_001, 1)):
+        for _ in range(20):
+            copies = mixing.whole_copies(np.array(sizes, float), np.array(counts), draw.random(len(sizes)), target, 3)
+            assert (copies >= 0).all() and (copies <= 3 * np.array(counts)).all()
+            assert abs(copies @ np.array(sizes) - target) <= off
+
+
 def test_balance_solves_for_the_target():
     sizes, counts = np.array([1.0, 50.0, 20000.0]), np.array([10.0, 40.0, 1.0])
     for share in (0.01, 0.5, 1.0, 2.9):
