@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.storage import attach, small_batches, stored
 
 #: Elements that are never text.
-SILENT = "script style noscript template textarea title iframe svg select object head".split()
+SILENT = "script style noscript template textarea title iframe svg select object".split()
 CONTAINERS = set("body main article section div aside nav header footer form ul ol dl table figure details dialog fieldset menu".split())
 #: Elements that don't end a block of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())

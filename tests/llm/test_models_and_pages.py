@@ -45,6 +45,15 @@ def test_page_text(spark):
     assert (found[7], found[8], found[9]) == (("", 0), ("", 0), ("plain text", 10))
 
 
+def one_page(spark, page):
+    """The text of a page that is alone on its host."""
+    return templates.page_text(spark.createDataFrame([(1, "http://h.example/", page)], "page_id long, url string, html string")).first()["text"]
+
+
+def test_page_with_an_open_head_keeps_its_text(spark):
+    assert one_page(spark, "<html><head><title>t</title><meta charset=utf-8><body><p>Story") == "Story"
+
+
 def test_neighbours_match_brute_force(spark):
     points = np.random.default_rng(2).normal(size=(500, 6)).astype(np.float32)
     points[100:160] = points[100]  # ties go to the smaller id
