@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,11 +32,26 @@ BOILERPLATE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer login menu modal nav navbar navigation "
     "newsletter notice pagination popup promo promoted recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Whatever their names, these are left out with all they hold.
+SIDE_TAGS = set("nav aside footer".split())
 _SILENT = "|".join(SILENT)
 _PIECE = re.compile(rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+class Container(NamedTuple):
+    name: str
+    #: Tells apart containers of equal names on a page.
+    serial: int
+
+    @property
+    def tag(self) -> str:
+        return self.name.split(" ", 1)[0]
+
+
+Block = tuple[tuple[Container, ...], float, str]
+
+
 def pieces(page: str) -> Iterator[tuple[str, str, str]]:
     """The page as (kind, tag, value): text, open or close; what is never text is passed over."""
     at = 0
@@ -52,13 +68,14 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", page[at:]
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], float, str]]:
+def blocks(page: str) -> Iterator[Block]:
     """Blocks of text with the containers around them and the share of the text in links."""
-    around: list[str] = []
+    around: list[Container] = []
+    opened = 0
     held: list[str] = []
     linked, in_link = 0, False
 
-    def ended() -> Iterator[tuple[tuple[str, ...], float, str]]:
+    def ended() -> Iterator[Block]:
         if text := " ".join("".join(held).split()):
             yield tuple(around), linked / len(text), text
         held.clear()
@@ -78,9 +95,10 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], float, str]]:
         linked, in_link = 0, False
         if tag in CONTAINERS:
             if kind == "open":
-                around.append(f"{tag} {value}".rstrip())
+                opened += 1
+                around.append(Container(f"{tag} {value}".rstrip(), opened))
             else:
-                last = next((i for i in reversed(range(len(around))) if around[i].split(" ", 1)[0] == tag), None)
+                last = next((i for i in reversed(range(len(around))) if around[i].tag == tag), None)
                 del around[len(around) if last is None else last :]
     yield from ended()
 
@@ -90,20 +108,42 @@ def is_boilerplate(container: str) -> bool:
     return tag in BOILERPLATE_TAGS or not BOILERPLATE_WORDS.isdisjoint(names)
 
 
+def around_story(found: list[Block]) -> set[Container]:
+    """Containers whose names say nothing against their text, as they hold the page's story.
+
+    These are body, main, the longest article, and all that enclose main or that article.  On
+    a page with neither, they are those that hold most of its text.
+    """
+    held: Counter[Container] = Counter()
+    outer, total = {}, 0
+    for around, _, text in found:
+        if SIDE_TAGS.isdisjoint(c.tag for c in around):
+            total += len(text)
+            for i, c in enumerate(around):
+                held[c] += len(text)
+                outer[c] = around[: i + 1]
+    articles = [c for c in held if c.tag == "article"]
+    stories = [c for c in held if c.tag == "main"] + ([max(articles, key=held.__getitem__)] if articles else [])
+    spared = {c for story in stories for c in outer[story]} or {c for c in held if 2 * held[c] > total}
+    return spared | {c for c in held if c.tag == "body"}
+
+
 def main_text(page: str, template: dict[str, bool]) -> str:
     """The text of the slots that ``template`` (container: left out?) leaves.
 
     If the page has an article, text outside of it is left out too.  Containers that aren't in
     the template are judged by their own names.
     """
+    found = list(blocks(page))
+    spared = around_story(found)
     kept, articles = [], []
-    for around, _, text in blocks(page):
-        if any(template.get(c, is_boilerplate(c)) for c in around):
+    for around, _, text in found:
+        if any(template.get(c.name, is_boilerplate(c.name)) for c in around if c not in spared):
             continue
-        article = next((i for i, c in enumerate(around) if c.split(" ", 1)[0] in MAIN_TAGS), None)
-        if article is None and any(c.split(" ", 1)[0] == "header" for c in around):
+        article = any(c.tag in MAIN_TAGS for c in around)
+        if not article and any(c.tag == "header" for c in around):
             continue
-        (kept if article is None else articles).append(text)
+        (articles if article else kept).append(text)
     return "\n".join(articles or kept)
 
 
@@ -123,7 +163,7 @@ def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                 counts = Counter(f"{tag} {names}".rstrip() for kind, tag, names in pieces(page or "") if kind == "open" and tag in CONTAINERS)
                 text, links = defaultdict(int), defaultdict(float)
                 for around, share, block in blocks(page or ""):
-                    for c in set(around):
+                    for c in {c.name for c in around}:
                         text[c] += len(block)
                         links[c] += share * len(block)
                 out += [(id_, host, c, n, text[c], int(links[c])) for c, n in counts.items()]

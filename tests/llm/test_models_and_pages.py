@@ -54,6 +54,19 @@ def test_page_with_an_open_head_keeps_its_text(spark):
     assert one_page(spark, "<html><head><title>t</title><meta charset=utf-8><body><p>Story") == "Story"
 
 
+def test_names_of_containers_around_the_story_do_not_drop_it(spark):
+    story = "<p>The story of the day.</p>"
+    for page in (
+        f'<body class="has-sidebar"><article>{story}</article></body>',
+        f'<body class="has-sidebar">{story}</body>',
+        f'<body><main class="with-sidebar">{story}</main></body>',
+        f'<body><article class="share-me">{story}</article><div class="sidebar">Side</div></body>',
+        f'<body><div class="content-sidebar-wrap"><article>{story}</article><div class="sidebar">Side</div></div></body>',
+        f'<body><div class="content-sidebar-wrap">{story}<div class="sidebar">Side</div></div></body>',
+    ):
+        assert one_page(spark, page) == "The story of the day."
+
+
 def test_neighbours_match_brute_force(spark):
     points = np.random.default_rng(2).normal(size=(500, 6)).astype(np.float32)
     points[100:160] = points[100]  # ties go to the smaller id
