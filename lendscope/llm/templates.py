@@ -131,20 +131,22 @@ def around_story(found: list[Block]) -> set[Container]:
 def main_text(page: str, template: dict[str, bool]) -> str:
     """The text of the slots that ``template`` (container: left out?) leaves.
 
-    If the page has an article, text outside of it is left out too.  Containers that aren't in
+    If articles hold most of what is left, text outside of them is left out too.  Containers that aren't in
     the template are judged by their own names.
     """
     found = list(blocks(page))
     spared = around_story(found)
-    kept, articles = [], []
+    kept: list[tuple[bool, str]] = []
     for around, _, text in found:
         if any(template.get(c.name, is_boilerplate(c.name)) for c in around if c not in spared):
             continue
         article = any(c.tag in MAIN_TAGS for c in around)
         if not article and any(c.tag == "header" for c in around):
             continue
-        (articles if article else kept).append(text)
-    return "\n".join(articles or kept)
+        kept.append((article, text))
+    inside = sum(len(text) for article, text in kept if article)
+    alone = 2 * inside > sum(len(text) for _, text in kept)
+    return "\n".join(text for article, text in kept if article or not alone)
 
 
 def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -67,6 +67,11 @@ def test_names_of_containers_around_the_story_do_not_drop_it(spark):
         assert one_page(spark, page) == "The story of the day."
 
 
+def test_teasers_in_articles_do_not_replace_the_story(spark):
+    page = '<body><div class="x1"><p>A story that is longer than its teasers.</p></div><article class="card">Teaser</article></body>'
+    assert one_page(spark, page) == "A story that is longer than its teasers.\nTeaser"
+
+
 def test_neighbours_match_brute_force(spark):
     points = np.random.default_rng(2).normal(size=(500, 6)).astype(np.float32)
     points[100:160] = points[100]  # ties go to the smaller id
