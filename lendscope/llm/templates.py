@@ -1,16 +1,18 @@
 """Main text of web pages, by deducing the template that pages of one host share.
 
-Each page counts its containers (elements that hold blocks, told apart by tag and class).
-Containers of a host whose counts agree on every page form an equivalence class.  Classes that
-occur once on most of the host's pages are its template.  The slots between them hold what
-differs; those of menus, adverts and the like are left out and the others are the main text.
+A position is the chain of containers (elements that hold blocks, told apart by tag and class)
+from the root of a page down to one of them.  Positions that hold the same text on most pages of a
+host belong to its template, and so do those on most pages that hold mostly links.  What varies
+from page to page fills the template's slots.  Slots of menus, adverts and the like are left out
+by their names; the others are the main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,6 +36,8 @@ BOILERPLATE_WORDS = set(
 )
 #: Whatever their names, these are left out with all they hold.
 SIDE_TAGS = set("nav aside footer".split())
+#: Distinct pages of a host from which on repeated text is taken for its template.
+LEAST_PAGES = 3
 _SILENT = "|".join(SILENT)
 _PIECE = re.compile(rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -43,6 +47,8 @@ class Container(NamedTuple):
     name: str
     #: Tells apart containers of equal names on a page.
     serial: int
+    #: Hash of the names from the root down to here.
+    position: int
 
     @property
     def tag(self) -> str:
@@ -96,7 +102,8 @@ def blocks(page: str) -> Iterator[Block]:
         if tag in CONTAINERS:
             if kind == "open":
                 opened += 1
-                around.append(Container(f"{tag} {value}".rstrip(), opened))
+                name = f"{tag} {value}".rstrip()
+                around.append(Container(name, opened, zlib.crc32(f">{name}".encode(), around[-1].position if around else 0)))
             else:
                 last = next((i for i in reversed(range(len(around))) if around[i].tag == tag), None)
                 del around[len(around) if last is None else last :]
@@ -128,25 +135,50 @@ def around_story(found: list[Block]) -> set[Container]:
     return spared | {c for c in held if c.tag == "body"}
 
 
-def main_text(page: str, template: dict[str, bool]) -> str:
-    """The text of the slots that ``template`` (container: left out?) leaves.
+def held_text(found: list[Block]) -> dict[int, tuple[int, int, float, int]]:
+    """What each position holds: containers, characters, those in links, and a hash of the text.
 
-    If articles hold most of what is left, text outside of them is left out too.  Containers that aren't in
-    the template are judged by their own names.
+    Position 0 is the whole page.
     """
-    found = list(blocks(page))
-    spared = around_story(found)
-    kept: list[tuple[bool, str]] = []
+    held: dict[int, list] = {}
+    for around, share, text in found:
+        data = text.encode() + b"\n"
+        for position, serial in ((0, 0), *((c.position, c.serial) for c in around)):
+            at = held.setdefault(position, [0, 0, 0.0, 0, None])
+            at[0] += serial != at[4]
+            at[1] += len(text)
+            at[2] += share * len(text)
+            at[3], at[4] = zlib.crc32(data, at[3]), serial
+    return {position: (n, chars, linked, crc << 31 | min(chars, (1 << 31) - 1)) for position, (n, chars, linked, crc, _) in held.items()}
+
+
+def main_text(found: list[Block], template: dict[int, tuple[int | None, bool]]) -> str:
+    """The text of a page's slots that aren't boilerplate.
+
+    ``template`` has, by position, the hash of the text that repeats there and whether the
+    position holds mostly links.  If articles hold most of what is left, text outside of them is
+    left out too.  A page of which only repeated text would be left keeps that.
+    """
+    spared, held = around_story(found), held_text(found) if template else {}
+
+    def left_out(c: Container) -> bool:
+        return c not in spared and (is_boilerplate(c.name) or c.tag not in MAIN_TAGS and template.get(c.position, (None, False))[1])
+
+    def repeats(c: Container) -> bool:
+        return template.get(c.position, (None, False))[0] == held.get(c.position, (0, 0, 0, -1))[3]
+
+    kept: list[tuple[bool, bool, str]] = []
     for around, _, text in found:
-        if any(template.get(c.name, is_boilerplate(c.name)) for c in around if c not in spared):
+        if any(map(left_out, around)):
             continue
         article = any(c.tag in MAIN_TAGS for c in around)
         if not article and any(c.tag == "header" for c in around):
             continue
-        kept.append((article, text))
-    inside = sum(len(text) for article, text in kept if article)
-    alone = 2 * inside > sum(len(text) for _, text in kept)
-    return "\n".join(text for article, text in kept if article or not alone)
+        kept.append((article, any(map(repeats, around)), text))
+    kept = [k for k in kept if not k[1]] or kept
+    inside = sum(len(text) for article, _, text in kept if article)
+    alone = 2 * inside > sum(len(text) for *_, text in kept)
+    return "\n".join(text for article, _, text in kept if article or not alone)
 
 
 def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -158,37 +190,31 @@ def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("page"))
     rows = rows.withColumn("host", F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit(""))))
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for id_, host, page in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                counts = Counter(f"{tag} {names}".rstrip() for kind, tag, names in pieces(page or "") if kind == "open" and tag in CONTAINERS)
-                text, links = defaultdict(int), defaultdict(float)
-                for around, share, block in blocks(page or ""):
-                    for c in {c.name for c in around}:
-                        text[c] += len(block)
-                        links[c] += share * len(block)
-                out += [(id_, host, c, n, text[c], int(links[c])) for c, n in counts.items()]
-            columns = list(zip(*out)) or [()] * 6
-            kinds = (batch.schema.field(0).type, pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "host", "container", "n", "chars", "linked"])
+            for host, page in zip(*(batch.column(i).to_pylist() for i in range(2))):
+                held = held_text(list(blocks(page or "")))
+                out += [(host, held[0][3], position, n, chars, int(linked), text) for position, (n, chars, linked, text) in held.items()]
+            columns = list(zip(*out)) or [()] * 7
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)], ["host", "page", "position", "n", "chars", "linked", "text"])
 
     kind = pages.schema[id_col].dataType.simpleString()
-    seen = rows.select("id", "host", "page").mapInArrow(occurrences, f"id {kind}, host string, container string, n long, chars long, linked long")
-    vectors = seen.groupBy("host", "container").agg(
-        F.bit_xor(F.xxhash64("id", "n")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
-    # Containers with equal vectors are one class; it is valid if it occurs once on most pages.
-    classes = vectors.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.max("most").alias("most"), F.collect_list(F.struct("container", "chars", "linked")).alias("members"))
-    hosts = rows.groupBy("host").agg(F.count("*").alias("all"))
-    valid = classes.join(hosts, "host").where("most = 1 and 2 * pages > all").select("host", F.explode("members").alias("member"))
-    template = stored(valid.groupBy("host").agg(F.collect_list("member").alias("template")), "templates")
+    # Copies of a page count once, or their story would look like the template.
+    seen = rows.select("host", "page").mapInArrow(positions, "host string, page long, position long, n long, chars long, linked long, text long").distinct()
+    texts = stored(seen.groupBy("host", "position", "text").agg(F.count("*").alias("pages"), F.max("n").alias("most"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")), "texts")
+    hosts = texts.where("position = 0").groupBy("host").agg(F.sum("pages").alias("all"))
+    held = texts.where("position <> 0").groupBy("host", "position").agg(
+        F.sum("pages").alias("pages"), F.max("most").alias("most"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.max(F.struct("pages", "text")).alias("top"))
+    members = held.join(hosts, "host").where("2 * pages > all").select(
+        "host", "position", F.when((2 * F.col("top.pages") > F.col("all")) & (F.col("all") >= LEAST_PAGES), F.col("top.text")).alias("text"), F.expr("most = 1 and 2 * linked > chars").alias("links"))
+    template = stored(members.where("text is not null or links").groupBy("host").agg(F.collect_list(F.struct("position", "text", "links")).alias("template")), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for page, members in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                slots = {m["container"]: is_boilerplate(m["container"]) or (2 * m["linked"] > m["chars"] and m["container"].split(" ", 1)[0] not in MAIN_TAGS | {"body"}) for m in members or []}
-                texts.append(main_text(page or "", slots))
+                texts.append(main_text(list(blocks(page or "")), {m["position"]: (m["text"], m["links"]) for m in members or []}))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], [id_col, url_col, "text", "n_chars"])
 
     found = attach(rows, template, ["host"], "left").select("id", "url", "page", "template")

@@ -72,6 +72,16 @@ def test_teasers_in_articles_do_not_replace_the_story(spark):
     assert one_page(spark, page) == "A story that is longer than its teasers.\nTeaser"
 
 
+def test_text_that_repeats_on_a_host_is_its_template(spark):
+    page = '<body><div class="k3">Hinweis: alles ohne Gewähr</div><div class="k7"><p>Story {0}</p><p>The end</p><div class="k9">Read on</div></div></body>'
+    rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(4)]
+    # Copies of one page don't make its story a template.
+    rows += [(i, f"http://copies.example/{i}", page.format("again")) for i in range(10, 15)]
+    found = {r["page_id"]: r["text"] for r in templates.page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(4)] == [f"Story {i}\nThe end" for i in range(4)]
+    assert all("Story again" in found[i] for i in range(10, 15))
+
+
 def test_neighbours_match_brute_force(spark):
     points = np.random.default_rng(2).normal(size=(500, 6)).astype(np.float32)
     points[100:160] = points[100]  # ties go to the smaller id
