@@ -27,8 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts, the one with the largest id."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id"))
+    """Keep one row of each group of identical texts, one with the largest id.
+
+    An id may repeat, so rows are told apart by id and text.
+    """
+    on = ["doc_id", "text_sha256"]
+    groups = exact_dedup.exact_duplicates(docs).groupBy(*on, "kept").agg(F.count("*").alias("n"))
+    copies = stored(groups.where("not kept or n > 1").select(*on, "kept"), "copies")
+    named = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    once = attach(named, copies, on, "left_anti")
+    repeated = attach(named, copies.where("kept"), on, "left_semi").dropDuplicates(on)
+    return once.unionByName(repeated).drop("text_sha256")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

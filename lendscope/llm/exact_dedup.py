@@ -15,6 +15,7 @@ import tempfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,15 +148,16 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", id_col: str = "doc_
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 trie.insert(text.as_py() or b"", [doc])
         rows, size = [], 0
-        for text, members in trie.groups():
+        # Ids may repeat in other partitions, so each partition numbers its own texts.
+        for part, (text, members) in enumerate(trie.groups(), TaskContext.get().partitionId() << 40):
             first = owner(members)
-            rows.append((first, first, len(members), text))
+            rows.append((first, part, len(members), text))
             seen = False
             for doc in members:
                 if doc == first and not seen:
                     seen = True
                 else:
-                    rows.append((doc, first, None, None))
+                    rows.append((doc, part, None, None))
             size += len(text)
             if size > 4_000_000 or len(rows) > 20_000:
                 yield batch_of(rows, type_)
@@ -164,31 +166,31 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", id_col: str = "doc_
             yield batch_of(rows, type_)
 
     def batch_of(rows: list[tuple], type_: pa.DataType) -> pa.RecordBatch:
-        id_, first, copies, text = zip(*rows)
-        return pa.RecordBatch.from_arrays([pa.array(id_, type_), pa.array(first, type_), pa.array(copies, pa.int64()), pa.array(text, pa.binary())], ["id", "first", "copies", "body"])
+        id_, part, copies, text = zip(*rows)
+        return pa.RecordBatch.from_arrays([pa.array(id_, type_), pa.array(part, pa.int64()), pa.array(copies, pa.int64()), pa.array(text, pa.binary())], ["id", "part", "copies", "body"])
 
     def overall(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, type_ = PatriciaTrie(trie_bytes), None
         for batch in batches:
             type_ = batch.schema.field(0).type
-            for first, copies, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                trie.insert(text.as_py(), [(first, copies)])
+            for first, part, copies, text in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
+                trie.insert(text.as_py(), [(first, copies, part)])
         out: list[tuple] = []
         for text, members in trie.groups():
             keep_id, total, digest = owner(m[0] for m in members), sum(m[1] for m in members), hashlib.sha256(text).hexdigest()
-            out += [(m[0], keep_id, total, digest) for m in members]
+            out += [(m[2], keep_id, total, digest) for m in members]
         if out:
-            first, keep_id, total, digest = zip(*out)
-            yield pa.RecordBatch.from_arrays([pa.array(first, type_), pa.array(keep_id, type_), pa.array(total, pa.int64()), pa.array(digest)], ["first", "keep_id", "group_size", "text_sha256"])
+            part, keep_id, total, digest = zip(*out)
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(keep_id, type_), pa.array(total, pa.int64()), pa.array(digest)], ["part", "keep_id", "group_size", "text_sha256"])
 
     small_batches(docs.sparkSession)
     name = kind.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).where("id is not null")
-    found = stored(rows.mapInArrow(local, f"id {name}, first {name}, copies long, body binary"), "copies")
+    found = stored(rows.mapInArrow(local, f"id {name}, part long, copies long, body binary"), "copies")
     owners = (
         found.where("body is not null")
         .repartition(partitions_of(docs.sparkSession), F.length("body"), F.xxhash64("body"))
-        .select("first", "copies", "body")
-        .mapInArrow(overall, f"first {name}, keep_id {name}, group_size long, text_sha256 string")
+        .select("id", "part", "copies", "body")
+        .mapInArrow(overall, f"part long, keep_id {name}, group_size long, text_sha256 string")
     )
-    return found.select("id", "first").join(owners, "first").select(F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    return found.select("id", "part").join(owners, "part").select(F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lendscope.llm import exact_dedup, jaccard_join, mixing, packing, repeats, sharding, token_counts, tokens
 
 
@@ -105,6 +106,15 @@ def test_exact_copies(docs, texts, trie_bytes):
     assert exact_dedup.exact_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_rows_that_repeat_an_id_over_partitions(spark):
+    rows = [(1, "same"), (2, "same"), (2, "same"), (2, "same"), (2, "other"), (3, "other"), (4, None), (4, "")]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    found = Counter((r["doc_id"], r["keep_id"], r["group_size"]) for r in exact_dedup.exact_duplicates(table).collect())
+    assert found == {(1, 2, 4): 1, (2, 2, 4): 3, (2, 3, 2): 1, (3, 3, 2): 1, (4, 4, 2): 2}
+    left = corpus_pipeline.drop_copies(spark, table, "").collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in left) == [(2, "same"), (3, "other"), (4, "")]
+
+
 def test_near_copies(docs, texts):
     sets = {}
     for i, t in texts.items():
