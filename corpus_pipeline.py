@@ -11,19 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
-from lendscope.llm.queries import held_out
+from lendscope.llm.queries import TOXIC, held_out
 from lendscope.llm.storage import attach, stored
 from lendscope.sources.tables import read_table
 
-#: Documents that are more likely toxic than not go.
-REJECT = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that score as toxic."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
-    return _without(docs, scores.where(F.col("score") >= REJECT).select("doc_id"))
+    return _without(docs, scores.where(F.col("score") >= TOXIC).select("doc_id"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from lendscope.llm import neighbours, templates, toxicity
+import corpus_pipeline
+from lendscope.llm import neighbours, queries, templates, toxicity
 
 PAGE = """<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">OK?</div>
 <article><h1>Head &amp; {0}</h1><p>First <b>bold<br>text {0}<p>Second&nbsp;one<script>x("</p>")</script></article>
@@ -36,6 +37,18 @@ def test_toxic_documents_are_told_from_held_out_clean_ones(spark):
     assert rows[300][1].encode()[first["first_byte"] : first["end_byte"]].lower().count(b"blarg") == 2
 
 
+def test_documents_called_toxic_do_not_reach_training(spark, monkeypatch):
+    # Made-up scores around the threshold.
+    scores = spark.createDataFrame([(1, 0.1), (2, 0.29), (3, 0.3), (4, 0.45), (5, 0.9)], "doc_id long, score double")
+    for module in (corpus_pipeline, queries):
+        monkeypatch.setattr(module, "read_table", lambda *_: scores)
+    monkeypatch.setattr(toxicity, "learn_toxicity", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda *_: scores.selectExpr("*", "null AS passages"))
+    toxic = {r["doc_id"] for r in queries.toxic_documents(spark, "").where("predicted = 1").collect()}
+    left = {r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, scores, "").collect()}
+    assert (toxic, left) == ({3, 4, 5}, {1, 2})
+
+
 def test_page_text(spark):
     pages = spark.createDataFrame([(i, f"http://h{i % 2}.example/{i}", PAGE.format(i)) for i in range(6)] + [(7, None, None), (8, "x", ""), (9, "x", "plain <b>text")], "page_id long, url string, html string")
     found = {r["page_id"]: (r["text"], r["n_chars"]) for r in templates.page_text(pages).collect()}
