@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm import exact_dedup, jaccard_join, mixing, neighbours, packing, repeats, sharding, templates, token_counts, toxicity
+from lendscope.llm import exact_dedup, jaccard_join, mixing, neighbours, packing, repeats, secret_scan, sharding, templates, token_counts, toxicity
 from lendscope.sources.tables import read_table
 
 #: Scores from here on count as toxic.
@@ -70,3 +70,13 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What stays of each document when passages of 50 bytes from earlier documents are cut."""
     return repeats.remove_repeats(read_table(spark, tables, "documents")).drop("kept")
+
+
+def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets of every document; a document is a repository, and its source the owner."""
+    kinds = [name for name, *_ in secret_scan.PATTERNS]
+    found = secret_scan.find_secrets(read_table(spark, tables, "documents"))
+    base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    copied = F.size(F.filter("secrets", lambda s: s["copied"])).cast("long")
+    return found.select("doc_id", *map(count, kinds), F.sha2(secret_scan.written(base), 256).alias("base_sha256"), secret_scan.written("secrets").alias("spans"), copied.alias("n_copied"))
