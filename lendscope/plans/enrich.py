@@ -16,11 +16,11 @@ from ..operators.features import age_group_expr, income_bracket_expr, loan_to_in
 from ..operators.outliers import iqr_flag, zscore_flag
 from ..operators.scoring import risk_category_expr, risk_score_expr
 from ..operators.statistics import attach, detach, fit_risk_statistics, moments_wide
-from ..policy import DEFAULT_POLICY, Policy
+from ..policy import DEFAULT_POLICY, SCORE_WEIGHTS, Policy
 from ..schema import ENRICHED_COLUMNS
 
 
-def enrich_cleaned(clean: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_POLICY, outliers: bool = True) -> DataFrame:
+def enrich_cleaned(clean: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_POLICY, outliers: bool = True, weights=SCORE_WEIGHTS) -> DataFrame:
     """Append the twelve enrichment columns to cleaned rows, given fitted statistics.
 
     Without ``outliers`` the three outlier flags are left out, and ``stats`` needs no quartiles.
@@ -35,7 +35,7 @@ def enrich_cleaned(clean: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_
                 "loan_to_income_ratio": loan_to_income_expr(),
                 "age_group": age_group_expr(),
                 "income_bracket": income_bracket_expr(),
-                "risk_score": risk_score_expr(),
+                "risk_score": risk_score_expr(weights),
             }
         )
         .withColumns(
@@ -53,8 +53,8 @@ def enrich_cleaned(clean: DataFrame, stats: DataFrame, policy: Policy = DEFAULT_
     return detach(out).select(*base, *(c for c in ENRICHED_COLUMNS if outliers or not c.endswith("_outlier")))
 
 
-def enrich_loans(raw: DataFrame, policy: Policy = DEFAULT_POLICY, stats: DataFrame | None = None, outliers: bool = True) -> DataFrame:
+def enrich_loans(raw: DataFrame, policy: Policy = DEFAULT_POLICY, stats: DataFrame | None = None, outliers: bool = True, weights=SCORE_WEIGHTS) -> DataFrame:
     """Clean ``raw`` and enrich it; statistics come from the cleaned rows unless given."""
     clean = clean_loans(raw)
     stats = stats if stats is not None else fit_risk_statistics(clean) if outliers else moments_wide(clean)
-    return enrich_cleaned(clean, stats, policy, outliers)
+    return enrich_cleaned(clean, stats, policy, outliers, weights)

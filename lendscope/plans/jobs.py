@@ -2,7 +2,8 @@
 
 Every function here takes a SparkSession and the folder holding the Parquet
 tables (``loan_applications``, ``incoming_applications``,
-``application_csv_lines``, ``risk_policies``, ``brokers``) and returns a
+``application_csv_lines``, ``archived_csv_lines``, ``risk_policies``,
+``brokers``) and returns a
 DataFrame.  Jobs that write files write under a fresh folder beneath the
 session's checkpoint root (see :mod:`lendscope.workspace`) and return what
 they read back.
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ranking import score_discrimination as _discrimination
-from ..operators import analytics, cleaning, features, history, monitoring, outliers, policies, quality, reports, scoring, statistics
+from ..operators import analytics, cleaning, features, history, monitoring, outliers, policies, quality, reconciliation, replay, reports, scoring, similar, statistics
 from ..operators import decisions as decide_ops
 from ..operators import modeling
 from ..plans.enrich import enrich_loans as _enrich
 from ..plans.incremental import BatchTable, KeyedDecisionTable, decide_latest, fit_history_statistics, score_records
 from ..plans.incremental import incremental_scoring as _incremental
+from ..plans.growing import GrowingStatistics
+from ..policy import CONSERVATIVE_POLICY
 from ..schema import ENRICHED_SCHEMA, HISTORY_SCHEMA
 from ..sources import files, intake
 from ..sources.tables import read_table, table_path
@@ -32,6 +35,7 @@ from ..workspace import run_folder
 HISTORY = "loan_applications"
 INCOMING = "incoming_applications"
 CSV_LINES = "application_csv_lines"
+ARCHIVED_LINES = "archived_csv_lines"
 POLICIES = "risk_policies"
 BROKERS = "brokers"
 
@@ -384,6 +388,11 @@ def policy_default_rates(spark, tables_dir):
     return policies.policy_default_rates(_scored(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
 
 
+def replay_past_decisions(spark, tables_dir):
+    """Every past month decided with the bounds and policy known then, against observed defaults."""
+    return replay.replay_past_decisions(_clean(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
+
+
 # --- incremental decisions ------------------------------------------------------
 
 def _frozen_stats(spark, tables_dir, root: str) -> DataFrame:
@@ -467,6 +476,24 @@ def decision_accuracy_by_policy(spark, tables_dir):
     return rates.drop(*(c for c in rates.columns if c.startswith("manual_review")))
 
 
+def comparable_past_cases(spark, tables_dir):
+    """The five most similar past applications of each one in manual review, and how they turned out."""
+    stats = statistics.moments_wide(_clean(spark, tables_dir))
+    new = _decided_new(spark, tables_dir).where("approval_decision = 'MANUAL_REVIEW' and risk_score is not null")
+    past = scoring.risk_score(_clean(spark, tables_dir), stats).where("risk_score is not null")
+    once = cleaning.one_per_key(similar.scaled_features(past, stats).select("application_id", "place", "Default"), "application_id")
+    return similar.similar_cases(similar.scaled_features(new, stats), once)
+
+
+def grow_risk_statistics(spark, tables_dir):
+    """Scoring and outlier statistics after each monthly batch, grown from saved states."""
+    clean = _clean(spark, tables_dir).withColumn("month", replay.month_of(F.col("received_at")))
+    grown = GrowingStatistics(spark, run_folder(spark, "growing-statistics"))
+    for month in [r["month"] for r in clean.select("month").distinct().orderBy("month").collect()]:
+        grown.add(clean.where(F.col("month") == F.lit(month)), month)
+    return grown.read()
+
+
 # --- streaming ------------------------------------------------------------------
 
 def _incoming(spark, tables_dir) -> DataFrame:
@@ -555,7 +582,7 @@ def write_partitioned_by_risk(spark, tables_dir):
     """Enriched rows written as Parquet in one folder per risk category and read back."""
     path = run_folder(spark, "enriched-by-risk")
     files.write_applications(_enriched(spark, tables_dir), path, "parquet", partition_by=["risk_category"])
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+    return files.read_applications(spark, path, "parquet", ENRICHED_SCHEMA)
 
 
 def write_segment_reports(spark, tables_dir):
@@ -590,6 +617,12 @@ def csv_intake_file_summary(spark, tables_dir):
     return intake.file_summary(intake.classify_lines(read_table(spark, tables_dir, CSV_LINES)))
 
 
+def intake_file_reconciliation(spark, tables_dir):
+    """Per intake file: rows that the history has, and the file that repeats most of them."""
+    lines = read_table(spark, tables_dir, CSV_LINES).unionByName(read_table(spark, tables_dir, ARCHIVED_LINES))
+    return reconciliation.reconcile_files(intake.valid_rows(intake.classify_lines(lines)), lines, _history(spark, tables_dir))
+
+
 # --- models -------------------------------------------------------------------
 
 def _model_split(spark, tables_dir):
@@ -637,3 +670,14 @@ def portfolio_risk_job(spark, tables_dir):
     from ..plans.portfolio import run_portfolio_job
 
     return run_portfolio_job(_history(spark, tables_dir), run_folder(spark, "portfolio-job")).enriched
+
+
+def intake_portfolio_job(spark, tables_dir):
+    """The batch job over raw intake files, under a cautious configuration: JSON Lines appended by
+    risk category and age group, and one CSV summary for each of these two levels."""
+    from ..plans.portfolio import JobConfig, run_intake_job
+
+    config = JobConfig(
+        policy=CONSERVATIVE_POLICY, score_features=("CreditScore", "InterestRate", "DTIRatio", "LoanTerm"), output_format="json",
+        save_mode="append", partition_by=("risk_category", "age_group"), report_levels=("risk_category", "age_group"))
+    return run_intake_job(read_table(spark, tables_dir, CSV_LINES), run_folder(spark, "intake-job"), config).portfolio.enriched

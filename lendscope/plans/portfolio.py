@@ -12,16 +12,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import quality, reports
+from ..functions.fs import list_dirs, list_files
+from ..operators import cleaning, quality, reports
 from ..operators.reports import SEGMENT_LEVELS
 from ..plans.enrich import enrich_loans
-from ..policy import DEFAULT_POLICY, Policy
-from ..schema import ENRICHED_SCHEMA
-from ..sources import files
+from ..policy import DEFAULT_POLICY, SCORE_FEATURES, SCORE_WEIGHTS, Policy
+from ..sources import files, intake
 
 SEGMENT_READBACK_COLUMNS = (
     ("total_count", T.LongType()),
@@ -78,6 +78,36 @@ def write_json_reports(enriched: DataFrame, base: str) -> DataFrame:
     return spark.read.schema(APPROVAL_JSON_SCHEMA).json(f"{base}_approval_summary")
 
 
+SAVE_MODES = ("append", "overwrite", "error", "ignore")
+
+
+@dataclass(frozen=True)
+class JobConfig:
+    """What a caller may choose for a run of the batch job.
+
+    Of ``score_features`` those without a weight add nothing.  With ``save_mode`` "append", the rows
+    of each ``run_id`` are added once: running it again leaves what it wrote before.
+    """
+
+    policy: Policy = DEFAULT_POLICY
+    score_features: tuple[str, ...] = SCORE_FEATURES
+    output_format: str = "parquet"
+    save_mode: str = "overwrite"
+    partition_by: tuple[str, ...] = ("risk_category",)
+    report_levels: tuple[str, ...] = SEGMENT_LEVELS
+    run_id: str = "first"
+
+    def __post_init__(self) -> None:
+        files.check_format(self.output_format)
+        if self.save_mode not in SAVE_MODES:
+            raise ValueError(f"unsupported save mode {self.save_mode!r}; use one of {SAVE_MODES}")
+
+    @property
+    def weights(self) -> list[tuple[str, float]]:
+        known = dict(SCORE_WEIGHTS)
+        return [(f, known[f]) for f in self.score_features if f in known]
+
+
 @dataclass
 class PortfolioOutputs:
     enriched: DataFrame
@@ -92,24 +122,49 @@ class PortfolioOutputs:
     confidence_breakdown: DataFrame
 
 
+@dataclass
+class IntakeOutputs:
+    portfolio: PortfolioOutputs
+    rejected_lines: DataFrame
+    rejected_rows: DataFrame
+
+
 def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def run_portfolio_job(raw: DataFrame, root: str, policy: Policy = DEFAULT_POLICY) -> PortfolioOutputs:
+def _run_to_append(spark: SparkSession, path: str, run_id: str) -> tuple[str, bool]:
+    """Folder for the rows of ``run_id`` below ``path``, and whether it is finished already.
+
+    An attempt that broke off has no success marker; the next one takes a folder of its own.
+    """
+    tried = [folder for folder in list_dirs(spark, path) if folder.rsplit("/", 1)[-1].startswith(f"run={run_id}.")]
+    finished = [folder for folder in tried if list_files(spark, folder, "_SUCCESS")]
+    return (finished[0], True) if finished else (f"{path}/run={run_id}.{len(tried)}", False)
+
+
+def write_enriched(rows: DataFrame, path: str, config: JobConfig) -> DataFrame:
+    """Write the rows as configured and return those of this run, read back."""
+    spark = rows.sparkSession
+    mode, finished = config.save_mode, False
+    if mode == "append":
+        path, finished = _run_to_append(spark, path, config.run_id)
+        mode = "error"
+    if not finished:
+        files.write_applications(rows, path, config.output_format, mode, config.partition_by)
+    return files.read_applications(spark, path, config.output_format, rows.schema)
+
+
+def run_portfolio_job(raw: DataFrame, root: str, config: JobConfig = JobConfig()) -> PortfolioOutputs:
     """Profile, enrich once, write partitioned results, reports and KPIs under ``root``."""
-    spark = raw.sparkSession
     raw_dup = _store(quality.duplicate_profile(raw), f"{root}/quality/raw_duplicates")
     raw_null = _store(quality.null_profile(raw), f"{root}/quality/raw_nulls")
-
-    enriched_path = f"{root}/enriched"
-    files.write_applications(enrich_loans(raw, policy), enriched_path, "parquet", partition_by=["risk_category"])
-    enriched = spark.read.schema(ENRICHED_SCHEMA).parquet(enriched_path)
+    enriched = write_enriched(enrich_loans(raw, config.policy, weights=config.weights), f"{root}/enriched", config)
 
     enr_dup = _store(quality.duplicate_profile(enriched), f"{root}/quality/enriched_duplicates")
     enr_null = _store(quality.null_profile(enriched), f"{root}/quality/enriched_nulls")
-    segments = write_segment_reports(enriched, f"{root}/segments")
+    segments = write_segment_reports(enriched, f"{root}/segments", config.report_levels)
 
     # One tiny aggregate serves the distribution, the KPI row and both breakdowns.
     mix = _store(
@@ -123,6 +178,19 @@ def run_portfolio_job(raw: DataFrame, root: str, policy: Policy = DEFAULT_POLICY
     return PortfolioOutputs(enriched, raw_dup, raw_null, enr_dup, enr_null, segments, dist, kpi, dec, conf)
 
 
+def run_intake_job(lines: DataFrame, root: str, config: JobConfig = JobConfig()) -> IntakeOutputs:
+    """The batch job over raw intake lines.
+
+    Lines that don't parse and rows that cleaning rejects are set aside with the reason.  Without
+    any row left, every output is written all the same and holds nothing to report.
+    """
+    lines = _store(intake.classify_lines(lines), f"{root}/lines")
+    rows = intake.valid_rows(lines).drop("line_number")
+    rejected = _store(intake.rejected_lines(lines), f"{root}/quarantine/lines")
+    invalid = _store(cleaning.quarantine_invalid(rows), f"{root}/quarantine/rows")
+    return IntakeOutputs(run_portfolio_job(rows, root, config), rejected, invalid)
+
+
 def _weighted_distribution(mix: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 

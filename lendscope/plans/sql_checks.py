@@ -844,6 +844,33 @@ SELECT policy_id, policy_name, version, approved_count, approved_defaults, appro
 FROM ({POLICY_DEFAULT_RATES_SQL})
 """
 
+_MONTH = "date_trunc('month', timezone('UTC', {0}))"
+REPLAY_PAST_DECISIONS_SQL = f"""
+WITH {CLEAN_CTE},
+dated AS (SELECT *, row_number() OVER () AS nr, {_MONTH.format('applied_at')} AS month FROM clean),
+months AS (SELECT DISTINCT month FROM dated),
+known AS (
+  SELECT m.month, min(Income) AS inc_lo, max(Income) AS inc_hi, min(LoanAmount) AS amt_lo, max(LoanAmount) AS amt_hi,
+         CAST(min(CreditScore) AS DOUBLE) AS cs_lo, CAST(max(CreditScore) AS DOUBLE) AS cs_hi,
+         min(InterestRate) AS ir_lo, max(InterestRate) AS ir_hi, min(DTIRatio) AS dti_lo, max(DTIRatio) AS dti_hi
+  FROM months m LEFT JOIN dated d ON timezone('UTC', d.received_at) < m.month GROUP BY m.month
+),
+standard AS (
+  SELECT p.* FROM risk_policies p JOIN ({VALIDATE_POLICIES_SQL}) v ON p.policy_id = v.policy_id
+  WHERE v.is_valid AND v.policy_name = 'standard'
+),
+ruled AS (
+  SELECT d.*, p.policy_id, COALESCE(p.approve_threshold, 0.3e0) AS a, COALESCE(p.reject_threshold, 0.7e0) AS r, COALESCE(p.min_confidence, 0.8e0) AS m
+  FROM dated d LEFT JOIN standard p ON p.effective_from <= d.applied_at
+  QUALIFY row_number() OVER (PARTITION BY d.nr ORDER BY p.effective_from DESC, p.version DESC, p.policy_id DESC) = 1
+),
+scored AS (SELECT ruled.*, {SCORE} AS s FROM ruled JOIN known ON ruled.month = known.month),
+decided AS (SELECT *, {_decision('s', 'a', 'r')} AS approval_decision, {_confidence('s', 'a', 'r')} AS conf FROM scored)
+SELECT CAST(month AS DATE) AS month, policy_id, approval_decision, count(*) AS applications, count(*) FILTER (conf >= m) AS high_confidence,
+       count(*) FILTER ("Default" = 1) AS defaults, {_round('count(*) FILTER ("Default" = 1) / count(*)', 4)} AS default_rate
+FROM decided GROUP BY ALL
+"""
+
 SQL_BY_QUERY: dict[str, str] = {
     "outliers_any_column": OUTLIERS_ANY_COLUMN_SQL,
     "decision_reasons": DECISION_REASONS_SQL,
@@ -919,4 +946,5 @@ SQL_BY_QUERY: dict[str, str] = {
     "quick_score_and_decide": QUICK_SCORE_AND_DECIDE_SQL,
     "indicator_correlations": INDICATOR_CORRELATIONS_SQL,
     "score_drift_psi": SCORE_DRIFT_PSI_SQL,
+    "replay_past_decisions": REPLAY_PAST_DECISIONS_SQL,
 }

@@ -1,4 +1,4 @@
-"""Shared Spark session, table folders and DuckDB views for the tests.
+"""Shared Spark session and table folders for the tests.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 table folders comes from the
 TEST_DATA_DIR environment variable.
@@ -9,22 +9,16 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
+from frames import data_dir
 from pyspark.sql import SparkSession
 
-TABLES = ("loan_applications", "incoming_applications", "application_csv_lines", "risk_policies", "brokers")
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("lendscope-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -45,11 +39,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return os.path.join(data_dir(), "sf0.01")
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

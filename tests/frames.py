@@ -1,12 +1,28 @@
-"""Comparing a Spark result with an expected table, as multisets of rows."""
+"""The sample tables, and comparing a Spark result with an expected table as multisets of rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+TABLES = ("loan_applications", "incoming_applications", "application_csv_lines", "archived_csv_lines", "risk_policies", "brokers")
+
+
+def data_dir() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
 
 def _norm_value(v):
     if v is None or v is pd.NA or v is pd.NaT:

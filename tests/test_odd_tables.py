@@ -7,8 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_dir, duck_for
-from frames import assert_same_rows
+from frames import assert_same_rows, data_dir, duck_for
 from lendscope.plans import jobs
 from lendscope.plans.sql_checks import SQL_BY_QUERY
 
@@ -47,6 +46,7 @@ CHECKED = [
     "expected_default_amount",
     "broker_decision_drift",
     "score_drift_by_segment",
+    "replay_past_decisions",
 ]
 
 

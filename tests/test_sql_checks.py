@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_for
-from frames import assert_same_rows
+from frames import assert_same_rows, duck_for
 from lendscope.plans import jobs
 from lendscope.plans.sql_checks import SQL_BY_QUERY
 
