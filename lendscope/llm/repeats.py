@@ -24,7 +24,8 @@ from lendscope.llm.storage import attach, small_batches, stored, text_bytes
 from lendscope.llm.words import RollingHash, mixed, slices, utf8
 
 _ODD = np.random.default_rng(6).integers(1, 1 << 63, 2, np.uint64) * np.uint64(2) + np.uint64(1)
-BUCKET_BYTES = 32_000_000
+#: Text whose anchors, and whose windows, one task compares at once.  A window takes 12 bytes.
+BUCKET_BYTES, WINDOW_BUCKET_BYTES = 32_000_000, 4_000_000
 FLUSH_WINDOWS = 500_000
 #: Rows with lists of names or spans that may be sent to every executor.
 LISTS = 20_000
@@ -60,26 +61,21 @@ def _anchors(batch: pa.RecordBatch, length: int) -> Iterator[Owned]:
         yield ids[first : first + len(keys)][counts > 0], counts[counts > 0], np.concatenate(keys)
 
 
-def _spans(starts: np.ndarray, length: int) -> np.ndarray:
-    """Merge windows at sorted ``starts`` into disjoint (begin, end) pairs; touching ones join."""
-    gaps = np.flatnonzero(np.diff(starts) > length)
-    return np.column_stack([starts[np.concatenate([[0], gaps + 1])], starts[np.concatenate([gaps, [len(starts) - 1]])] + length])
+def _begins(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the columns differs from the entry before."""
+    if not len(columns[0]):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]))
 
 
-def _packed(ids: np.ndarray, of: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    edges = np.searchsorted(of, np.arange(len(ids) + 1))
-    for id_, a, b in zip(ids.tolist(), edges, edges[1:]):
-        if a < b:
-            yield id_, _steps(starts[a:b])
+def _runs(ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows at neighbouring starts as one run of bytes: id, begin and end."""
+    begins = _begins(ids, starts - np.arange(len(starts)))
+    return ids[begins], starts[begins], starts[np.append(begins[1:], len(starts)) - 1] + length if len(starts) else starts
 
 
-def _steps(starts: np.ndarray) -> bytes:
-    """Ascending starts as their differences, which compress well."""
-    return np.diff(starts, prepend=0).astype(np.uint32).tobytes()
-
-
-def _starts(steps: pa.Scalar) -> np.ndarray:
-    return np.cumsum(np.frombuffer(steps.as_buffer(), np.uint32), dtype=np.int64)
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column]) if len(column) else np.zeros(0, kind)
 
 
 def _later(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -95,12 +91,13 @@ def _later(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return later
 
 
-def _repeated_windows(rows: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Starts of windows that also begin in a document with a smaller id.
+def _repeated_spans(rows: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Bytes of windows that also begin in a document with a smaller id: id and packed (begin, end) pairs.
 
     ``rows`` has id, body and keys, the packed upper halves of anchors that several documents
     have.  A task settles what repeats among its own documents and sends on only the smallest
-    document's windows, so a passage in many documents reaches its bucket once per task.
+    document's windows, so a passage in many documents reaches its bucket once per task.  All that
+    a task has for a bucket travels in one row.
     """
     half = -(-length // 2)
 
@@ -126,32 +123,51 @@ def _repeated_windows(rows: DataFrame, length: int, buckets: int) -> DataFrame:
             yield flushed(held)
 
     def flushed(held: list[tuple]) -> pa.RecordBatch:
-        ids = np.array([h[0] for h in held], np.int64)
-        of = np.repeat(np.arange(len(ids)), [len(h[1]) for h in held])
+        ids = np.repeat(np.array([h[0] for h in held], np.int64), [len(h[1]) for h in held])
         starts, anchors, names = (np.concatenate([h[k] for h in held]) for k in (1, 2, 3))
-        later = _later(names, ids[of])
-        rows = [(int(id_) % buckets, id_, start, None) for id_, start in _packed(ids, of[later], starts[later])]
-        bucket = np.where(later, buckets, (anchors % np.uint64(buckets)).astype(np.int64))
-        for b in range(buckets):
-            mine = np.flatnonzero(bucket == b)
-            edges = np.searchsorted(of[mine], np.arange(len(ids) + 1))
-            rows += [(b, int(ids[i]), _steps(starts[mine[x:y]]), names[mine[x:y]].tobytes()) for i, (x, y) in enumerate(zip(edges, edges[1:])) if x < y]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["bucket", "id", "starts", "names"])
+        later = _later(names, ids)
+        out = [(int(ids[0]) % buckets, *(x.tobytes() for x in _runs(ids[later], starts[later], length)), None)] if later.any() else []
+        asked = np.flatnonzero(~later)
+        bucket = (anchors[asked] % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        asked, bucket = asked[order], bucket[order]
+        edges = _begins(bucket)
+        for b, x, y in zip(bucket[edges].tolist(), edges, np.append(edges[1:], len(bucket))):
+            mine = asked[x:y]
+            owner = _begins(ids[mine])
+            counts = np.diff(np.append(owner, len(mine))).astype(np.int32)
+            # Ascending starts as differences, which compress well.
+            out.append((b, ids[mine][owner].tobytes(), counts.tobytes(), np.diff(starts[mine], prepend=0).astype(np.int32).tobytes(), names[mine].tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (pa.int32(), *[pa.binary()] * 4))], ["bucket", "ids", "a", "b", "names"])
 
     def settle(table: pa.Table) -> pa.Table:
         sent = table["names"].is_valid()
-        asked = table.filter(sent)
-        out = list(zip(*(table.filter(pc.invert(sent))[c].to_pylist() for c in ("id", "starts"))))
-        if len(asked):
-            names = [np.frombuffer(x.as_buffer(), np.uint64) for x in asked["names"]]
-            ids, of = asked["id"].to_numpy(), np.repeat(np.arange(len(asked)), [len(x) for x in names])
-            later = _later(np.concatenate(names), ids[of])
-            starts = np.concatenate([_starts(x) for x in asked["starts"]])
-            out += _packed(ids, of[later], starts[later])
-        id_, starts = zip(*out) if out else ((), ())
-        return pa.table({"id": pa.array(id_, pa.int64()), "starts": pa.array(starts, pa.binary())})
-
-    return rows.mapInArrow(send, "bucket int, id long, starts binary, names binary").groupBy("bucket").applyInArrow(settle, "id long, starts binary")
+        done = table.filter(pc.invert(sent))
+        runs = [tuple(_joined(done[c], np.int64) for c in ("ids", "a", "b"))]
+        table = table.filter(sent)
+        if len(table):
+            ids = np.repeat(_joined(table["ids"], np.int64), _joined(table["a"], np.int32))
+            later = np.flatnonzero(_later(_joined(table["names"], np.uint64), ids))
+            starts = np.concatenate([np.cumsum(np.frombuffer(x.as_buffer(), np.int32), dtype=np.int64) for x in table["b"]])
+            runs.append(_runs(ids[later], starts[later], length))
+        ids, begins, ends = (np.concatenate(x) for x in zip(*runs))
+        part = ids % buckets
+        order = np.argsort(part, kind="stable")
+        edges = _begins(part[order])
+        rows = [(int(part[order[x]]), *(c[order[x:y]].tobytes() for c in (ids, begins, ends))) for x, y in zip(edges, np.append(edges[1:], len(order)))]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 4, (pa.int32(), *[pa.binary()] * 3))], ["part", "ids", "begins", "ends"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        ids, begins, ends = (_joined(table[c], np.int64) for c in ("ids", "begins", "ends"))
+        order = np.lexsort((begins, ids))
+        ids, begins, ends = ids[order], begins[order], ends[order]
+        fresh = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (begins[1:] > ends[:-1])]))
+        spans = np.column_stack([begins[fresh], ends[np.append(fresh[1:], len(ids)) - 1]])
+        owner = _begins(ids[fresh])
+        return pa.table({"id": ids[fresh][owner], "spans": pa.array([spans[x:y].tobytes() for x, y in zip(owner, np.append(owner[1:], len(fresh)))], pa.binary())})
+
+    settled = rows.mapInArrow(send, "bucket int, ids binary, a binary, b binary, names binary").groupBy("bucket").applyInArrow(settle, "part int, ids binary, begins binary, ends binary")
+    return settled.groupBy("part").applyInArrow(merge, "id long, spans binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,11 +178,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     stay (a cut may split a character).  Null texts are empty.  Rows without an id are left out.
     """
 
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = [_spans(np.sort(np.concatenate([_starts(s) for s in starts.values])), length).tobytes() for starts in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.binary())], ["id", "spans"])
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -183,17 +194,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body")).where("id is not null")
-    buckets = text_bytes(rows, "body") // BUCKET_BYTES + 1
+    size = text_bytes(rows, "body")
     # A copy of an earlier text is cut whole, and adds no string that the earlier one hasn't.
     digests = stored(rows.select("id", F.sha2("body", 256).alias("digest")), "digests")
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = stored(attach(digests, stored(firsts, "firsts"), ["digest"], most=DIGESTS).where("id > first").select("id", F.lit(True).alias("whole")), "copies")
     originals = attach(rows, copies.select("id"), ["id"], "left_anti")
 
-    anchors = stored(roughly_shared_keys(originals, lambda batch: _anchors(batch, length), buckets).select(F.col("owner").alias("id"), "keys"), "anchors")
+    anchors = stored(roughly_shared_keys(originals, lambda batch: _anchors(batch, length), size // BUCKET_BYTES + 1).select(F.col("owner").alias("id"), "keys"), "anchors")
     # Only documents that share anything move to meet their lists.
     sharing = attach(originals, anchors.select("id"), ["id"])
-    repeated = _repeated_windows(attach(sharing, anchors, ["id"], most=LISTS).select("id", "body", "keys"), length, buckets)
-    spans = stored(repeated.groupBy("id").agg(F.collect_list("starts").alias("starts")).mapInArrow(merged, "id long, spans binary"), "spans")
+    found = _repeated_spans(attach(sharing, anchors, ["id"], most=LISTS).select("id", "body", "keys"), length, size // WINDOW_BUCKET_BYTES + 1)
+    spans = stored(found, "spans")
     marked = attach(attach(rows, spans, ["id"], "left", most=LISTS), copies, ["id"], "left")
     return marked.select("id", "body", "spans", "whole").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("id", id_col)

@@ -133,7 +133,10 @@ def test_near_copies(docs, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("bucket_bytes", [4_000_000, 5_000])
+def test_repeated_passages(docs, texts, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(repeats, "WINDOW_BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(repeats, "FLUSH_WINDOWS", 20 * bucket_bytes)
     seen, expected = set(), {}
     for i in sorted(texts):
         text = texts[i].encode()
@@ -143,17 +146,47 @@ def test_repeated_passages(docs, texts):
             if w in seen:
                 gone[k : k + 50] = True
         seen.update(windows)
-        expected[i] = bytes(np.frombuffer(text, np.uint8)[~gone])
-    assert {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()} == expected
+        kept = bytes(np.frombuffer(text, np.uint8)[~gone])
+        expected[i] = (len(text), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest(), kept)
+    found = repeats.remove_repeats(docs).collect()
+    assert {r["doc_id"]: (*r[1:5], bytes(r["kept"])) for r in found} == expected and len(found) == len(expected)
 
 
-def test_shards_are_even_and_gapless(docs, texts):
-    rows = sharding.kd_shards(docs, shards=3).collect()
-    assert {r["doc_id"]: r["size"] for r in rows} == {i: len(t.encode()) + 8 for i, t in texts.items()}
-    slots = defaultdict(list)
+def test_no_documents_repeat(docs):
+    assert repeats.remove_repeats(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("shards", [1, 3, 8])
+def test_shards_are_even_and_gapless(docs, texts, shards):
+    rows = sharding.kd_shards(docs, shards=shards).collect()
+    assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == sorted((i, len(t.encode()) + 8, zlib.crc32(t.encode())) for i, t in texts.items())
+    slots, copies, held = defaultdict(list), defaultdict(set), Counter()
     for r in rows:
         slots[r["shard"]].append(r["slot"])
+        copies[texts[r["doc_id"]]].add(r["shard"])
+        held[r["shard"]] += r["size"]
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    share = sum(held.values()) / shards
+    weights = Counter()
+    for t in texts.values():
+        weights[t] += len(t.encode()) + 8
+    assert all(len(copies[t]) == 1 for t, w in weights.items() if w <= share)
+    # One text alone outweighs most shards here; the others are even.
+    largest = max(len(t.encode()) for t in texts.values()) + 8
+    assert max(held.values()) <= max(1.2 * share, largest + 400)
+
+
+def test_shards_of_many_copies_are_even(spark):
+    # Made-up texts: a third are copies of one, and there are twenty smaller groups of copies.
+    rows = [(i, "hot text " * 20 if i % 3 == 0 else f"copy {i % 20} " * 25 if i % 3 == 1 else f"{i} alone " * (i % 40), f"s{i % 5}") for i in range(6000)]
+    found = sharding.kd_shards(spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "'en' as lang"), shards=7).toPandas()
+    held = found.groupby("shard")["size"].sum()
+    assert len(held) == 7 and held.max() < 1.03 * held.min()
+    spread = found.groupby(["text_crc32", "size"])["shard"].nunique()
+    assert (spread > 1).sum() <= 1 and len(found) == 6000
+
+
+def test_no_shards(docs):
     assert sharding.kd_shards(docs.limit(0)).isEmpty()
 
 
