@@ -34,10 +34,14 @@ BOILERPLATE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer login menu modal nav navbar navigation "
     "newsletter notice pagination popup promo promoted recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Some of these also name parts of a story, so within one they only count for lists of links and short remarks.
+AMBIGUOUS_WORDS = set("banner disclaimer notice pagination promoted recommended related reply respond share social sponsor toolbar widget".split())
+#: Characters from which on a text with few links is prose, wherever it stands.
+PROSE = 200
 #: Whatever their names, these are left out with all they hold.
 SIDE_TAGS = set("nav aside footer".split())
-#: Distinct pages of a host from which on repeated text is taken for its template.
-LEAST_PAGES = 3
+#: Different stories of a host from which on repeated text is taken for its template.
+LEAST_STORIES = 2
 _SILENT = "|".join(SILENT)
 _PIECE = re.compile(rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -110,9 +114,16 @@ def blocks(page: str) -> Iterator[Block]:
     yield from ended()
 
 
-def is_boilerplate(container: str) -> bool:
+def is_boilerplate(container: str, prose: bool = False) -> bool:
+    """Does the tag, class, id or role say so?  ``prose`` that is part of a story needs a clear name."""
     tag, *names = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", container).lower())
-    return tag in BOILERPLATE_TAGS or not BOILERPLATE_WORDS.isdisjoint(names)
+    return tag in BOILERPLATE_TAGS or not (BOILERPLATE_WORDS - AMBIGUOUS_WORDS if prose else BOILERPLATE_WORDS).isdisjoint(names)
+
+
+def story(found: list[Block]) -> int:
+    """Hash of the page's three longest blocks: equal for pages that show one story at several addresses."""
+    longest = sorted({text for *_, text in found}, key=lambda text: (-len(text), text))[:3]
+    return zlib.crc32("\n".join(longest).encode()) << 31 | min(sum(map(len, longest)), (1 << 31) - 1)
 
 
 def around_story(found: list[Block]) -> set[Container]:
@@ -156,25 +167,29 @@ def main_text(found: list[Block], template: dict[int, tuple[int | None, bool]])
     """The text of a page's slots that aren't boilerplate.
 
     ``template`` has, by position, the hash of the text that repeats there and whether the
-    position holds mostly links.  If articles hold most of what is left, text outside of them is
-    left out too.  A page of which only repeated text would be left keeps that.
+    position holds mostly links.  If articles and long prose are most of what is left, short
+    text outside of them is left out too.  A page of which only repeated text would be left keeps that.
     """
-    spared, held = around_story(found), held_text(found) if template else {}
+    spared, held = around_story(found), held_text(found)
+    in_story = {c for around, *_ in found for i, c in enumerate(around) if any(outer.tag in MAIN_TAGS for outer in around[:i])}
 
     def left_out(c: Container) -> bool:
-        return c not in spared and (is_boilerplate(c.name) or c.tag not in MAIN_TAGS and template.get(c.position, (None, False))[1])
+        _, chars, linked, _ = held[c.position]
+        prose = c in in_story and chars >= PROSE and 4 * linked < chars
+        return c not in spared and (is_boilerplate(c.name, prose) or c.tag not in MAIN_TAGS and template.get(c.position, (None, False))[1])
 
     def repeats(c: Container) -> bool:
         return template.get(c.position, (None, False))[0] == held.get(c.position, (0, 0, 0, -1))[3]
 
     kept: list[tuple[bool, bool, str]] = []
-    for around, _, text in found:
+    for around, share, text in found:
         if any(map(left_out, around)):
             continue
         article = any(c.tag in MAIN_TAGS for c in around)
+        prose = len(text) >= PROSE and 4 * share < 1
         if not article and any(c.tag == "header" for c in around):
             continue
-        kept.append((article, any(map(repeats, around)), text))
+        kept.append((article or prose, any(map(repeats, around)), text))
     kept = [k for k in kept if not k[1]] or kept
     inside = sum(len(text) for article, _, text in kept if article)
     alone = 2 * inside > sum(len(text) for *_, text in kept)
@@ -194,20 +209,21 @@ def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         for batch in batches:
             out: list[tuple] = []
             for host, page in zip(*(batch.column(i).to_pylist() for i in range(2))):
-                held = held_text(list(blocks(page or "")))
-                out += [(host, held[0][3], position, n, chars, int(linked), text) for position, (n, chars, linked, text) in held.items()]
+                found = list(blocks(page or ""))
+                told = story(found)
+                out += [(host, told, position, n, chars, int(linked), text if position else told) for position, (n, chars, linked, text) in held_text(found).items()]
             columns = list(zip(*out)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)], ["host", "page", "position", "n", "chars", "linked", "text"])
 
     kind = pages.schema[id_col].dataType.simpleString()
-    # Copies of a page count once, or their story would look like the template.
-    seen = rows.select("host", "page").mapInArrow(positions, "host string, page long, position long, n long, chars long, linked long, text long").distinct()
+    # Pages with one story count once, or the story would look like the template.
+    seen = rows.select("host", "page").mapInArrow(positions, "host string, page long, position long, n long, chars long, linked long, text long").dropDuplicates(["host", "page", "position", "text"])
     texts = stored(seen.groupBy("host", "position", "text").agg(F.count("*").alias("pages"), F.max("n").alias("most"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")), "texts")
     hosts = texts.where("position = 0").groupBy("host").agg(F.sum("pages").alias("all"))
     held = texts.where("position <> 0").groupBy("host", "position").agg(
         F.sum("pages").alias("pages"), F.max("most").alias("most"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.max(F.struct("pages", "text")).alias("top"))
     members = held.join(hosts, "host").where("2 * pages > all").select(
-        "host", "position", F.when((2 * F.col("top.pages") > F.col("all")) & (F.col("all") >= LEAST_PAGES), F.col("top.text")).alias("text"), F.expr("most = 1 and 2 * linked > chars").alias("links"))
+        "host", "position", F.when((2 * F.col("top.pages") > F.col("all")) & (F.col("all") >= LEAST_STORIES), F.col("top.text")).alias("text"), F.expr("most = 1 and 2 * linked > chars").alias("links"))
     template = stored(members.where("text is not null or links").groupBy("host").agg(F.collect_list(F.struct("position", "text", "links")).alias("template")), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -95,6 +95,29 @@ def test_text_that_repeats_on_a_host_is_its_template(spark):
     assert all("Story again" in found[i] for i in range(10, 15))
 
 
+def test_a_story_at_several_addresses_is_kept(spark):
+    story = "<p>" + "A long story that several addresses of this host show. " * 6 + "</p>"
+    menu, note = "<div class='x1'>Home News Sport</div>", "<div class='x2'>We use cookies, as all do.</div>"
+    pages = [f"{menu}{story}<p>Updated {i} hours ago.</p>{note}" for i in range(3)] + [f"{menu}<p>{'Another story, told only once here. ' * 9}</p>{note}"]
+    rows = spark.createDataFrame([(i, "http://h.example/" + str(i), page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in templates.page_text(rows).collect()}
+    assert all("A long story" in found[i] and "Home News" not in found[i] and "cookies" not in found[i] for i in range(3))
+    assert found[3].startswith("Another story") and "cookies" not in found[3]
+    two = {r["page_id"]: r["text"] for r in templates.page_text(rows.where("page_id > 1")).collect()}
+    assert two == {2: found[2], 3: found[3]}
+
+
+def test_prose_of_a_story_is_kept_whatever_its_container(spark):
+    prose = lambda word: f"{word} " + "and what else belongs to the story itself. " * 8
+    page = f"<main><p>{prose('First')}</p><div class='related-work'><p>{prose('Earlier')}</p></div><div class='related'><a href='/x'>Read this too</a></div><div class='comments'><p>{prose('Reader')}</p></div></main><p>{prose('Last')}</p><div>Short remark</div>"
+    text = templates.page_text(spark.createDataFrame([(1, None, page)], "page_id long, url string, html string")).first()["text"]
+    assert [line.split()[0] for line in text.split("\n")] == ["First", "Earlier", "Last"]
+
+
+def test_no_pages(spark):
+    assert templates.page_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_neighbours_match_brute_force(spark):
     points = np.random.default_rng(2).normal(size=(500, 6)).astype(np.float32)
     points[100:160] = points[100]  # ties go to the smaller id
