@@ -15,6 +15,7 @@ from lendscope.functions.quantiles import approx_quantiles, exact_quantiles
 from lendscope.functions.ranking import score_discrimination
 from lendscope.operators.analytics import indicator_correlations
 from lendscope.operators.history import applicant_history, latest_revision
+from lendscope.operators.policies import policy_comparison, policy_default_rates
 from lendscope.plans.incremental import BatchTable, latest_decisions
 from lendscope.workspace import run_folder
 
@@ -176,3 +177,31 @@ def test_applicant_history_within_a_minute(spark):
         assert got[app]["prior_defaults"] == sum(x[3] for x in prior)
         last = max((x[2] for x in prior), default=None)
         assert (got[app]["last_prior_applied_at"] is None) if last is None else got[app]["last_prior_applied_at"].replace(tzinfo=None) == last.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_any_number_of_policies_is_compared_exactly(spark):
+    draw = random.Random(8)
+    cuts = [0.1, 0.2, 0.3, 0.5, 0.7, 0.9]
+    scores = [(draw.choice([None, 0.0, 1.0, *cuts, draw.random(), draw.choice(cuts) * draw.choice([0.1, 0.2, 0.3])]), draw.choice([0, 1, None])) for _ in range(3000)]
+    policies = []
+    for i in range(500):
+        approve, reject = sorted(draw.choice(cuts) for _ in range(2))
+        low, medium = sorted(draw.choice(cuts) for _ in range(2))
+        policies.append((i, f" P{i} ", 1, low, medium, approve, reject, draw.choice([0.4, 0.5, 0.7, 0.8, 0.9, 1.0])))
+    policies.append((900, "bad", 1, 0.5, 0.2, 0.5, 0.6, 0.7))
+    table = spark.createDataFrame(policies, "policy_id long, policy_name string, version int, low_risk double, medium_risk double, approve_threshold double, reject_threshold double, min_confidence double")
+    rows = spark.createDataFrame(scores, "risk_score double, Default int")
+    rates = {r["policy_id"]: r for r in policy_default_rates(rows, table).collect()}
+    found = policy_comparison(rows, table).collect()
+    assert len(found) == len(rates) == 500
+    for r in found:
+        _, name, _, low, medium, a, b, least = policies[r["policy_id"]]
+        decide = lambda s: "m" if s is None else "a" if s <= a else "r" if s >= b else "m"
+        sure = lambda s: {"m": 0.5, "a": 0 if s is None else 1 - s / a, "r": 0 if s is None else 1 - (1 - s) / (1 - b)}[decide(s)] >= least
+        count = lambda test: sum(test(s) for s, _ in scores)
+        decided = [count(lambda s: decide(s) == d) for d in "arm"]
+        bands = [count(lambda s: s is not None and s <= low), count(lambda s: s is not None and low < s <= medium)]
+        assert tuple(r)[:11] == (r["policy_id"], name.strip().lower(), 1, 3000, *decided, count(sure), *bands, 3000 - sum(bands))
+        assert [rates[r["policy_id"]][f"{d}_defaults"] for d in ("approved", "rejected", "manual_review")] == [sum(decide(s) == d and bad == 1 for s, bad in scores) for d in "arm"]
+    assert policy_comparison(rows, table.limit(0)).collect() == []
+    assert policy_comparison(rows.limit(0), table).first()["total_count"] == 0
