@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.storage import attach, numbered, stored
 
-#: Steps of each dimension, and of the hashes that order documents with equal metadata.
+#: Steps of each dimension, and of the text hashes that order documents with equal metadata.
 STEPS = 1024
-FINE = 4096
-#: A step that weighs more than this share of a shard is split further.
-TOLERANCE = 0.002
+TEXT_STEPS = 65536
 #: Copies of one text that weigh more than this share of a shard are placed before all others.
 HEAVY = 0.01
 
@@ -76,8 +74,7 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = 51
     rows = stored(rows.select("id", "size", "crc", "d0", *(F.coalesce(f"lead.{d}", d).alias(d) for d in metadata), "chunk"), "metadata")
     room = [0.0, *accumulate(max(0.0, share - t) for t in taken)]
     dims = [f"d{i}" for i in range(len(fields) + 1)]
-    # Orders the texts within a step; equal ones stay side by side.
-    fine_step = F.pmod(F.xxhash64("crc", "size"), F.lit(FINE))
+    text_step = F.floor(F.col("crc") / F.lit((1 << 32) // TEXT_STEPS))
     boxes = rows.withColumns({"node": F.lit(0).cast("long"), "leaves": F.lit(shards).cast("long")})
     sizes = [(0, shards)]
     while any(leaves > 1 for _, leaves in sizes):
@@ -87,20 +84,16 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = 51
         halves = [(node, (room[node + leaves // 2] - room[node]) / (room[node + leaves] - room[node] or 1.0)) for node, leaves in sizes if leaves > 1]
         sizes = [half for node, leaves in sizes for half in ([(node, leaves // 2), (node + leaves // 2, leaves - leaves // 2)] if leaves > 1 else [(node, 1)])]
         shares = F.broadcast(rows.sparkSession.createDataFrame(halves, "node long, part double"))
-        nodes = boxes.groupBy("node").agg(widest.alias("widest"), F.sum("size").alias("weight"), (F.sum("size") / F.first("leaves") * TOLERANCE).alias("grain"))
-        nodes = nodes.join(shares, "node").select("node", "widest", (F.col("weight") * F.col("part")).alias("wanted"), "grain")
+        nodes = boxes.groupBy("node").agg(widest.alias("widest"), F.sum("size").alias("weight")).join(shares, "node")
+        # Stored, as are the cuts, so that no later plan holds all the sums that led here.
+        nodes = stored(nodes.select("node", "widest", (F.col("weight") * F.col("part")).alias("wanted")), "nodes")
         value = F.coalesce(*(F.when(F.col("widest") == d, F.col(d)) for d in dims))
-        split = boxes.where("leaves > 1").join(nodes, "node").withColumns({"value": value, "text_step": F.floor(F.col("crc") / F.lit((1 << 32) // FINE)), "fine_step": fine_step})
+        split = boxes.where("leaves > 1").join(nodes, "node").withColumns({"value": value, "text_step": text_step})
         by_value = _cut(split, "value", F.lit(0.0))
         same = split.join(by_value, "node").where("value = cut.value").withColumn("start", F.col("cut.before")).drop("cut")
-        by_text = _cut(same, "text_step", F.col("start"))
-        heavy = same.drop("start").join(by_text, "node").where("text_step = cut.text_step and cut.weight > grain").withColumn("start", F.col("cut.before")).drop("cut")
-        by_fine = _cut(heavy, "fine_step", F.col("start"))
-        cuts = by_value.select("node", F.col("cut.value").alias("cut_value")).join(by_text.select("node", F.col("cut.text_step").alias("cut_text"), F.when(F.col("cut.nearer"), FINE).otherwise(-1).alias("all_or_none")), "node")
-        cuts = cuts.join(by_fine.select("node", (F.col("cut.fine_step") - F.when(F.col("cut.nearer"), 0).otherwise(1)).alias("cut_fine")), "node", "left").join(nodes.select("node", "widest"), "node")
-        order = lambda *pairs: F.struct(*(a.alias(f"k{i}") for i, (a, _) in enumerate(pairs))) <= F.struct(*(b.alias(f"k{i}") for i, (_, b) in enumerate(pairs)))
-        text_step = F.floor(F.col("crc") / F.lit((1 << 32) // FINE))
-        left = order((value, F.col("cut_value")), (text_step, F.col("cut_text")), (fine_step, F.coalesce("cut_fine", F.col("all_or_none").cast("long"))))
+        by_text = _cut(same, "text_step", F.col("start")).select("node", (F.col("cut.text_step") - F.when(F.col("cut.nearer"), 0).otherwise(1)).alias("cut_text"))
+        cuts = stored(by_value.select("node", F.col("cut.value").alias("cut_value")).join(by_text, "node").join(nodes.select("node", "widest"), "node"), "cuts")
+        left = F.struct(value.alias("value"), text_step.alias("step")) <= F.struct(F.col("cut_value").alias("value"), F.col("cut_text").alias("step"))
         half = F.floor(F.col("leaves") / 2)
         moved = boxes.join(cuts, "node", "left").withColumn("left", F.coalesce(left, F.lit(True)))
         # A box is known by its first shard.
