@@ -9,6 +9,9 @@ weights by unpenalised maximum likelihood (IRLS) on the same scaled features.
 
 from __future__ import annotations
 
+import uuid
+import zlib
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, VectorAssembler
@@ -17,6 +20,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.fs import list_files
 from ..policy import SCORE_FEATURES
 from .scoring import scaled_expr, usable
 from .statistics import attach, moments_wide, with_derived
@@ -58,13 +62,38 @@ def prepare_model_rows(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in ("Income", "LoanAmount", "InterestRate", "DTIRatio") if c in df.columns})
 
 
-def train_default_model(train: DataFrame, label: str = "Default") -> PipelineModel:
+def train_default_model(train: DataFrame, label: str = "Default") -> PipelineModel | None:
+    """Fit the model; without any row there is none."""
     rows = prepare_model_rows(train).withColumn(label, F.col(label).cast("double"))
+    if rows.isEmpty():
+        return None
+    if rows.where("DTIRatio is not null").isEmpty():  # no median to fill in
+        rows = rows.fillna(0.0, ["DTIRatio"])
     return default_model_pipeline(label).fit(rows)
 
 
-def predict_default(model: PipelineModel, df: DataFrame, keep=("application_id",)) -> DataFrame:
-    """``keep`` columns plus predicted_default, the model's probability of default."""
+def saved_default_model(history: DataFrame, root: str) -> PipelineModel | None:
+    """The default model of this history below ``root``, trained only if none is saved there.
+
+    A history is known by its size, ids and last receipt.  The note that names a model is written
+    after the model, so a run that breaks off leaves none that is half saved.
+    """
+    spark = history.sparkSession
+    known = history.agg(F.count("*"), F.max("received_at").cast("string"), F.expr("bit_xor(xxhash64(application_id, Default))")).first()
+    note = f"{root}/{zlib.crc32(repr(tuple(known)).encode()):08x}-{known[0]}"
+    if not list_files(spark, note, "_SUCCESS"):
+        model, path = train_default_model(history), f"{root}/model-{uuid.uuid4().hex}"
+        if model is None:
+            return None
+        model.write().save(path)
+        spark.createDataFrame([(path,)], "path string").write.mode("append").text(note)
+    return PipelineModel.load(spark.read.text(note).first()[0])
+
+
+def predict_default(model: PipelineModel | None, df: DataFrame, keep=("application_id",)) -> DataFrame:
+    """``keep`` columns plus predicted_default, the model's probability of default; no rows without a model."""
+    if model is None:
+        return df.limit(0).select(*keep, F.lit(0.0).alias("predicted_default"))
     scored = model.transform(prepare_model_rows(df))
     return scored.select(*keep, vector_to_array("probability")[1].alias("predicted_default"))
 
@@ -77,7 +106,7 @@ def learned_score_weights(clean: DataFrame, label: str = "Default", work_path: s
     unpenalised maximum-likelihood estimate.  IRLS passes over the rows once
     per iteration, so with ``work_path`` the scaled rows are stored there
     first and every iteration reads that narrow table instead of redoing the
-    cleaning and scaling.
+    cleaning and scaling.  Without rows or usable features there are no weights.
     """
     stats = moments_wide(clean)
     usable_row = with_derived(stats).select(*[usable(f).alias(f) for f in SCORE_FEATURES]).first()
@@ -88,6 +117,8 @@ def learned_score_weights(clean: DataFrame, label: str = "Default", work_path: s
     if work_path:
         rows.write.mode("overwrite").parquet(work_path)
         rows = clean.sparkSession.read.parquet(work_path)
+    if not features or rows.isEmpty():
+        return clean.sparkSession.createDataFrame([], "term STRING, coefficient DOUBLE")
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
     glr = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=50, tol=1e-9, regParam=0.0, labelCol="label")
     model = glr.fit(assembled)

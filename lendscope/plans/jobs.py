@@ -30,7 +30,7 @@ from ..schema import ENRICHED_SCHEMA, HISTORY_SCHEMA
 from ..sources import files, intake
 from ..sources.tables import read_table, table_path
 from ..streaming import decisions as streams
-from ..workspace import run_folder
+from ..workspace import checkpoint_root, run_folder
 
 HISTORY = "loan_applications"
 INCOMING = "incoming_applications"
@@ -640,22 +640,21 @@ def default_model_training(spark, tables_dir):
     from pyspark.ml import PipelineModel
 
     train, test = _model_split(spark, tables_dir)
+    model = modeling.train_default_model(train)
+    if model is None:
+        return modeling.predict_default(None, test)
     path = run_folder(spark, "default-model")
-    modeling.train_default_model(train).write().overwrite().save(path)
+    model.write().save(path)
     return modeling.predict_default(PipelineModel.load(path), test)
 
 
 def default_model_scoring(spark, tables_dir):
     """Score the current revision of each new application with the saved default model."""
-    from pyspark.ml import PipelineModel
-
     rows = run_folder(spark, "model-rows")
-    cleaning.one_per_key(_clean(spark, tables_dir), "application_id").write.mode("overwrite").parquet(rows)
-    unique = spark.read.parquet(rows)
-    path = run_folder(spark, "default-model")
-    modeling.train_default_model(unique).write().overwrite().save(path)
+    cleaning.one_per_key(_clean(spark, tables_dir), "application_id").write.parquet(rows)
+    model = modeling.saved_default_model(spark.read.parquet(rows), f"{checkpoint_root(spark)}/default-models")
     new = cleaning.clean_loans(history.latest_revision(read_table(spark, tables_dir, INCOMING)), require_label=False)
-    return modeling.predict_default(PipelineModel.load(path), new, keep=("application_id", "revision"))
+    return modeling.predict_default(model, new, keep=("application_id", "revision"))
 
 
 def learned_score_weights(spark, tables_dir):

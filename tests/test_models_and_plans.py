@@ -43,6 +43,18 @@ def test_learned_weights_are_the_likelihood_optimum(spark, small_dir):
         assert math.isclose(got[name], b, rel_tol=1e-4, abs_tol=1e-8), name
 
 
+def test_models_without_rows_or_debt_ratios(spark, small_dir, tmp_path, monkeypatch):
+    clean = cleaning.clean_loans(read_table(spark, small_dir, "loan_applications")).limit(200).cache()
+    none = modeling.saved_default_model(clean.limit(0), str(tmp_path))
+    assert none is None and modeling.predict_default(none, clean).collect() == []
+    assert modeling.learned_score_weights(clean.limit(0)).collect() == []
+    no_ratio = clean.withColumn("DTIRatio", F.lit(None).cast("double"))
+    first = modeling.predict_default(modeling.saved_default_model(no_ratio, str(tmp_path)), clean).toPandas()
+    monkeypatch.setattr(modeling, "train_default_model", None)  # a saved model isn't trained again
+    again = modeling.predict_default(modeling.saved_default_model(no_ratio, str(tmp_path)), clean).toPandas()
+    assert len(first) == 200 and first.equals(again)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

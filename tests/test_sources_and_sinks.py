@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscope.schema import HISTORY_SCHEMA
+from lendscope.sources.exports import read_export
 from lendscope.sources import files, intake
 from lendscope.workspace import run_folder
 
@@ -146,3 +147,22 @@ def test_csv_columns_follow_each_files_header(spark):
     one.select("a").write.mode("append").option("header", True).csv(root)
     with pytest.raises(ValueError, match="lack columns"):
         files.read_applications(spark, root, "csv", schema)
+
+
+def test_export_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up texts, among them some that look like records or headers.
+    texts = [None, "", " a ", 'say "x",\ny', "\n\n", "1,2\r\n3", '""', "\\", "tab\tand\rreturn", "id,text,value", "é" * 50, 'end"\n']
+    rows = [(i, texts[i % len(texts)], [1.5, None, float("inf")][i % 3]) for i in range(400)]
+    field = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if v == "" or set(v) & set('",\n\r') else v
+    value = lambda v: "" if v is None else "Infinity" if v == float("inf") else str(v)
+    lines = ["id,text,value", *(f"{i},{field(t)},{value(v)}" for i, t, v in rows)]
+    (tmp_path / "export.csv").write_bytes(("\n".join(lines) + "\n").encode())
+    starts = [1 + sum(line.count("\n") + 1 for line in lines[:i]) for i in range(1, len(lines))] if len(lines) < 1000 else []
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for most in (size, "1000", "97"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+            found = read_export(spark, str(tmp_path), T.StructType.fromDDL("id long, text string, value double")).orderBy("start_line")
+            assert [tuple(r) for r in found.collect()] == [(start, *row) for start, row in zip(starts, rows)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
