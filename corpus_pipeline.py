@@ -28,13 +28,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     An id may repeat, so rows are told apart by id and text.
     """
-    on = ["doc_id", "text_sha256"]
-    groups = exact_dedup.exact_duplicates(docs).groupBy(*on, "kept").agg(F.count("*").alias("n"))
+    on = ["doc_id", "_sha256"]
+    groups = exact_dedup.exact_duplicates(docs).withColumnRenamed("text_sha256", "_sha256").groupBy(*on, "kept").agg(F.count("*").alias("n"))
     copies = stored(groups.where("not kept or n > 1").select(*on, "kept"), "copies")
-    named = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    named = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     once = attach(named, copies, on, "left_anti")
     repeated = attach(named, copies.where("kept"), on, "left_semi").dropDuplicates(on)
-    return once.unionByName(repeated).drop("text_sha256")
+    return once.unionByName(repeated).drop("_sha256")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights."""
-    copies = stored(mixing.mix(docs).where("copies > 0").select("doc_id", "copies"), "copies")
-    repeated = attach(docs, copies, ["doc_id"]).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    copies = stored(mixing.mix(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")), "copies")
+    repeated = attach(docs, copies, ["doc_id"]).withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 

@@ -204,3 +204,18 @@ def test_border_tokens_follow_the_rule():
     assert token_counts.attribute(tokens_, sections, "start").tolist() == [2, 1]
     assert token_counts.attribute(tokens_, sections, "end").tolist() == [1, 2]
     assert token_counts.attribute(tokens_, sections, "share").tolist() == [1.25, 1.75]
+
+
+def test_stages_keep_the_columns_and_do_their_part(spark, docs, texts):
+    rows = docs.selectExpr("*", "'x' as text_sha256", "7 as copies", "1 as n", "true as kept").cache()
+    once = corpus_pipeline.drop_copies(spark, rows, "")
+    different = {r["text"] or "" for r in once.collect()}
+    assert once.columns == rows.columns and once.count() == len(different) == len(set(texts.values()))
+    single = corpus_pipeline.drop_near_copies(spark, rows, "")
+    groups = {r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
+    assert single.columns == rows.columns and {r["doc_id"] for r in single.collect()} == groups
+    mixed_ = corpus_pipeline.mix_sources(spark, rows, "")
+    taken = {r["doc_id"]: r["copies"] for r in mixing.mix(docs).collect() if r["copies"]}
+    assert mixed_.columns == rows.columns and Counter(r["doc_id"] for r in mixed_.collect()) == taken
+    packed = corpus_pipeline.pack_sequences(spark, rows, "").collect()
+    assert {r["doc_id"] for r in packed} == set(texts)
