@@ -4,18 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import count_where, is_finite, utc_day
 from .cleaning import in_valid_ranges, required_present
 
 
+# Texts longer than this are compared by their digest, which is longer still: no short text equals one.
+SHORT_TEXT = 40
+
+
+def compact_rows(df: DataFrame) -> DataFrame:
+    """The rows with long texts replaced by their SHA-256, equal exactly where the rows are."""
+    texts = [f.name for f in df.schema.fields if f.dataType == T.StringType()]
+    return df.withColumns({c: F.when(F.length(F.col(f"`{c}`")) > SHORT_TEXT, F.sha2(F.col(f"`{c}`"), 256)).otherwise(F.col(f"`{c}`")) for c in texts})
+
+
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """One row: total_rows, distinct_rows and duplicate_count (rows - distinct rows).
 
     Distinct whole rows are counted by grouping on every column, which treats
     NULL as equal to NULL (a multi-column COUNT(DISTINCT) would skip them).
+    Long texts are shuffled as digests.
     """
-    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = compact_rows(df).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     agg = per_row.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"), F.count(F.lit(1)).cast("long").alias("distinct_rows"))
     return agg.select("total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_count"))
 
@@ -43,7 +55,7 @@ def daily_quality_metrics(df: DataFrame, late_after_hours: int = 24) -> DataFram
     Rows are first counted per distinct whole row (copies collapse map-side),
     then the distinct rows are summed per day.
     """
-    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = compact_rows(df).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     kept = required_present(per_row) & in_valid_ranges(per_row)
     late = F.unix_micros("received_at") - F.unix_micros("applied_at") > F.lit(late_after_hours * 3_600_000_000)
     n = F.col("_n")

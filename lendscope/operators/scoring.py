@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +16,24 @@ def usable(feature: str) -> Column:
     return F.col(stat_col("usable", feature))
 
 
-def scaled_expr(feature: str) -> Column:
+def scaled_expr(feature: str, change: Callable[[Column], Column] = lambda x: x) -> Column:
     """(x - min) / (max - min) against the attached statistics; NULL if unusable."""
     lo, span = F.col(stat_col("min", feature)), F.col(stat_col("span", feature))
-    x = F.col(feature).cast("double")
+    x = change(F.col(feature)).cast("double")
     return F.when(usable(feature), (x - lo) / span)
 
 
-def risk_score_expr(weights: Sequence[tuple[str, float]] = SCORE_WEIGHTS) -> Column:
+def risk_score_expr(weights: Sequence[tuple[str, float]] = SCORE_WEIGHTS, changed: Mapping[str, Callable[[Column], Column]] | None = None) -> Column:
     """Weighted sum of scaled features in the given order, plus 0.5, clamped to [0, 1].
 
     A feature that is constant or all NULL adds nothing; a NULL value of a
-    usable feature makes the score NULL.
+    usable feature makes the score NULL.  ``changed`` features enter with the
+    value its function makes of theirs.
     """
+    changed = changed or {}
     total = F.lit(0.0)
     for feature, weight in weights:
-        total = total + F.when(usable(feature), scaled_expr(feature) * F.lit(float(weight))).otherwise(F.lit(0.0))
+        total = total + F.when(usable(feature), scaled_expr(feature, changed.get(feature, lambda x: x)) * F.lit(float(weight))).otherwise(F.lit(0.0))
     raw = total + F.lit(SCORE_OFFSET)
     return F.when(raw > 1.0, F.lit(1.0)).when(raw < 0.0, F.lit(0.0)).otherwise(raw)
 

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ranking import score_discrimination as _discrimination
-from ..operators import analytics, cleaning, features, history, monitoring, outliers, policies, quality, reconciliation, replay, reports, scoring, similar, statistics
+from ..operators import analytics, calibration, cleaning, features, history, monitoring, outliers, policies, quality, reconciliation, replay, reports, scoring, similar, statistics
 from ..operators import decisions as decide_ops
 from ..operators import modeling
 from ..plans.enrich import enrich_loans as _enrich
 from ..plans.incremental import BatchTable, KeyedDecisionTable, decide_latest, fit_history_statistics, score_records
 from ..plans.incremental import incremental_scoring as _incremental
 from ..plans.growing import GrowingStatistics
-from ..policy import CONSERVATIVE_POLICY
+from ..policy import CONSERVATIVE_POLICY, SCORE_FEATURES
 from ..schema import ENRICHED_SCHEMA, HISTORY_SCHEMA
 from ..sources import files, intake
 from ..sources.tables import read_table, table_path
@@ -625,6 +625,20 @@ def intake_file_reconciliation(spark, tables_dir):
 
 # --- models -------------------------------------------------------------------
 
+def score_calibration(spark, tables_dir):
+    """The default probability behind each range of risk scores, saved and read back."""
+    path = run_folder(spark, "calibration")
+    calibration.score_calibration(_scored(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stress_test_portfolio(spark, tables_dir):
+    """Risk categories, approvals and expected defaults if rates rose, incomes fell or credit scores dropped."""
+    rows = run_folder(spark, "stress-rows")
+    _clean(spark, tables_dir).select(*SCORE_FEATURES, "Default").write.parquet(rows)
+    return calibration.stress_test(spark.read.parquet(rows))
+
+
 def _model_split(spark, tables_dir):
     # Model fitting passes over its input several times: store it once.
     path = run_folder(spark, "model-rows")
