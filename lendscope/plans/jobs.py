@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ranking import score_discrimination as _discrimination
-from ..operators import analytics, calibration, cleaning, features, history, monitoring, outliers, policies, quality, reconciliation, replay, reports, scoring, similar, statistics
+from ..operators import analytics, calibration, cleaning, features, history, monitoring, outliers, policies, quality, reconciliation, replay, reports, scoring, similar, statistics, thresholds
 from ..operators import decisions as decide_ops
 from ..operators import modeling
 from ..plans.enrich import enrich_loans as _enrich
@@ -39,7 +39,7 @@ ARCHIVED_LINES = "archived_csv_lines"
 POLICIES = "risk_policies"
 BROKERS = "brokers"
 
-# First application day of the held-out period of the default model.
+# First application day of the held-out period of the default model and of tuned thresholds.
 MODEL_TEST_FROM = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
 
 
@@ -560,7 +560,7 @@ def read_applications_parquet(spark, tables_dir):
 def _write_read_enriched(spark, tables_dir, fmt: str) -> DataFrame:
     path = run_folder(spark, f"enriched-{fmt}")
     files.write_applications(_enriched(spark, tables_dir), path, fmt)
-    return files.read_applications(spark, path, fmt, ENRICHED_SCHEMA)
+    return files.read_applications(spark, path, fmt, ENRICHED_SCHEMA, same_header=True)
 
 
 def write_applications_parquet(spark, tables_dir):
@@ -676,6 +676,15 @@ def learned_score_weights(spark, tables_dir):
     return modeling.learned_score_weights(_clean(spark, tables_dir), work_path=run_folder(spark, "weight-rows"))
 
 
+def tune_decision_thresholds(spark, tables_dir):
+    """Thresholds that keep to accepted default rates before the cut date, and what they decide from then on."""
+    path = run_folder(spark, "decided-scores")
+    unique = cleaning.one_per_key(_scored(spark, tables_dir).select("application_id", "applied_at", "risk_score", "Default"), "application_id")
+    unique.write.parquet(path)
+    rows, test_from = spark.read.parquet(path), F.lit(MODEL_TEST_FROM).cast("timestamp")
+    return thresholds.tune_thresholds(rows.where(F.col("applied_at") < test_from), rows.where(F.col("applied_at") >= test_from))
+
+
 # --- the batch job ----------------------------------------------------------------
 
 def portfolio_risk_job(spark, tables_dir):
