@@ -8,13 +8,15 @@ labels, so skew in a group only lengthens the partial step.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_where, percent
-from ..policy import APPROVE, HIGH, MANUAL_REVIEW, REJECT
+from ..policy import APPROVE, DEFAULT_POLICY, HIGH, MANUAL_REVIEW, REJECT, Policy
 from ..schema import SUMMARY_MEASURES
+from .policies import CUTS, cut_points
 
 SEGMENT_LEVELS = ("risk_category", "age_group", "income_bracket")
 
@@ -151,7 +153,13 @@ def decision_sample(df: DataFrame, n: int = 10, order_by: str = "application_id"
     return df.orderBy(order_by).limit(n).select(*DECISION_SAMPLE_COLUMNS).orderBy(order_by)
 
 
-def auto_decisions(df: DataFrame, n: int = 5, order_by: str = "application_id") -> DataFrame:
-    """The first ``n`` HIGH-confidence approvals and rejections, for audit (a top-k)."""
-    auto = df.where((F.col("confidence_level") == HIGH) & (F.col("approval_decision") != MANUAL_REVIEW))
+def auto_decisions(df: DataFrame, n: int = 5, order_by: str = "application_id", policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The first ``n`` HIGH-confidence approvals and rejections under ``policy``, for audit (a top-k).
+
+    ``policy`` is the one that decided the rows.  Its cut points select them by score alone, so the
+    other decision columns are computed for the result only.
+    """
+    cuts = dict(zip(CUTS, cut_points(asdict(policy))))
+    score = F.col("risk_score")
+    auto = df.where((score <= cuts["sure_approve"]) | (score > max(cuts["below_sure_reject"], policy.approve_threshold)))
     return auto.orderBy(order_by).limit(n).select(*AUTO_DECISION_COLUMNS).orderBy(order_by)

@@ -365,10 +365,19 @@ def repeat_applicants(spark, tables_dir):
 
 
 def incoming_with_applicant_history(spark, tables_dir):
-    """Each new application with the applicant's earlier history applications and defaults."""
-    incoming = history.latest_revision(read_table(spark, tables_dir, INCOMING))
-    past = cleaning.one_per_key(_history(spark, tables_dir), "application_id")
-    return history.applicant_history(incoming, past)
+    """Each new application with the applicant's earlier history applications and defaults.
+
+    Both sides are read at several levels of time, so the columns needed are stored first, and of
+    the history only the rows of applicants who apply again.
+    """
+    root = run_folder(spark, "applicant-history")
+    columns = ["application_id", "applicant_id", "applied_at"]
+    new = read_table(spark, tables_dir, INCOMING).select("revision", *columns)
+    history.latest_revision(new).write.parquet(f"{root}/incoming")
+    incoming = spark.read.parquet(f"{root}/incoming")
+    past = _history(spark, tables_dir).select("Default", *columns).join(incoming.select("applicant_id").distinct(), "applicant_id", "left_semi")
+    cleaning.one_per_key(past, "application_id").write.parquet(f"{root}/past")
+    return history.applicant_history(incoming, spark.read.parquet(f"{root}/past"))
 
 
 # --- policies -----------------------------------------------------------------
