@@ -147,3 +147,34 @@ def approx_quantiles(
         F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias("value"))).alias("_z"),
         "n",
     ).select(*by, F.col("_z.p").alias("p"), "n", F.col("_z.value").alias("value"))
+
+
+def running_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str], step: str, steps: DataFrame) -> DataFrame:
+    """Discrete quantiles of all rows up to and including each step, per group.
+
+    ``steps`` holds the steps to report, in a column named ``step``.  Returns the group columns,
+    ``step``, ``p`` and ``value``; groups without a finite value so far are absent.  Rows are
+    read three times however many steps there are: counts per coarse bucket find the bucket of
+    each rank, counts in that bucket its fine bucket, and counts of values there the value.
+    The target ranks (one per group, step and probability) pass through the Spark driver.
+    """
+    by, spark = list(by), df.sparkSession
+    v = F.col(value).cast("double")
+    rows = df.select(*by, F.col(step).alias("_at"), v.alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v") & (F.abs("_v") != F.lit(float("inf")))
+    ).withColumn("_b", value_bucket(F.col("_v"))).withColumn("_cb", F.shiftright("_b", COARSE_SHIFT))
+    # One row per step: every count meets the steps from its own on.
+    reported = F.broadcast(steps.select(F.col(step)).distinct())
+    totals = rows.groupBy(*by, "_at").count().join(reported, F.col("_at") <= F.col(step)).groupBy(*by, step).agg(F.sum("count").alias("_n"))
+    ranks = F.explode(F.array(*[F.struct(F.lit(float(p)).alias("p"), _rank_target(p, F.col("_n")).alias("k")) for p in probs]))
+    targets = totals.withColumn("_t", ranks).select(*by, step, F.col("_t.p").alias("p"), F.col("_t.k").alias("_k"))
+    parent: list[str] = []
+    for key in ("_cb", "_b", "_v"):
+        targets = spark.createDataFrame(targets.collect(), targets.schema)
+        inside = rows.join(F.broadcast(targets.select(*by, *parent).distinct()), [*by, *parent], "left_semi")
+        counts = inside.groupBy(*by, *parent, "_at", *({key} - set(parent))).agg(F.count("*").alias("_c"))
+        so_far = counts.join(F.broadcast(targets), [*by, *parent]).where(F.col("_at") <= F.col(step)).groupBy(*by, step, "p", "_k", key).agg(F.sum("_c").alias("_c"))
+        before = F.sum("_c").over(Window.partitionBy(*by, step, "p").orderBy(key)) - F.col("_c")
+        found = so_far.withColumn("_k", F.col("_k") - before).where((F.col("_k") > 0) & (F.col("_k") <= F.col("_c")))
+        targets, parent = found.select(*by, step, "p", "_k", key), [key]
+    return targets.select(*by, step, "p", F.col("_v").alias("value"))

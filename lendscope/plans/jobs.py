@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ranking import score_discrimination as _discrimination
-from ..operators import analytics, calibration, cleaning, features, history, monitoring, outliers, policies, quality, reconciliation, replay, reports, scoring, similar, statistics, thresholds
+from ..operators import analytics, calibration, cleaning, features, history, monitoring, outliers, policies, quality, reconciliation, replay, reports, reruns, scoring, similar, statistics, thresholds
 from ..operators import decisions as decide_ops
 from ..operators import modeling
 from ..plans.enrich import enrich_loans as _enrich
 from ..plans.incremental import BatchTable, KeyedDecisionTable, decide_latest, fit_history_statistics, score_records
 from ..plans.incremental import incremental_scoring as _incremental
 from ..plans.growing import GrowingStatistics
+from ..plans.nightly import NightlyDecisions
 from ..policy import CONSERVATIVE_POLICY, SCORE_FEATURES
 from ..schema import ENRICHED_SCHEMA, HISTORY_SCHEMA
 from ..sources import files, intake
@@ -402,6 +403,17 @@ def replay_past_decisions(spark, tables_dir):
     return replay.replay_past_decisions(_clean(spark, tables_dir), read_table(spark, tables_dir, POLICIES))
 
 
+def rerun_decision_changes(spark, tables_dir):
+    """How many earlier decisions move from one monthly rerun to the next, only because the batch grew."""
+    root = run_folder(spark, "reruns")
+    runs, clean = reruns.received_runs(_history(spark, tables_dir))
+    reruns.statistics_by_run(clean, runs).write.parquet(f"{root}/statistics")
+    reruns.first_received(clean).write.parquet(f"{root}/applications")
+    statistics_, applications = (spark.read.parquet(f"{root}/{name}") for name in ("statistics", "applications"))
+    reruns.changed_applications(applications, statistics_).write.parquet(f"{root}/changed")
+    return reruns.change_counts(statistics_.select("month"), applications, spark.read.parquet(f"{root}/changed"))
+
+
 # --- incremental decisions ------------------------------------------------------
 
 def _frozen_stats(spark, tables_dir, root: str) -> DataFrame:
@@ -440,6 +452,14 @@ def upsert_latest_decisions(spark, tables_dir):
     return table.read(_decision_schema(spark, tables_dir, stats))
 
 
+def nightly_decision_runs(spark, tables_dir):
+    """What each nightly run did to the decisions: new, replaced, changed, quarantined, and open reviews."""
+    root = run_folder(spark, "nightly")
+    nights = NightlyDecisions(spark, f"{root}/decisions")
+    nights.run(read_table(spark, tables_dir, INCOMING), _frozen_stats(spark, tables_dir, root))
+    return nights.log()
+
+
 # --- monitoring -----------------------------------------------------------------
 
 def _decided_new(spark, tables_dir) -> DataFrame:
