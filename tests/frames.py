@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import pandas as pd
@@ -24,6 +25,18 @@ def duck_for(folder: str):
     return con
 
 
+def started(request, spark, folder: str, jobs) -> dict[str, Future]:
+    """Start the jobs that the chosen tests of this module name, a few at a time, as most are short.
+
+    Each test waits for its own; the pool ends with the last of them.
+    """
+    pool = ThreadPoolExecutor(6)
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    found = {name: pool.submit(lambda job: job(spark, folder).toPandas(), getattr(jobs, name)) for name in names}
+    pool.shutdown(wait=False)
+    return found
+
+
 def _norm_value(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from frames import assert_same_rows, data_dir, duck_for
+from frames import assert_same_rows, data_dir, duck_for, started
 from lendscope.plans import jobs
 from lendscope.plans.sql_checks import SQL_BY_QUERY
 
@@ -57,8 +57,13 @@ def duck():
     return duck_for(ODD)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, duck):
+    return started(request, spark, ODD, jobs)
+
+
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_sql_on_odd_tables(spark, duck, name):
-    actual = getattr(jobs, name)(spark, ODD).toPandas()
+def test_job_matches_sql_on_odd_tables(results, duck, name):
+    actual = results[name].result()
     expected = duck.execute(SQL_BY_QUERY[name]).fetchdf()
     assert_same_rows(actual, expected, ordered=name == "broker_default_ranking")

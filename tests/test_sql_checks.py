@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from frames import assert_same_rows, duck_for
+from frames import assert_same_rows, duck_for, started
 from lendscope.plans import jobs
 from lendscope.plans.sql_checks import SQL_BY_QUERY
 
@@ -17,8 +17,13 @@ def duck(small_dir):
     return duck_for(small_dir)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_dir):
+    return started(request, spark, small_dir, jobs)
+
+
 @pytest.mark.parametrize("name", sorted(SQL_BY_QUERY))
-def test_job_matches_sql(spark, small_dir, duck, name):
-    actual = getattr(jobs, name)(spark, small_dir).toPandas()
+def test_job_matches_sql(results, duck, name):
+    actual = results[name].result()
     expected = duck.execute(SQL_BY_QUERY[name]).fetchdf()
     assert_same_rows(actual, expected, ordered=name in ORDERED)
