@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lendscope.llm import exact_dedup, jaccard_join, mixing, packing, repeats, sharding, token_counts, tokens
+from lendscope.llm.storage import stored
 
 
 def test_pieces_are_the_tokens_and_fill_sequences(spark, docs, texts):
@@ -115,6 +116,15 @@ def test_rows_that_repeat_an_id_over_partitions(spark):
     assert sorted((r["doc_id"], r["text"] or "") for r in left) == [(2, "same"), (3, "other"), (4, "")]
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString(",").split(",") if "/shuffle_" in name}
+    before = shuffled()
+    rows = stored(spark.range(10_000).selectExpr("id % 1000 as k").groupBy("k").count(), "counts")
+    assert not shuffled() - before
+    assert rows.count() == 1000
+
+
 def test_near_copies(docs, texts):
     sets = {}
     for i, t in texts.items():
