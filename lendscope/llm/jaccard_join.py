@@ -30,6 +30,8 @@ _ODD = np.random.default_rng(8).integers(1, 1 << 63, 64, np.uint64) * np.uint64(
 BUCKET_BYTES = 16_000_000
 #: Sets that are compared with each other in one task.
 BLOCK = 1000
+#: Sets with one signature up to which each two are a candidate pair; more meet in blocks.
+FEW = 20
 
 
 def _edges(counts: np.ndarray) -> np.ndarray:
@@ -214,6 +216,26 @@ def _links_between(placed: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return as_left.union(as_right).join(sets.select("node", "shingles"), "node").groupBy("bin", "x", "y").applyInArrow(lambda table: _block_links(table, percent), "a long, b long")
 
 
+def _links_apart(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between differently labelled nodes that share as many signatures as similar sets must.
+
+    Nodes of a rare signature are paired.  Only nodes that share enough frequent signatures meet in
+    blocks: rare ones chain unlike nodes into groups that grow with the table, and a set is sent to
+    as many tasks as its group has blocks.
+    """
+    marked = placed.join(placed.groupBy("signature").agg(F.count("*").alias("nodes")), "signature")
+    frequent = stored(marked.where(F.col("nodes") > FEW).drop("nodes"), "frequent")
+    # Some of the signatures that a pair must share may be frequent ones.
+    elsewhere = frequent.groupBy("node").agg(F.count("*").alias("elsewhere"))
+    rare = marked.where(F.col("nodes") <= FEW).join(elsewhere, "node", "left").withColumn("due", F.col("needed") - F.coalesce("elsewhere", F.lit(0)))
+    side = lambda name: rare.select("signature", F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("label", "size", "due")))
+    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    met = side("a").join(side("b"), "signature").where((F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b")) & alike)
+    due = F.greatest(F.first("due_a"), F.first("due_b"))
+    pairs = stored(met.groupBy("a", "b").agg(F.count("*").alias("n"), due.alias("due")).where("n >= due").select("a", "b"), "pairs")
+    return _linked(pairs, sets, percent).union(_links_between(_with_enough(frequent).select("signature", "node", "label"), sets, percent))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by ``percent`` % similar sets of ``width``-word shingles.
 
@@ -224,7 +246,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
 
     Candidates are checked in two steps.  First every node is compared with the smallest node
     that has the same signature, which joins most of each group.  Then only nodes that share
-    signatures but are still apart are compared, in blocks.
+    signatures but are still apart are compared, in pairs or in blocks.
     """
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).where("id is not null")
@@ -249,7 +271,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
     placed = signed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     apart = placed.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("signature")
     placed = stored(_with_enough(placed.join(apart, "signature")), "apart")
-    second = stored(_links_between(placed.select("signature", "node", "label"), sets, percent), "links")
+    second = stored(_links_apart(placed, sets, percent), "links")
     if not second.isEmpty():
         labels = connected_components(first.union(second))
     smallest = labels.join(nodes, "node").groupBy("label").agg(F.min("id").alias("component_id"))

@@ -116,6 +116,18 @@ def test_rows_that_repeat_an_id_over_partitions(spark):
     assert sorted((r["doc_id"], r["text"] or "") for r in left) == [(2, "same"), (3, "other"), (4, "")]
 
 
+def test_chained_sets_are_not_compared_in_one_group(spark, monkeypatch):
+    """Each set shares a rare signature with the next, so all are connected; only two are similar."""
+    rows = [(s, node, 8, 1, node) for s in range(59) for node in (s, s + 1)]
+    placed = spark.createDataFrame(rows, "signature long, node long, size long, needed long, label long")
+    sets = spark.createDataFrame([(n, [10 * min(n, 58) + k for k in range(8)]) for n in range(60)], "node long, shingles array<long>")
+    blocks = []
+    between = jaccard_join._links_between
+    monkeypatch.setattr(jaccard_join, "_links_between", lambda placed, *rest: blocks.append(placed.count()) or between(placed, *rest))
+    assert [tuple(r) for r in jaccard_join._links_apart(placed, sets, 75).collect()] == [(58, 59)]
+    assert blocks == [0]
+
+
 def test_stored_steps_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: {name for name in disk.getAllFiles().mkString(",").split(",") if "/shuffle_" in name}
@@ -125,7 +137,9 @@ def test_stored_steps_leave_no_shuffle_files(spark):
     assert rows.count() == 1000
 
 
-def test_near_copies(docs, texts):
+@pytest.mark.parametrize("few", [0, 3, 20])
+def test_near_copies(docs, texts, monkeypatch, few):
+    monkeypatch.setattr(jaccard_join, "FEW", few)
     sets = {}
     for i, t in texts.items():
         w = t.encode().lower().split()
