@@ -57,6 +57,17 @@ def test_json_round_trip_keeps_all_null_columns(spark):
     assert as_rows(back) == as_rows(src)
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_files_stay_small_enough_for_one_task(spark, monkeypatch, fmt):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 2)
+    src = odd_history(spark).coalesce(1)
+    path = run_folder(spark, "t-small-files")
+    files.write_applications(src, path, fmt)
+    back = files.read_applications(spark, path, fmt, HISTORY_SCHEMA)
+    assert [r["count"] for r in back.groupBy(F.input_file_name()).count().orderBy("count").collect()] == [1, 2, 2]
+    assert as_rows(back) == as_rows(src)
+
+
 def test_parquet_round_trip_and_overwrite(spark):
     src = odd_history(spark)
     path = run_folder(spark, "t-parquet")
