@@ -68,6 +68,12 @@ def test_files_stay_small_enough_for_one_task(spark, monkeypatch, fmt):
     assert as_rows(back) == as_rows(src)
 
 
+def test_json_files_are_compressed(spark):
+    path = run_folder(spark, "t-json-size")
+    files.write_applications(odd_history(spark), path, "json")
+    assert all(r["path"].endswith(".json.gz") for r in spark.read.format("binaryFile").load(path).select("path").collect())
+
+
 def test_parquet_round_trip_and_overwrite(spark):
     src = odd_history(spark)
     path = run_folder(spark, "t-parquet")
