@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendscope.plans import jobs
 from lendscope.schema import HISTORY_SCHEMA
 from lendscope.sources.exports import read_export
 from lendscope.sources import files, intake
@@ -74,6 +75,15 @@ def test_json_files_are_compressed(spark):
     assert all(r["path"].endswith(".json.gz") for r in spark.read.format("binaryFile").load(path).select("path").collect())
 
 
+def test_exposure_reads_no_texts(spark):
+    tables = run_folder(spark, "t-exposure")
+    odd_history(spark).write.parquet(f"{tables}/loan_applications.parquet")
+    odd_history(spark).selectExpr("*", "1 as revision").write.parquet(f"{tables}/incoming_applications.parquet")
+    exposure = jobs.applicant_exposure(spark, tables)
+    assert "loan_purpose" not in exposure._jdf.queryExecution().optimizedPlan().toString().replace("\n", " ").split("Relation", 1)[0]
+    assert {r["applicant_id"]: r["total_amount"] for r in exposure.collect()}[10] == 2000.0
+
+
 def test_parquet_round_trip_and_overwrite(spark):
     src = odd_history(spark)
     path = run_folder(spark, "t-parquet")
