@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.storage import stored
 
 
+def fewer_edges(edges: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect the same nodes, without most of those inside a dense group.
+
+    Of its smaller neighbours a node stays linked with the smallest alone, and the others are linked
+    with that one instead.  Nodes of a group have most neighbours in common, so these links coincide.
+    """
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+    smallest = ordered.withColumn("least", F.min("a").over(Window.partitionBy("b")))
+    return smallest.select(F.col("least").alias("a"), F.when(F.col("a") == F.col("least"), F.col("b")).otherwise(F.col("a")).alias("b")).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (a, b) with the smallest node it is connected to.
 
@@ -15,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label, so labels travel over doubling distances.  Rounds end when none changes.  Labels are
     stored after each round; nodes without an edge have no row.
     """
-    both = stored(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct(), "edges")
+    few = stored(fewer_edges(fewer_edges(edges)), "edges")
+    both = few.union(few.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "node"), "labels")
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from lendscope.llm import exact_dedup, jaccard_join, mixing, packing, repeats, sharding, token_counts, tokens
+from lendscope.llm import components, exact_dedup, jaccard_join, mixing, packing, repeats, sharding, token_counts, tokens
 from lendscope.llm.storage import stored
 
 
@@ -128,6 +128,15 @@ def test_chained_sets_are_not_compared_in_one_group(spark, monkeypatch):
     assert blocks == [0]
 
 
+def test_dense_groups_are_labelled_by_few_edges(spark):
+    # Two groups in which each two nodes are linked, and a chain.
+    links = [(a, b) for first in (0, 100) for a in range(first, first + 40) for b in range(first, a)] + [(i, i + 1) for i in range(200, 220)]
+    edges = spark.createDataFrame(links, "a long, b long")
+    assert components.fewer_edges(edges).count() == 39 + 39 + 20
+    labels = {r["node"]: r["label"] for r in components.connected_components(edges).collect()}
+    assert labels == {i: i // 100 * 100 for i in [*range(40), *range(100, 140), *range(200, 221)]}
+
+
 def test_stored_steps_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: {name for name in disk.getAllFiles().mkString(",").split(",") if "/shuffle_" in name}
