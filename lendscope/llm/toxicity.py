@@ -10,15 +10,16 @@ distribution, so segments are judged by how far they exceed it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.storage import small_batches
+from lendscope.llm.storage import numbered, small_batches, stored
 from lendscope.llm.words import NOT_ALPHANUMERIC, Words, slices, utf8
 
 #: Lengths in bytes of the word prefixes that are counted; None is the whole word.
@@ -44,7 +45,7 @@ class ToxicityModel:
         share = np.full(len(words.starts), self.base, np.float32)
         for level, prefix in enumerate(PREFIXES):
             at = (words.hashes(prefix) % np.uint64(BUCKETS)).astype(np.int64)
-            toxic, clean = self.toxic[level][at], self.clean[level][at]
+            toxic, clean = self.toxic[level][at].astype(np.float32), self.clean[level][at].astype(np.float32)
             share = (toxic + np.float32(PRIOR) * share) / (toxic + clean + np.float32(PRIOR))
         share = np.clip(share, 1e-6, 1 - 1e-6)
         return np.minimum(np.log(share / (1 - share) * ((1 - self.base) / self.base)), HIGHEST) - DRIFT
@@ -94,10 +95,6 @@ def _segments(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple[np.ndarra
             yield words.starts[a:b] - begin, words.ends[a:b] - begin, maximal_segments(scores[a:b])
 
 
-def _evidence(model: ToxicityModel, n: int, segments: list[tuple[int, int, float]]) -> float:
-    return sum(x for *_, score in segments if (x := model.excess(score, n)) > 0)
-
-
 def _count(texts: pa.Array) -> np.ndarray:
     """Documents that have each prefix, by prefix length and bucket."""
     counts = np.zeros((len(PREFIXES), BUCKETS), np.float32)
@@ -109,55 +106,97 @@ def _count(texts: pa.Array) -> np.ndarray:
     return counts
 
 
-def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """Fit on labelled texts: two thirds give the counts, the rest the calibration."""
-    turn = np.arange(len(labels)) % 3 == 2
-    parts = {y: texts.filter(pa.array(~turn & (labels == y))) for y in (0, 1)}
-    clean, toxic = _count(parts[0]), _count(parts[1])
-    model = ToxicityModel(toxic, clean, (len(parts[1]) + 1) / (len(parts[0]) + len(parts[1]) + 2))
-    kept, truth = texts.filter(pa.array(turn)), labels[turn]
-    found = [(len(starts), segments) for starts, _, segments in _segments(model, kept)]
-    best = np.array([max((s for *_, s in segments), default=0.0) for _, segments in found])
-    sizes = np.array([max(n, 1) for n, _ in found], float)
+def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of clean and toxic documents in all batches, a row per prefix length with its filled buckets."""
+    counts = np.zeros((2, len(PREFIXES), BUCKETS), np.float32)
+    for batch in batches:
+        for label in (0, 1):
+            counts[label] += _count(batch["body"].filter(pc.equal(batch["label"], label)))
+    yield _packed(range(len(PREFIXES)), counts)
+
+
+def _packed(levels: Iterable[int], counts: np.ndarray) -> pa.RecordBatch:
+    filled = [np.flatnonzero(counts[:, at].any(0)) for at in range(counts.shape[1])]
+    columns = [x.astype(np.int32).tobytes() for x in filled], *([counts[label, at, x].tobytes() for at, x in enumerate(filled)] for label in (0, 1))
+    return pa.RecordBatch.from_arrays([pa.array(levels, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["level", "buckets", "clean", "toxic"])
+
+
+def _unpacked(table: pa.Table) -> np.ndarray:
+    """The sum of the packed rows of one prefix length."""
+    counts = np.zeros((2, 1, BUCKETS), np.float32)
+    for buckets, *both in zip(*(table[c] for c in ("buckets", "clean", "toxic"))):
+        at = np.frombuffer(buckets.as_buffer(), np.int32)
+        for label in (0, 1):
+            counts[label, 0, at] += np.frombuffer(both[label].as_buffer(), np.float32)
+    return counts
+
+
+def _calibrate(model: ToxicityModel, rows: DataFrame) -> None:
+    """Fit what chance gives, and the probabilities, on labelled rows that gave no counts."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, scores = [], []
+            for starts, _, segments in _segments(shared.value, batch["body"]):
+                words.append(len(starts))
+                scores.append([float(s) for *_, s in segments])
+            yield pa.RecordBatch.from_arrays([batch["place"], batch["label"], pa.array(words, pa.int64()), pa.array(scores, pa.list_(pa.float64()))], ["place", "label", "words", "scores"])
+
+    found = stored(rows.select("place", "label", "body").mapInArrow(find, "place long, label int, words long, scores array<double>"), "segments")
+    table = found.select("place", "label", "words", F.coalesce(F.array_max("scores"), F.lit(0.0)).alias("best")).toArrow().sort_by("place")
+    truth, best, sizes = table["label"].to_numpy(), table["best"].to_numpy(), np.maximum(table["words"].to_numpy(), 1).astype(float)
     chance = (truth == 0) & (best > 0)
     if chance.sum() > 1:
         # Of a Gumbel distribution, the spread gives the scale and the mean the size.
         model.scale = float(np.pi / (np.sqrt(6) * max(best[chance].std(), 0.1)))
         model.size = float(np.exp(np.mean(model.scale * best[chance] - 0.5772 - np.log(sizes[chance]))))
-    x = np.log1p([_evidence(model, n, segments) for n, segments in found])
+    law = ToxicityModel(np.zeros(0), np.zeros(0), scale=model.scale, size=model.size)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence = [float(sum(x for s in scores if (x := law.excess(s, n)) > 0)) for n, scores in zip(batch["words"].to_pylist(), batch["scores"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["place"], pa.array(evidence, pa.float64())], ["place", "evidence"])
+
+    x = np.log1p(found.select("place", "words", "scores").mapInArrow(weigh, "place long, evidence double").toArrow().sort_by("place")["evidence"].to_numpy())
     weights = np.zeros(2)
-    design = np.column_stack([np.ones(len(x)), x]) if len(x) else np.zeros((0, 2))
+    design = np.column_stack([np.ones(len(x)), x])
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ weights))
         pull = design.T @ (truth - p) - 0.01 * weights
         curve = design.T @ (design * (p * (1 - p))[:, None]) + 0.01 * np.eye(2)
         weights = weights + np.clip(np.linalg.solve(curve, pull), -2, 2)
     model.bias, model.slope = float(weights[0]), float(weights[1])
-    return model
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 16_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit the word scores and their calibration on labelled documents.
 
     At most ``sample`` labelled rows of each class are used, those with the smallest hash of
-    their id, in one task.  The model has a fixed size.  Rows with a null label are skipped.
+    their id: two thirds give the counts, the rest the calibration.  Tasks read them in small
+    batches, so texts may be long.  The model has a fixed size.  Rows with a null label are skipped.
     """
+    small_batches(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1) and id is not null").dropDuplicates(["id"])
     order = F.xxhash64("id")
     chosen = known.where("label = 0").orderBy(order, "id").limit(sample).union(known.where("label = 1").orderBy(order, "id").limit(sample))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).join(F.broadcast(chosen), "id")
-
-    def train(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id").combine_chunks()
-        model = fit(table["body"].combine_chunks(), table["label"].to_numpy())
-        numbers = [model.base, model.scale, model.size, model.bias, model.slope]
-        return pa.table({"counts": [np.stack([model.toxic, model.clean]).astype(np.float16).tobytes()], "numbers": [numbers]})
-
-    fitted = rows.withColumn("all", F.lit(1)).groupBy("all").applyInArrow(train, "counts binary, numbers array<double>").collect()
-    if not fitted:
-        return ToxicityModel(*np.zeros((2, len(PREFIXES), BUCKETS), np.float32), bias=-5.0)
-    counts = np.frombuffer(fitted[0]["counts"], np.float16).reshape(2, len(PREFIXES), BUCKETS).astype(np.float32)
-    return ToxicityModel(counts[0], counts[1], *fitted[0]["numbers"])
+    rows = stored(numbered(rows.withColumn("all", F.lit(1)), "all", "id", ["body"], "place").select("place", "label", "body"), "labelled")
+    counting = rows.where("place % 3 <> 2")
+    n = {r["label"]: r["count"] for r in counting.groupBy("label").count().collect()}
+    if not n:
+        return ToxicityModel(*np.zeros((2, len(PREFIXES), BUCKETS), np.float16), bias=-5.0)
+
+    def add(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_packed(table["level"][:1].to_pylist(), _unpacked(table))])
+
+    kind = "level int, buckets binary, clean binary, toxic binary"
+    summed = counting.select("label", "body").mapInArrow(count_prefixes, kind).groupBy("level").applyInArrow(add, kind).toArrow().sort_by("level")
+    clean, toxic = np.concatenate([_unpacked(summed.slice(level, 1)) for level in range(len(PREFIXES))], axis=1)
+    model = ToxicityModel(toxic, clean, (n.get(1, 0) + 1) / (sum(n.values()) + 2))
+    _calibrate(model, rows.where("place % 3 = 2"))
+    model.toxic, model.clean = toxic.astype(np.float16), clean.astype(np.float16)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from lendscope.llm import neighbours, queries, templates, toxicity
@@ -37,6 +38,16 @@ def test_toxic_documents_are_told_from_held_out_clean_ones(spark):
     assert rows[300][1].encode()[first["first_byte"] : first["end_byte"]].lower().count(b"blarg") == 2
 
 
+def test_labelled_texts_are_counted_batch_by_batch():
+    # "blarg" stands for an insult.
+    texts, labels = ["Blarg word", None, "word", "other word", "blarg blarg"], [1, 0, 0, 0, 1]
+    whole = pa.record_batch({"body": pa.array(texts), "label": pa.array(labels, pa.int32())})
+    at_once, in_parts = (list(toxicity.count_prefixes(iter(b))) for b in ([whole], [whole.slice(i, 1) for i in range(5)]))
+    assert at_once == in_parts and len(at_once) == 1
+    for row in at_once[0].to_pylist():
+        assert sorted(zip(*(np.frombuffer(row[c], np.float32) for c in ("clean", "toxic")))) == [(0, 2), (1, 0), (2, 1)]
+
+
 def test_documents_called_toxic_do_not_reach_training(spark, monkeypatch):
     # Made-up scores around the threshold.
     scores = spark.createDataFrame([(1, 0.1), (2, 0.29), (3, 0.3), (4, 0.45), (5, 0.9)], "doc_id long, score double")
