@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from lendscope.plans import jobs
 from lendscope.schema import HISTORY_SCHEMA
 from lendscope.sources.exports import read_export
-from lendscope.sources import files, intake
+from lendscope.sources import exports, files, intake
 from lendscope.workspace import run_folder
 
 UTC = dt.timezone.utc
@@ -193,3 +193,13 @@ def test_export_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
             assert [tuple(r) for r in found.collect()] == [(start, *row) for start, row in zip(starts, rows)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_lines_of_one_cut_are_dealt_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "PIECE_BITS", 2)
+    (tmp_path / "export.csv").write_text("place,text\n" + "".join(f'{i},"a\n""b"",\n{i}"\n' for i in range(100)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = exports.numbered_lines(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r["task"] for r in lines}) > 1
+    assert sorted((r["line"], r["record"]) for r in lines) == [(1, 1)] + [(i, i - (i - 2) % 3) for i in range(2, 302)]
