@@ -152,7 +152,9 @@ def write_enriched(rows: DataFrame, path: str, config: JobConfig) -> DataFrame:
         path, finished = _run_to_append(spark, path, config.run_id)
         mode = "error"
     if not finished:
-        files.write_applications(rows, path, config.output_format, mode, config.partition_by)
+        # Plain JSON files end in .json and can be read by several tasks.
+        options = {"compression": "none"} if files.check_format(config.output_format) == "json" else None
+        files.write_applications(rows, path, config.output_format, mode, config.partition_by, options)
     return files.read_applications(spark, path, config.output_format, rows.schema)
 
 
