@@ -141,6 +141,23 @@ def test_files_loaded_twice(spark, monkeypatch):
     assert results == [expected] * 3
 
 
+def test_files_are_compared_by_lines_parsed_once(spark, tmp_path, monkeypatch):
+    odd = {"a.csv": ["", "30,50000", '"30",50000.0,9000,700,10,2,nan,36,,0'], "b.csv": ["30,5e4,9000,700,10,2,NaN,36,,0"] * 2, "c.csv": []}
+    lines_of(spark, odd).union(spark.createDataFrame([(900, "c.csv", None, None), (901, None, 2, odd["b.csv"][0])], LINES)).write.parquet(f"{tmp_path}/{jobs.CSV_LINES}.parquet")
+    lines_of(spark, {"b.csv": []}).write.parquet(f"{tmp_path}/{jobs.ARCHIVED_LINES}.parquet")
+    intake.valid_rows(intake.classify_lines(lines_of(spark, odd))).write.parquet(f"{tmp_path}/{jobs.HISTORY}.parquet")
+    compare, plans = reconciliation.reconcile_files, []
+
+    def compared(rows, files, history):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return compare(rows, files, history)
+
+    monkeypatch.setattr(reconciliation, "reconcile_files", compared)
+    found = {tuple(r) for r in jobs.intake_file_reconciliation(spark, str(tmp_path)).collect()}
+    assert found == {("a.csv", 1, 1, "b.csv", 1), ("b.csv", 2, 2, "a.csv", 2), ("c.csv", 0, 0, None, 0), (None, 0, 0, None, 0)}
+    assert "split(" not in plans[0]
+
+
 @pytest.mark.parametrize("slack", [1.0, 1.1])
 def test_nearest_points(slack):
     draw = np.random.default_rng(5)
