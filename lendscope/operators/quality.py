@@ -20,31 +20,42 @@ def compact_rows(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(F.length(F.col(f"`{c}`")) > SHORT_TEXT, F.sha2(F.col(f"`{c}`"), 256)).otherwise(F.col(f"`{c}`")) for c in texts})
 
 
-def duplicate_profile(df: DataFrame) -> DataFrame:
-    """One row: total_rows, distinct_rows and duplicate_count (rows - distinct rows).
+def profile_counts(df: DataFrame) -> DataFrame:
+    """One row with the counts that both profiles need, from one pass over the rows.
 
     Distinct whole rows are counted by grouping on every column, which treats
     NULL as equal to NULL (a multi-column COUNT(DISTINCT) would skip them).
     Long texts are shuffled as digests.
     """
     per_row = compact_rows(df).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    agg = per_row.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"), F.count(F.lit(1)).cast("long").alias("distinct_rows"))
-    return agg.select("total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_count"))
+    nulls = [F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col("_n"))), F.lit(0)).alias(f"_n{i}") for i, c in enumerate(df.columns)]
+    return per_row.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"), F.count(F.lit(1)).cast("long").alias("distinct_rows"), *nulls)
+
+
+def duplicate_profile(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """One row: total_rows, distinct_rows and duplicate_count (rows - distinct rows).
+
+    The rows are not read if their :func:`profile_counts` are given.
+    """
+    counts = counts if counts is not None else profile_counts(df)
+    return counts.select("total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_count"))
 
 
-def null_profile(df: DataFrame) -> DataFrame:
+def null_profile(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row per column: column_name, ordinal, null_count, null_percent (2 decimals).
 
-    All columns are counted in a single aggregation pass.
+    All columns are counted in a single aggregation pass, or taken from the
+    :func:`profile_counts` of the rows if given.
     """
     cols = df.columns
-    counts = df.agg(F.count(F.lit(1)).alias("_total"), *[count_where(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    if counts is None:
+        counts = df.agg(F.count(F.lit(1)).alias("total_rows"), *[count_where(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("ordinal"), F.col(f"_n{i}").cast("long").alias("null_count")) for i, c in enumerate(cols)])
-    return counts.select("_total", F.explode(rows).alias("_r")).select(
+    return counts.select("total_rows", F.explode(rows).alias("_r")).select(
         "_r.column_name",
         "_r.ordinal",
         "_r.null_count",
-        F.when(F.col("_total") == 0, F.lit(0.0)).otherwise(F.round(F.lit(100.0) * F.col("_r.null_count") / F.col("_total"), 2)).alias("null_percent"),
+        F.when(F.col("total_rows") == 0, F.lit(0.0)).otherwise(F.round(F.lit(100.0) * F.col("_r.null_count") / F.col("total_rows"), 2)).alias("null_percent"),
     )
 
 

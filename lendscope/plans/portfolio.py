@@ -134,6 +134,12 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _store_profiles(df: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """The duplicate and NULL profiles of ``df``, which is read once for both."""
+    counts = _store(quality.profile_counts(df), f"{base}_counts")
+    return _store(quality.duplicate_profile(df, counts), f"{base}_duplicates"), _store(quality.null_profile(df, counts), f"{base}_nulls")
+
+
 def _run_to_append(spark: SparkSession, path: str, run_id: str) -> tuple[str, bool]:
     """Folder for the rows of ``run_id`` below ``path``, and whether it is finished already.
 
@@ -160,12 +166,10 @@ def write_enriched(rows: DataFrame, path: str, config: JobConfig) -> DataFrame:
 
 def run_portfolio_job(raw: DataFrame, root: str, config: JobConfig = JobConfig()) -> PortfolioOutputs:
     """Profile, enrich once, write partitioned results, reports and KPIs under ``root``."""
-    raw_dup = _store(quality.duplicate_profile(raw), f"{root}/quality/raw_duplicates")
-    raw_null = _store(quality.null_profile(raw), f"{root}/quality/raw_nulls")
+    raw_dup, raw_null = _store_profiles(raw, f"{root}/quality/raw")
     enriched = write_enriched(enrich_loans(raw, config.policy, weights=config.weights), f"{root}/enriched", config)
 
-    enr_dup = _store(quality.duplicate_profile(enriched), f"{root}/quality/enriched_duplicates")
-    enr_null = _store(quality.null_profile(enriched), f"{root}/quality/enriched_nulls")
+    enr_dup, enr_null = _store_profiles(enriched, f"{root}/quality/enriched")
     segments = write_segment_reports(enriched, f"{root}/segments", config.report_levels)
 
     # One tiny aggregate serves the distribution, the KPI row and both breakdowns.

@@ -7,11 +7,12 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from frames import assert_same_rows
 from lendscope.functions.ranking import score_discrimination
-from lendscope.operators import cleaning, modeling
+from lendscope.operators import cleaning, modeling, quality
 from lendscope.operators.statistics import attach, moments_wide
 from lendscope.operators.scoring import scaled_expr
-from lendscope.plans import jobs
+from lendscope.plans import jobs, portfolio
 from lendscope.plans.enrich import enrich_loans
 from lendscope.policy import SCORE_FEATURES
 from lendscope.sources.tables import read_table
@@ -81,6 +82,23 @@ def test_transforms_start_no_job(spark, small_dir):
     assert enriched.columns[-1] == "recommendation"
 
 
+def test_the_job_profiles_each_table_in_one_scan(spark, small_dir, tmp_path, monkeypatch):
+    store, scans = portfolio._store, []
+
+    def stored(df, path):
+        if "/quality/" in path and "LoanAmount#" in df._jdf.queryExecution().optimizedPlan().toString():
+            scans.append(path.rsplit("/", 1)[-1])
+        return store(df, path)
+
+    monkeypatch.setattr(portfolio, "_store", stored)
+    raw = read_table(spark, small_dir, "loan_applications")
+    out = portfolio.run_portfolio_job(raw, str(tmp_path))
+    assert len(scans) == 2
+    for df, duplicates, nulls in ((raw, out.raw_duplicates, out.raw_nulls), (out.enriched, out.enriched_duplicates, out.enriched_nulls)):
+        assert duplicates.collect() == quality.duplicate_profile(df).collect()
+        assert_same_rows(nulls.toPandas(), quality.null_profile(df).toPandas())
+
+
 def test_segment_levels_scan_once(spark, small_dir):
     plan = _plan(jobs.segment_summary_all_levels(spark, small_dir))
     assert "Expand" in plan

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.operators import cleaning, decisions, features, outliers, reports, scoring
-from lendscope.operators.quality import duplicate_profile, null_profile
+from lendscope.operators.quality import duplicate_profile, null_profile, profile_counts
 from lendscope.plans.enrich import enrich_loans
 from lendscope.policy import AGGRESSIVE_POLICY, Policy
 
@@ -274,6 +274,16 @@ def test_quality_profiles(spark):
     assert null_profile(eighth).first()["null_percent"] == 3.13
 
 
+def test_profiles_from_given_counts(spark):
+    nan, long_text = float("nan"), "x" * 60
+    rows = spark.createDataFrame([(None, None, None), (None, None, None), (1, long_text, nan), (1, long_text, nan), (1, "", -0.0), (1, "", 0.0), (2, None, 1.0)], "k INT, `s t` STRING, d DOUBLE")
+    for df in (rows, rows.limit(0)):
+        counts = profile_counts(df)
+        assert duplicate_profile(df, counts).collect() == duplicate_profile(df).collect()
+        assert null_profile(df, counts).collect() == null_profile(df).collect()
+    assert [r["null_count"] for r in null_profile(rows, profile_counts(rows)).collect()] == [2, 3, 2]
+
+
 def test_outlier_flags_on_any_column(spark):
     rows = spark.createDataFrame([(0.3 + i / 1000, 50.0 + i % 5) for i in range(60)] + [(9.0, 5000.0)], "DTIRatio double, Income double")
     assert outliers.outliers_iqr(rows, ("DTIRatio",)).where("DTIRatio_outlier").count() == 1
