@@ -56,6 +56,16 @@ def test_exact_quantiles_global_and_hot_value(spark):
         assert v == brute_quantile(vals, p)
 
 
+def test_exact_quantiles_scan_twice(spark, tmp_path):
+    rows = [("a", 1.0), ("a", 1.0), ("a", 3.0), (None, 5.0), ("b", None), ("c", float("nan")), ("", -2.0)]
+    spark.createDataFrame(rows, "g string, v double").write.parquet(str(tmp_path / "rows"))
+    found = exact_quantiles(spark.read.parquet(str(tmp_path / "rows")), "v", [0.5, 1.0], by=["g"])
+    # Rows without a group have no quantiles.
+    assert {tuple(r) for r in found.collect()} == {("a", 0.5, 3, 1.0), ("a", 1.0, 3, 3.0), ("", 0.5, 1, -2.0), ("", 1.0, 1, -2.0)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 2
+
+
 def test_approx_quantiles_rank_error(spark):
     rnd = random.Random(7)
     vals = [rnd.random() for _ in range(5000)]
