@@ -6,6 +6,7 @@ The intake lines and applications written out here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import random
 
@@ -141,6 +142,19 @@ def test_files_loaded_twice(spark, monkeypatch):
     assert results == [expected] * 3
 
 
+def test_fields_are_parsed_once(spark):
+    whole = {"+5": 5, "0000000000012": 12, "-2147483648": -2147483648, "": None, "2147483648": "bad", "99999999999999": "bad", "5.0": "bad"}
+    decimal = {"5.": 5.0, "-.5e1": -5.0, "-infinity": -math.inf, "1e400": math.inf, "": None, "1,5": "bad", "0x1": "bad", "NaN1": "bad"}
+    texts = [(text, "1") for text in whole] + [("1", text) for text in decimal]
+    lines = lines_of(spark, {"a.csv": [f'{age},"{income}",1,1,1,1,1,1,1,1' for age, income in texts]}).where("line_number > 1")
+    parsed = intake.classify_lines(lines)
+    found = [(r["reason"], r["Age"], r["Income"]) for r in parsed.orderBy("line_number").collect()]
+    expected = [("bad_Age", None, 1.0) if v == "bad" else (None, v, 1.0) for v in whole.values()] + [("bad_Income", 1, None) if v == "bad" else (None, 1, v) for v in decimal.values()]
+    assert found == expected
+    # One test for digits for each of the six columns of whole numbers.
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count(intake._INT_PATTERN) == 6
+
+
 def test_files_are_compared_by_lines_parsed_once(spark, tmp_path, monkeypatch):
     odd = {"a.csv": ["", "30,50000", '"30",50000.0,9000,700,10,2,nan,36,,0'], "b.csv": ["30,5e4,9000,700,10,2,NaN,36,,0"] * 2, "c.csv": []}
     lines_of(spark, odd).union(spark.createDataFrame([(900, "c.csv", None, None), (901, None, 2, odd["b.csv"][0])], LINES)).write.parquet(f"{tmp_path}/{jobs.CSV_LINES}.parquet")
